@@ -9,7 +9,6 @@ then reads the committed tables.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -411,16 +410,3 @@ def approx_price_quantiles_per_province(spark, source_dir):
     return reports.price_quantiles_by_province(prices, ws.listings())
 
 
-
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-
-
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL stating what each job returns, keyed by job name, over views named
-    after the raw sources. Used by the tests to check the Spark jobs."""
-    out = {}
-    for f in sorted(os.listdir(SQL_DIR)):
-        if f.endswith(".sql"):
-            with open(os.path.join(SQL_DIR, f)) as fh:
-                out[f[:-4]] = fh.read()
-    return out

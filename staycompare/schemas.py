@@ -11,8 +11,25 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "STRING": T.StringType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "BOOLEAN": T.BooleanType(),
+    "ARRAY<MAP<STRING,STRING>>": T.ArrayType(T.MapType(T.StringType(), T.StringType())),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A nullable schema from ``"name TYPE, name TYPE, ..."``."""
+    fields = []
+    for part in spec.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name.strip()], True))
+    return T.StructType(fields)
 
 
 # Raw sources, as the prepare job consumes them.
@@ -79,7 +96,7 @@ PROVIDERS = _schema("domain_id INT, domain STRING")
 CATALOG = _schema(
     "id STRING, provider STRING, province STRING, name STRING, rank DOUBLE, review BIGINT, "
     "address STRING, star_number INT, overall_score DOUBLE, checkin_time STRING, "
-    "checkout_time STRING, price STRING, suggest ARRAY<MAP<STRING, STRING>>"
+    "checkout_time STRING, price STRING, suggest ARRAY<MAP<STRING,STRING>>"
 )
 QUARANTINE = _schema("id BIGINT, domain_id INT, domain_hotel_id BIGINT, reason STRING")
 PAGES = _schema(
