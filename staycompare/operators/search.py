@@ -31,16 +31,22 @@ def rank_order() -> list[Column]:
     return [F.col("rank").desc(), F.col("id").asc()]
 
 
-def search_province(catalog: DataFrame, key: str, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
+def search_province(catalog: DataFrame, key: str, page: int = 0, size: int = PAGE_SIZE,
+                    compat: bool = False) -> DataFrame:
     """One page of the best-value hotels of the province typed as ``key``.
 
     ``key`` is normalised like a search key (case, accents, blanks); pages are
     zero-based and a negative page is rejected. Rows carry their position ``pos``.
+    With ``compat`` a catalog built by the original job is searched the way it
+    was: a hotel whose (text-compared) price is ``"0"`` is hidden.
     """
     if page is None or page < 0:
         raise ValueError(f"page must be a non-negative integer, got {page!r}")
     wanted = normalize_search_key(F.lit(key))
-    hits = searchable(catalog.filter(F.col("province") == wanted))
+    hits = catalog.filter(F.col("province") == wanted)
+    if compat:
+        hits = hits.filter(F.col("price") != "0")
+    hits = searchable(hits)
     top = hits.orderBy(*rank_order()).limit((page + 1) * size)
     numbered = top.withColumn("pos", F.row_number().over(Window.orderBy(*rank_order())).cast("int"))
     return numbered.filter(F.col("pos") > page * size).select("pos", *RESULT_FIELDS)
