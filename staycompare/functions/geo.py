@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staycompare.functions.text import (
     _col,
     before_each,
+    bind,
     bracket_content,
     java_trim,
     last_part,
@@ -81,42 +82,38 @@ def resolve_alias(place: Column | str, compat: bool = False) -> Column:
     return F.coalesce(F.element_at(lookup, p), p)
 
 
-def with_address_place(df: DataFrame, address: str, out: str) -> DataFrame:
-    """Add ``out``, the place name of free-text ``address`` (NULL stays NULL).
+def address_place(address: Column | str) -> Column:
+    """The place name of a free-text address (NULL stays NULL).
 
-    The conditional steps reuse their input several times, so they are staged as
-    separate columns rather than nested into one expression.
+    Each conditional step uses its input several times; ``bind`` evaluates the
+    input once, so the expression stays small wherever the optimizer moves it.
     """
-    t1, t2, t3 = "__place_1", "__place_2", "__place_3"
     s = F.lower(strip_accents(address))
     s = F.replace(s, F.lit("hanoi"), F.lit("ha noi"))
     s = F.replace(s, F.lit("h chi minh"), F.lit("ho chi minh"))
     s = F.regexp_replace(s, ADDRESS_NOISE, "")
     s = map_eth_to_d(F.replace(s, F.lit(" -"), F.lit("")))
     s = F.replace(s, F.lit("."), F.lit(", "))
-    df = df.withColumn(t1, s)
-    c1 = F.col(t1)
-    df = df.withColumn(t2, F.when(c1.contains(", viet"), before_each(c1, ", viet")).otherwise(c1))
-    c2 = F.col(t2)
-    df = df.withColumn(
-        t3,
-        last_part(
-            F.when(
-                c2.contains(", xa trang bom") | c2.contains(", xa tam phuoc"),
-                before_each(c2, ", xa"),
-            )
-            .when(c2.contains(", phum banteai dek"), before_each(c2, ", phum banteai dek"))
-            .otherwise(c2),
-            ", ",
-        ),
+    s = bind(s, lambda v: F.when(v.contains(", viet"), before_each(v, ", viet")).otherwise(v))
+    s = bind(
+        s,
+        lambda v: F.when(v.contains(", xa trang bom") | v.contains(", xa tam phuoc"), before_each(v, ", xa"))
+        .when(v.contains(", phum banteai dek"), before_each(v, ", phum banteai dek"))
+        .otherwise(v),
     )
-    c3 = F.col(t3)
-    dropped = None
-    for b in DROPPED_BRACKETS:
-        cond = c3.contains(b)
-        dropped = cond if dropped is None else dropped | cond
-    place = F.when(
-        c3.contains("("),
-        F.when(dropped, before_each(c3, "\\(")).otherwise(bracket_content(c3)),
-    ).otherwise(c3)
-    return df.withColumn(out, java_trim(place)).drop(t1, t2, t3)
+    s = last_part(s, ", ")
+
+    def brackets(v: Column) -> Column:
+        dropped = None
+        for b in DROPPED_BRACKETS:
+            cond = v.contains(b)
+            dropped = cond if dropped is None else dropped | cond
+        inner = F.when(dropped, before_each(v, "\\(")).otherwise(bracket_content(v))
+        return F.when(v.contains("("), inner).otherwise(v)
+
+    return java_trim(bind(s, brackets))
+
+
+def with_address_place(df: DataFrame, address: str, out: str) -> DataFrame:
+    """Add ``out``, the place name of free-text ``address``."""
+    return df.withColumn(out, address_place(address))

@@ -99,6 +99,16 @@ def bracket_content(c: Column | str) -> Column:
     return before_each(last_part(c, "("), "\\)")
 
 
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` once.
+
+    ``body`` may use ``v`` several times without copying the expression that
+    computes it, so the plan stays linear in size even when the optimizer
+    inlines the result into filters or join conditions.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in s)
 
@@ -118,7 +128,7 @@ def normalize_hotel_name(c: Column | str) -> Column:
     for word, replacement in LODGING_WORDS:
         s = F.replace(s, F.lit(word), F.lit(replacement))
     s = last_part(map_eth_to_d(s), ", ")
-    return java_trim(F.when(s.contains("("), bracket_content(s)).otherwise(s))
+    return java_trim(bind(s, lambda v: F.when(v.contains("("), bracket_content(v)).otherwise(v)))
 
 
 # Anchor tags survive HTML cleaning: '<a>', '</a>', '<a ...>', '</a ...>' in lower case.

@@ -46,11 +46,17 @@ def offer_order():
 
 
 def match_offers(masters: DataFrame, ranked: DataFrame, compat: bool = False) -> DataFrame:
-    """Matched (master, listing) pairs with the master's fields and the listing's offer."""
+    """Matched (master, listing) pairs with the master's fields and the listing's offer.
+
+    ``ranked`` are listings from ``rank_listings``; they carry ``norm_name`` when
+    it was computed before ranking.
+    """
     m = with_norm_name(masters).select(
         "id", "province_id", "norm_name", *[F.col(c).alias("m_" + c) for c in MASTER_FIELDS]
     )
-    ls = with_norm_name(ranked).select(
+    if "norm_name" not in ranked.columns:
+        ranked = with_norm_name(ranked)
+    ls = ranked.select(
         *LISTING_KEY,
         "province_id",
         "norm_name",
@@ -106,7 +112,7 @@ def build_catalog(masters: DataFrame, listings: DataFrame, scores: DataFrame, co
     ``compat`` reproduces the original job: prices compared as text and the
     zero-filled prices of a ``compat`` prepare, and empty names matching.
     """
-    return roll_up(match_offers(masters, rank_listings(listings, scores), compat), compat)
+    return roll_up(match_offers(masters, rank_listings(with_norm_name(listings), scores), compat), compat)
 
 
 def representative_offer(offers: DataFrame) -> DataFrame:

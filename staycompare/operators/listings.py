@@ -129,8 +129,10 @@ def prepare_listings(
     the review count (0 when none). With ``compat`` a missing price becomes 0, as
     the original job stored it, and the original alias table is used.
     """
+    # Locate before the joins: the text rules run once per kept row, in their own
+    # stage, rather than inside the join's generated code.
     state = (
-        dedup_listings(listings)
+        locate(dedup_listings(listings), provinces, compat=compat)
         .join(lowest_url(urls), LISTING_KEY, "left")
         .join(lowest_listing_price(prices).select(*LISTING_KEY, "final_amount_min"), LISTING_KEY, "left")
         .join(count_reviews(reviews), LISTING_KEY, "left")
@@ -140,8 +142,11 @@ def prepare_listings(
 
 def finish_listings(state: DataFrame, provinces: DataFrame, providers: DataFrame, compat: bool = False) -> DataFrame:
     """Prepared listings from one row per key holding the kept raw row's columns and
-    the key's lowest URL, lowest positive price and review count."""
-    located = locate(state, provinces, compat=compat).filter(~F.col("place").isin(*FOREIGN_PLACES))
+    the key's lowest URL, lowest positive price and review count (and, when
+    already located, ``place``, ``province`` and ``province_id``)."""
+    if "place" not in state.columns:
+        state = locate(state, provinces, compat=compat)
+    located = state.filter(~F.col("place").isin(*FOREIGN_PLACES))
     joined = located.join(bounded_broadcast(provider_lookup(providers), max_rows=100_000), "domain_id", "left")
     price = F.col("final_amount_min")
     if compat:

@@ -37,8 +37,20 @@ def build_id() -> str:
     return h.hexdigest()[:10]
 
 
+WORKSPACE_CONF = "spark.staycompare.workspace"
+
+
 def workspace_root(spark: SparkSession, source_dir: str, label: str = "") -> str:
-    where = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    """Where the jobs over ``source_dir`` keep their tables.
+
+    ``spark.staycompare.workspace``, when set, names a shared folder that
+    outlives library upgrades (a production catalog). Otherwise the tables go
+    to a scratch folder under ``spark.checkpoint.dir`` tied to the library build.
+    """
+    where = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    chosen = spark.conf.get(WORKSPACE_CONF, None)
+    if chosen:
+        return f"{chosen.rstrip('/')}/{where}{label}"
     return f"{shared_root(spark)}/staycompare/{build_id()}-{where}{label}"
 
 
@@ -87,7 +99,8 @@ class Workspace:
 
     def offers(self) -> DataFrame:
         """Match pairs with master fields and the listing's ranked offer."""
-        return match_offers(self.masters(), rank_listings(self.listings(), self.scores()), self.compat)
+        ranked = rank_listings(with_norm_name(self.listings()), self.scores())
+        return match_offers(self.masters(), ranked, self.compat)
 
     def pairs(self) -> DataFrame:
         return self.offers().select("id", "domain_id", "domain_hotel_id", "province_id", "norm_name")
