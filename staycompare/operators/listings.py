@@ -5,7 +5,10 @@ grouped aggregation (partial aggregation on the map side, so a listing with
 millions of price quotes or reviews sends one row per task to the shuffle).
 The reduced tables all come out hash-partitioned on the listing key, so the
 joins that assemble a prepared listing need no further exchange. Province and
-provider lookups are small fixed dimensions and are broadcast after a size check.
+provider lookups are tiny fixed dimensions; the planner broadcasts them
+because their size is under ``spark.sql.autoBroadcastJoinThreshold`` (checked
+again on runtime statistics by adaptive execution), and falls back to a
+shuffled join if a lookup ever grows past it.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from pyspark.sql import functions as F
 
 from staycompare.functions.geo import resolve_alias, with_address_place
 from staycompare.functions.scoring import price_text
-from staycompare.operators.joins import bounded_broadcast
 from staycompare.schemas import LISTING_KEY
 
 FOREIGN_PLACES = ("trung quoc",)
@@ -98,8 +100,7 @@ def locate(df: DataFrame, provinces: DataFrame, address: str = "address", compat
     located = with_address_place(df, address, "place").withColumn(
         "province", resolve_alias("place", compat)
     )
-    lookup = bounded_broadcast(province_lookup(provinces), max_rows=10_000)
-    return located.join(lookup, "province", "left")
+    return located.join(province_lookup(provinces), "province", "left")
 
 
 def listing_province(listings: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def finish_listings(state: DataFrame, provinces: DataFrame, providers: DataFrame
     if "place" not in state.columns:
         state = locate(state, provinces, compat=compat)
     located = state.filter(~F.col("place").isin(*FOREIGN_PLACES))
-    joined = located.join(bounded_broadcast(provider_lookup(providers), max_rows=100_000), "domain_id", "left")
+    joined = located.join(provider_lookup(providers), "domain_id", "left")
     price = F.col("final_amount_min")
     if compat:
         price = F.coalesce(price, F.lit(0.0))

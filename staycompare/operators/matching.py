@@ -7,10 +7,11 @@ a province. Candidates come from equi-joins on signatures that any two names
 within distance ``k`` are guaranteed to share, and each candidate is then
 verified with Spark's bounded ``levenshtein``:
 
-* Names of at most ``SHORT_NAME`` characters (on the master side) use their
+* Names of at most ``SHORT_NAME[k]`` characters (on the master side) use their
   deletion neighbourhood: every string obtained by deleting up to ``k``
   characters. Two names within distance ``k`` always share one, and a shared
-  one implies distance at most ``2k``, so candidates are few.
+  one implies distance at most ``2k``, so candidates are few even for generic
+  names; a name has O(length^k) variants, hence the length limit.
 * Longer master names are cut into ``k + 1`` segments by position; if two names
   are within distance ``k``, one segment appears unchanged in the listing name
   at most ``k`` positions away (the pigeonhole filter of PassJoin). A listing
@@ -28,7 +29,8 @@ from staycompare.functions.text import normalize_hotel_name
 from staycompare.operators.masters import FIRST_PROVINCE, LAST_PROVINCE
 from staycompare.schemas import LISTING_KEY
 
-SHORT_NAME = 24
+# Longest master name matched by deletion neighbourhood, per distance.
+SHORT_NAME = {1: 40, 2: 20}
 
 
 def matchable(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -136,23 +138,24 @@ def fuzzy_match_hotels(masters: DataFrame, listings: DataFrame, k: int = 1) -> D
         return pairs.withColumn("distance", F.lit(0))
     mlen = F.length("master_name")
     llen = F.length("listing_name")
+    short = SHORT_NAME.get(k, 12)
 
     # Short master names: shared deletion variant.
-    m_short = m.filter(mlen <= SHORT_NAME).select(
+    m_short = m.filter(mlen <= short).select(
         "*", F.explode(_deletion_variants(F.col("master_name"), k)).alias("v")
     )
-    l_short = ls.filter(llen <= SHORT_NAME + k).select(
+    l_short = ls.filter(llen <= short + k).select(
         "*", F.explode(_deletion_variants(F.col("listing_name"), k)).alias("v")
     )
     out = ["id", *LISTING_KEY, "province_id", "master_name", "listing_name"]
     by_variant = m_short.join(l_short, ["province_id", "v"]).select(*out)
 
     # Long master names: a shared segment near its own position.
-    m_long = m.filter(mlen > SHORT_NAME).select(
+    m_long = m.filter(mlen > short).select(
         "*", mlen.alias("len"), F.inline(_segments(F.col("master_name"), mlen, k))
     )
-    l_long = ls.filter(llen > SHORT_NAME - k).select(
-        "*", F.inline(_probes(F.col("listing_name"), llen, k, SHORT_NAME))
+    l_long = ls.filter(llen > short - k).select(
+        "*", F.inline(_probes(F.col("listing_name"), llen, k, short))
     )
     by_segment = m_long.join(l_long, ["province_id", "len", "seg", "h"]).select(*out)
 

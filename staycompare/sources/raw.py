@@ -114,13 +114,22 @@ class Sources:
         self.spark = spark
         self.base = base
         self.filters = filters or {}
+        self._files: dict[str, DataFrame] = {}
+
+    def _conformed(self, name: str, columns: list[str] | None) -> DataFrame:
+        if name not in self._files:
+            self._files[name] = self.spark.read.parquet(source_path(self.base, name))
+        schema = RAW[name]
+        if columns is not None:
+            schema = T.StructType([schema[c] for c in columns])
+        return conform(self._files[name], schema)
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Source ``name`` under its declared types, narrowed to ``columns``."""
         if name in self.filters and columns is not None:
             needed = list(dict.fromkeys(columns + list(self.filters[name][1])))
-            df = read_source(self.spark, self.base, name, needed)
-            return df.filter(self.filters[name][0]).select(*columns)
-        df = read_source(self.spark, self.base, name, columns)
+            return self._conformed(name, needed).filter(self.filters[name][0]).select(*columns)
+        df = self._conformed(name, columns)
         if name in self.filters:
             df = df.filter(self.filters[name][0])
         return df
