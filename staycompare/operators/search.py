@@ -52,16 +52,23 @@ def search_province(catalog: DataFrame, key: str, page: int = 0, size: int = PAG
     return numbered.filter(F.col("pos") > page * size).select("pos", *RESULT_FIELDS)
 
 
-def number_within_groups(df: DataFrame, group: str, order: list[Column], out: str = "pos") -> DataFrame:
+def number_within_groups(df: DataFrame, group: str, order: list[Column], out: str = "pos",
+                         tasks: int | None = None) -> DataFrame:
     """Add ``out``, the 1-based position of each row within its ``group`` in ``order``.
 
     Exact and independent of group sizes: rows are range-partitioned and
     sorted on ``(group, *order)``, numbered inside each task, and shifted by the
     number of rows of the same group in earlier tasks. The offsets table has at
     most (tasks + groups) rows and is broadcast.
+
+    The rows and the per-task counts come from two evaluations of the same
+    range partitioning. Its bounds are sampled deterministically from the same
+    input, and an explicit task count keeps adaptive execution from coalescing
+    the two differently, so task numbers agree; ``order`` must be a total order.
     """
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(group).asc_nulls_first(), *order]
-    ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = df.repartitionByRange(tasks, *sort_cols).sortWithinPartitions(*sort_cols)
     tagged = ranged.withColumn("__task", F.spark_partition_id()).withColumn(
         "__row", F.monotonically_increasing_id()
     )
