@@ -13,10 +13,13 @@ small table of per-task counts gives every task the offset of its first row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycompare.functions.text import normalize_search_key
+from staycompare.functions.text import java_trim, map_eth_to_d, normalize_search_key, strip_accents
 from staycompare.schemas import RESULT_FIELDS
 
 PAGE_SIZE = 5
@@ -52,6 +55,47 @@ def search_province(catalog: DataFrame, key: str, page: int = 0, size: int = PAG
     return numbered.filter(F.col("pos") > page * size).select("pos", *RESULT_FIELDS)
 
 
+@contextmanager
+def cached_catalog(catalog: DataFrame) -> Iterator[DataFrame]:
+    """Keep the catalog cached while a batch of searches runs, and release it after."""
+    held = catalog.cache()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
+def except_seen(df: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``df`` not in ``seen``, as a set (EXCEPT DISTINCT; NULLs compare equal)."""
+    return df.subtract(seen)
+
+
+def legacy_search_key(key: Column) -> Column:
+    """The original service's key folding: ``đ``/``ð`` first, then accents and case,
+    so a capital ``Đ`` stays ``đ`` and matches nothing."""
+    return java_trim(F.lower(strip_accents(map_eth_to_d(key))))
+
+
+def legacy_page(catalog: DataFrame, key: str, page: int = 0, size: int = PAGE_SIZE) -> DataFrame:
+    """A page as the original service cut it, for comparing answers during migration.
+
+    Hotels priced ``"0"`` are hidden, the rows of earlier pages are removed
+    with ``except_seen``, the next ``size`` rows are taken, and rows with a
+    missing field are dropped only then, so a page can come out short. Ties are
+    broken by id, which the original left to chance.
+    """
+    if page is None or page < 0:
+        raise ValueError(f"page must be a non-negative integer, got {page!r}")
+    flat_cols = [c for c in catalog.columns if c != "suggest"]
+    hits = catalog.filter((F.col("province") == legacy_search_key(F.lit(key))) & (F.col("price") != "0"))
+    flat = hits.select(*flat_cols)
+    seen = flat.orderBy(*rank_order()).limit(page * size)
+    rest = except_seen(flat, seen).orderBy(*rank_order()).limit(size)
+    offers = hits.select("id", "suggest")
+    page_rows = rest.join(offers, "id").na.drop(how="any")
+    return page_rows.orderBy(*rank_order()).select(*RESULT_FIELDS)
+
+
 def number_within_groups(df: DataFrame, group: str, order: list[Column], out: str = "pos",
                          tasks: int | None = None) -> DataFrame:
     """Add ``out``, the 1-based position of each row within its ``group`` in ``order``.
@@ -177,6 +221,13 @@ def page_documents(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     return grouped.select("province", "page", F.concat(F.lit("["), body, F.lit("]")).alias("json"))
 
 
+def page_lines(docs: DataFrame) -> DataFrame:
+    """Page documents as JSON lines ``{"page": n, "hotels": [...]}``, kept with their
+    province for a folder-per-province layout."""
+    line = F.concat(F.lit('{"page":'), F.col("page").cast("string"), F.lit(',"hotels":'), F.col("json"), F.lit("}"))
+    return docs.select("province", line.alias("value"))
+
+
 def province_counts(catalog: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Per province: hotels, priced hotels, searchable hotels and result pages."""
     ok = F.col("price").isNotNull()

@@ -307,6 +307,12 @@ def search_province(spark, source_dir, key: str = SEARCH_KEY, page: int = SEARCH
     return search.search_province(_ws(spark, source_dir).catalog(), key, page)
 
 
+def search_legacy(spark, source_dir, key: str = SEARCH_KEY, page: int = SEARCH_PAGE):
+    """A page of the original job's catalog, cut the way the original service cut it."""
+    legacy = Workspace(spark, source_dir, label="-legacy", compat=True).catalog()
+    return search.legacy_page(legacy, key, page)
+
+
 def search_all_pages(spark, source_dir):
     return _ws(spark, source_dir).pages().drop("review")
 
@@ -338,13 +344,19 @@ def cheapest_provider_share(spark, source_dir):
 
 
 def export_search_json(spark, source_dir):
-    """Write one JSON document per province and page, and return the documents."""
+    """Write every page document and return them as (province, page, json).
+
+    The folder holds one sub-folder per province; each line of its files is
+    one page, ``{"page": n, "hotels": [...]}``. One file per page would mean
+    millions of tiny files at scale, so pages are packed into files of the
+    advisory size instead.
+    """
     ws = _ws(spark, source_dir)
     docs = search.page_documents(ws.pages(), ws.catalog())
     tag = ws.store.current("catalog")[1]
     cur = ws.store.current("search_json")
     if cur is None or cur[1] != tag:
-        ws.store.write(docs, "search_json", partition_by=["province", "page"], tag=tag, fmt="text")
+        ws.store.write(search.page_lines(docs), "search_json", partition_by=["province"], tag=tag, fmt="text")
     return docs
 
 

@@ -138,3 +138,12 @@ def test_small_case_default_and_compat(spark, scratch):
     legacy = Workspace(spark, scratch, label="-legacy", compat=True).catalog()
     old = search.search_province(legacy, "Hà Nội", 0, compat=True).collect()
     assert [(r.id, r.price) for r in old] == [("1", "1,200,000")]
+
+
+def test_export_folder_has_one_line_per_page(spark, odd):
+    docs = jobs.export_search_json(spark, odd)
+    ws = Workspace(spark, odd)
+    folder = ws.store.current("search_json")[2]
+    lines = spark.read.text(folder).collect()
+    parsed = {(r.province, json.loads(r.value)["page"]): json.loads(r.value)["hotels"] for r in lines}
+    assert parsed == {(d.province, d.page): json.loads(d.json) for d in docs.collect()}
