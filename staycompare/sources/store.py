@@ -1,6 +1,6 @@
 """A folder of versioned Parquet tables with atomic replacement.
 
-Every write of a table goes to a new version folder ``<root>/<table>/v<NNNNNNNN>-<tag>``.
+Every write of a table goes to a new version folder ``<root>/<table>/v<NNNNNNNN>-<tag>.<random>``.
 Spark's file committer writes the ``_SUCCESS`` marker only after every task's
 output is in place, so a version is *committed* exactly when that marker
 exists. Readers always take the newest committed version; a folder left by a
@@ -10,7 +10,8 @@ table, and a restarted job simply writes the next version.
 ``upsert`` merges new rows into the current version by key (a left anti join
 plus a union) and publishes the result as a new version; applying the same
 rows twice yields the same table. Nothing is ever deleted, so older versions
-stay available for audit; the store assumes one writer per table at a time.
+stay available for audit. Two writers never clash on a folder; if they race on
+one table, the later commit wins as a whole.
 
 Folders are listed with the Hadoop ``FileSystem`` of the session, so the root
 may be any shared file system the cluster can reach.
@@ -19,6 +20,7 @@ may be any shared file system the cluster can reach.
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 
 from staycompare.schemas import STORED
 
-_VERSION = re.compile(r"^v(\d{8})(?:-([0-9A-Za-z_]+))?$")
+_VERSION = re.compile(r"^v(\d{8})(?:-([0-9A-Za-z_]*))?(?:\.[0-9a-f]+)?$")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -109,7 +111,8 @@ class TableStore:
         """
         versions = self._versions(name)
         number = versions[-1][0] + 1 if versions else 1
-        path = f"{self.table_dir(name)}/v{number:08d}" + (f"-{tag}" if tag else "")
+        # A random suffix keeps two writers that pick the same number apart.
+        path = f"{self.table_dir(name)}/v{number:08d}-{tag}.{uuid.uuid4().hex[:8]}"
         if partition_by:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
