@@ -22,7 +22,7 @@ verified with Spark's bounded ``levenshtein``:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycompare.functions.text import normalize_hotel_name
@@ -61,25 +61,28 @@ def match_hotels(masters: DataFrame, listings: DataFrame, compat: bool = False)
     return m.join(ls, ["province_id", "norm_name"], "inner")
 
 
-def _deletion_variants(name: Column, k: int) -> Column:
-    """Distinct strings obtained from ``name`` by deleting at most ``k`` characters."""
-    variants = F.array(name)
-    for _ in range(k):
-        variants = F.array_distinct(
-            F.flatten(
-                F.transform(
-                    variants,
-                    lambda v: F.array_union(
-                        F.array(v),
-                        F.transform(
-                            F.sequence(F.lit(1), F.greatest(F.length(v), F.lit(1))),
-                            lambda i: F.concat(F.substring(v, F.lit(1), i - 1), F.substring(v, i + 1, F.lit(1 << 30))),
-                        ),
-                    ),
-                )
-            )
+def with_deletion_variants(df: DataFrame, name: str, k: int) -> DataFrame:
+    """One row per string obtained from ``name`` by deleting at most ``k`` (1 or 2)
+    characters, in column ``v``. Built with generators and ``substring`` so it runs
+    in generated code; a variant reached in several ways repeats, which only
+    repeats candidate pairs that are de-duplicated before verification."""
+    s = F.col(name)
+    length = F.length(s)
+    rest = F.lit(1 << 30)
+    out = df.withColumn("v", s)
+    one = df.withColumn("__i", F.explode(F.sequence(F.lit(1), length)))
+    i = F.col("__i")
+    out = out.unionByName(
+        one.withColumn("v", F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, rest))).drop("__i")
+    )
+    if k >= 2:
+        two = one.withColumn("__j", F.explode(F.sequence(i + 1, F.greatest(length, i + 1)))).filter(
+            F.col("__j") <= length
         )
-    return variants
+        j = F.col("__j")
+        v = F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, j - i - 1), F.substring(s, j + 1, rest))
+        out = out.unionByName(two.withColumn("v", v).drop("__i", "__j"))
+    return out
 
 
 def _segment_bounds(length: Column, k: int, i: int) -> tuple[Column, Column]:
@@ -141,12 +144,10 @@ def fuzzy_match_hotels(masters: DataFrame, listings: DataFrame, k: int = 1) -> D
     short = SHORT_NAME.get(k, 12)
 
     # Short master names: shared deletion variant.
-    m_short = m.filter(mlen <= short).select(
-        "*", F.explode(_deletion_variants(F.col("master_name"), k)).alias("v")
-    )
-    l_short = ls.filter(llen <= short + k).select(
-        "*", F.explode(_deletion_variants(F.col("listing_name"), k)).alias("v")
-    )
+    if k > 2:
+        short = 0
+    m_short = with_deletion_variants(m.filter(mlen <= short), "master_name", k)
+    l_short = with_deletion_variants(ls.filter(llen <= short + k), "listing_name", k)
     out = ["id", *LISTING_KEY, "province_id", "master_name", "listing_name"]
     by_variant = m_short.join(l_short, ["province_id", "v"]).select(*out)
 
@@ -169,11 +170,33 @@ def fuzzy_match_hotels(masters: DataFrame, listings: DataFrame, k: int = 1) -> D
 
 def cascade_match_hotels(masters: DataFrame, listings: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each listing's partners at the smallest distance (0, 1, ... ``max_distance``)
-    at which it has any."""
-    pairs = fuzzy_match_hotels(masters, listings, max_distance)
-    best = F.min("distance").over(Window.partitionBy(*LISTING_KEY))
-    return (
-        pairs.withColumn("best", best)
-        .filter(F.col("distance") == F.col("best"))
-        .select(*LISTING_KEY, "id", F.col("distance").cast("int").alias("distance"))
-    )
+    at which it has any.
+
+    The search widens in rounds: round ``d`` matches only the listings that had
+    no partner within ``d - 1``, so the costly wide rounds see only the
+    listings the narrow ones could not place. Every pair found in round ``d``
+    has distance exactly ``d``. Each round's pairs are checkpointed (to the
+    session's checkpoint folder) so later rounds and the result reuse them
+    instead of recomputing the earlier rounds.
+    """
+    ls = matchable(listings).select(*LISTING_KEY, "province_id", "norm_name")
+    rounds = []
+    remaining = ls
+    for d in range(max_distance + 1):
+        found = fuzzy_match_hotels(masters, remaining, d).select(
+            *LISTING_KEY, "id", F.lit(d).cast("int").alias("distance")
+        )
+        if d < max_distance:
+            found = found.checkpoint()
+        rounds.append(found)
+        if d < max_distance:
+            placed = found.select(*[F.col(k).alias("f_" + k) for k in LISTING_KEY]).distinct()
+            cond = None
+            for k in LISTING_KEY:
+                c = remaining[k].eqNullSafe(placed["f_" + k])
+                cond = c if cond is None else cond & c
+            remaining = remaining.join(placed, cond, "left_anti").checkpoint()
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out

@@ -47,6 +47,8 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="staycompare-ckpt-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
     session.stop()
 
