@@ -210,6 +210,18 @@ def validate_sources(tables: dict[str, DataFrame]) -> DataFrame:
         stats = per.agg(F.sum("n").alias("total_rows"), (F.sum("n") - F.count(F.lit(1))).alias(name))
         emit(source, stats, [name])
 
+    def repeated_rows(source: str, df: DataFrame, name: str) -> None:
+        # Whole rows (review bodies are several KB) are grouped by two independent
+        # 64-bit hashes of their values and NULL pattern, so the shuffle carries
+        # 16 bytes per row; a false match needs a 128-bit collision.
+        cols = [F.col(c) for c in df.columns]
+        nulls = F.array(*[c.isNull() for c in cols])
+        h1 = F.xxhash64(*cols, nulls)
+        h2 = F.xxhash64(nulls, *reversed(cols), F.lit("second"))
+        per = df.groupBy(h1.alias("h1"), h2.alias("h2")).agg(F.count(F.lit(1)).alias("n"))
+        stats = per.agg(F.sum("n").alias("total_rows"), (F.sum("n") - F.count(F.lit(1))).alias(name))
+        emit(source, stats, [name])
+
     def orphans(source: str, df: DataFrame, cols: list[str], ref: DataFrame, name: str) -> None:
         per = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).join(ref, cols, "left")
         stats = per.agg(
@@ -236,12 +248,12 @@ def validate_sources(tables: dict[str, DataFrame]) -> DataFrame:
         {"null_price": F.col("final_amount_min").isNull(), "nonpositive_price": F.col("final_amount_min") <= 0},
     )
     orphans("hotel_price_daily", price, LISTING_KEY, listing_keys, "orphan_key")
-    duplicates("hotel_price_daily", price, price.columns, "repeated_row")
+    repeated_rows("hotel_price_daily", price, "repeated_row")
     nulls("hotel_master", master, {"null_province_id": F.col("province_id").isNull(), "null_name": F.col("name").isNull()})
     for name, df in (("hotel_service", service), ("hotel_quality", quality)):
         orphans(name, df, ["hotel_id"], listing_ids, "orphan_id")
         duplicates(name, df, ["hotel_id"], "duplicate_id")
     nulls("hotel_review", review, {"null_review_id": F.col("review_id").isNull()})
-    duplicates("hotel_review", review, review.columns, "repeated_row")
+    repeated_rows("hotel_review", review, "repeated_row")
     orphans("hotel_review", review, LISTING_KEY, listing_keys, "orphan_key")
     return reduce(DataFrame.unionByName, out)
