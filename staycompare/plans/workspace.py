@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycompare.operators.catalog import match_offers, rank_listings
 from staycompare.operators.masters import master_names
-from staycompare.operators.matching import with_norm_name
+from staycompare.operators.matching import match_hotels, with_norm_name
 from staycompare.operators.search import all_pages
 from staycompare.plans.refresh import input_fingerprint, run_refresh
 from staycompare.sources.raw import Sources
@@ -103,7 +103,13 @@ class Workspace:
         return match_offers(self.masters(), ranked, self.compat)
 
     def pairs(self) -> DataFrame:
-        return self.offers().select("id", "domain_id", "domain_hotel_id", "province_id", "norm_name")
+        """Match pairs (master id, listing key, province id, name key), without the
+        offer columns, so no score or price is read."""
+        m = self.named_masters().select("id", "province_id", "norm_name")
+        ls = self.named_listings().select("domain_id", "domain_hotel_id", "province_id", "norm_name")
+        return match_hotels(m, ls, self.compat).select(
+            "id", "domain_id", "domain_hotel_id", "province_id", "norm_name"
+        )
 
     def pages(self) -> DataFrame:
         """Every page of every province, stored once per catalog version."""
