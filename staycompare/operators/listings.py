@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycompare.functions.geo import resolve_alias, with_address_place
-from staycompare.functions.scoring import price_text
 from staycompare.schemas import LISTING_KEY
 
 FOREIGN_PLACES = ("trung quoc",)
@@ -217,7 +216,3 @@ def attach_urls(listings: DataFrame, urls: DataFrame) -> DataFrame:
     """Each deduplicated listing with its lowest URL."""
     return dedup_listings(listings).select(*LISTING_KEY).join(lowest_url(urls), LISTING_KEY, "left")
 
-
-def offers_of_listings(prepared: DataFrame) -> DataFrame:
-    """Offer text columns of prepared listings: provider, formatted price, link."""
-    return prepared.withColumn("price_text", price_text("final_amount_min"))
