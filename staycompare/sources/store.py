@@ -141,3 +141,115 @@ def merge_by_key(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     cond: Column = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new_keys[k]) for k in keys])
     kept = old.join(new_keys, cond, "left_anti")
     return kept.unionByName(new.select(*old.columns))
+
+
+_CHANGE = re.compile(r"^c(\d{12})-([0-9A-Za-z_]+)-(\d+)\.[0-9a-f]+$")
+_BASE_TAG = re.compile(r"^upto(\d{12})_([0-9A-Za-z_]+)_(\d+)$")
+
+
+class ChangeLog:
+    """A keyed table kept as a compacted base plus one folder per applied change.
+
+    ``append`` writes only the rows a stream batch changed, so a micro-batch
+    costs its own size rather than the table's. Each change carries a sequence
+    number and the (source, batch) that produced it; applying the same batch
+    again does nothing, which makes replays after a failure exact. ``read``
+    keeps, per key, the row of the latest change (a grouped ``max_by``, combined
+    on the map side); a row marked deleted removes its key. ``rebase`` writes a
+    full snapshot as a new base version, after which readers skip older
+    changes, so the number of folders read stays bounded.
+    """
+
+    DELETED = "__deleted"
+    SEQ = "__seq"
+
+    def __init__(self, store: TableStore, name: str, keys: list[str], schema: T.StructType):
+        self.store, self.name, self.keys, self.schema = store, name, keys, schema
+
+    def _changes(self) -> list[tuple[int, str, int, str]]:
+        base = self.store._Path(self.store.table_dir(self.name) + "/_changes")
+        if not self.store._fs.exists(base):
+            return []
+        out = []
+        for st in self.store._fs.listStatus(base):
+            m = _CHANGE.match(st.getPath().getName())
+            path = st.getPath().toString()
+            if m and self.store._fs.exists(self.store._Path(path + "/_SUCCESS")):
+                out.append((int(m.group(1)), m.group(2), int(m.group(3)), path))
+        return sorted(out)
+
+    def _base(self) -> tuple[int, str, int, str] | None:
+        cur = self.store.current(self.name)
+        if cur is None:
+            return None
+        m = _BASE_TAG.match(cur[1])
+        return (int(m.group(1)), m.group(2), int(m.group(3)), cur[2]) if m else None
+
+    def _applied(self, source: str, batch: int) -> bool:
+        base = self._base()
+        seen = [(s, b) for _, s, b, _ in self._changes()]
+        return (source, batch) in seen or (base is not None and (base[1], base[2]) == (source, batch))
+
+    def _next_seq(self) -> int:
+        seqs = [c[0] for c in self._changes()]
+        base = self._base()
+        if base is not None:
+            seqs.append(base[0])
+        return max(seqs, default=0) + 1
+
+    def pending(self) -> int:
+        """Changes newer than the base."""
+        base = self._base()
+        upto = base[0] if base else 0
+        return sum(1 for c in self._changes() if c[0] > upto)
+
+    def append(self, rows: DataFrame, source: str, batch: int, deleted_keys: DataFrame | None = None) -> None:
+        """Apply changed ``rows`` (and deletions of ``deleted_keys``) from ``source``'s ``batch``."""
+        if self._applied(source, batch):
+            return
+        seq = self._next_seq()
+        from pyspark.sql import functions as F
+
+        out = rows.select(*self.schema.fieldNames()).withColumn(self.DELETED, F.lit(False))
+        if deleted_keys is not None:
+            gone = deleted_keys.select(
+                *[F.col(f.name) if f.name in self.keys else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in self.schema.fields]
+            ).withColumn(self.DELETED, F.lit(True))
+            out = out.unionByName(gone)
+        path = f"{self.store.table_dir(self.name)}/_changes/c{seq:012d}-{source}-{batch}.{uuid.uuid4().hex[:8]}"
+        out.withColumn(self.SEQ, F.lit(seq).cast("long")).write.mode("errorifexists").parquet(path)
+
+    def read(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        spark = self.store.spark
+        base = self._base()
+        upto = base[0] if base else 0
+        parts = []
+        if base is not None:
+            snap = spark.read.schema(self.schema).parquet(base[3])
+            parts.append(snap.withColumn(self.DELETED, F.lit(False)).withColumn(self.SEQ, F.lit(upto).cast("long")))
+        paths = [c[3] for c in self._changes() if c[0] > upto]
+        if paths:
+            full = T.StructType(self.schema.fields + [
+                T.StructField(self.DELETED, T.BooleanType()), T.StructField(self.SEQ, T.LongType())])
+            parts.append(spark.read.schema(full).parquet(*paths))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = reduce(DataFrame.unionByName, parts)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys] + [self.DELETED]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), self.SEQ).alias("__row"))
+        return latest.filter(~F.col("__row." + self.DELETED)).select(
+            *[F.col(c) if c in self.keys else F.col("__row." + c).alias(c) for c in self.schema.fieldNames()]
+        )
+
+    def rebase(self, snapshot: DataFrame, source: str, batch: int) -> None:
+        """Write ``snapshot`` (all live rows) as the new base."""
+        if self._applied(source, batch):
+            return
+        seq = self._next_seq()
+        self.store.write(snapshot.select(*self.schema.fieldNames()), self.name, tag=f"upto{seq:012d}_{source}_{batch}")
+
+    def compact(self, source: str, batch: int) -> None:
+        self.rebase(self.read(), source + "_compact", batch)

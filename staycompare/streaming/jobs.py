@@ -1,12 +1,14 @@
 """Structured Streaming versions of the listing, price, review and search jobs.
 
 Each job reads raw rows as a file stream, keeps a streaming aggregation whose
-state lives in the query's checkpoint folder, and in ``foreachBatch`` upserts
-the updated aggregates by key into a stored table. An update carries the
-key's whole aggregate, not an increment, so replaying a batch after a failure
-writes the same rows again and a restarted query resumes exactly from its
-checkpoint. No watermark is set: late rows are never dropped, and the result
-after all rows have arrived does not depend on their order or batch sizes.
+state lives in the query's checkpoint folder, and in ``foreachBatch`` appends
+the updated aggregates to a keyed ``ChangeLog``: a batch writes only the keys
+it changed, readers see the latest row per key, and the log is compacted every
+few batches. An update carries the key's whole aggregate, not an increment,
+and a batch already applied is skipped, so a replay after a failure changes
+nothing and a restarted query resumes exactly from its checkpoint. No
+watermark is set: late rows are never dropped, and the result after all rows
+have arrived does not depend on their order or batch sizes.
 
 ``run_stream`` drives a query with the ``availableNow`` trigger, which
 processes everything present at start in as many batches as the rate limit
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from staycompare.functions.text import normalize_search_key
 from staycompare.operators.listings import LISTING_COLUMNS, finish_listings, id_text
 from staycompare.plans.workspace import Workspace
-from staycompare.schemas import LISTING_KEY, RAW
+from staycompare.schemas import LISTING_KEY, LISTINGS, RAW
 from staycompare.sources.raw import conform
-from staycompare.sources.store import TableStore
+from staycompare.sources.store import ChangeLog
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,13 +40,15 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return conform(reader.parquet(folder), RAW[name])
 
 
-def _upserter(store: TableStore, table: str, keys: list[str], after=None):
+def _appender(log: ChangeLog, source: str, compact_every: int, after=None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        store.upsert(batch, table, keys, tag=f"b{batch_id}")
+        log.append(batch, source, batch_id)
         if after is not None:
-            after()
+            after(batch, batch_id)
+        if log.pending() > compact_every:
+            log.compact(source, batch_id)
 
     return apply
 
@@ -64,10 +68,11 @@ class StreamJob:
     """Checkpoint and output table locations of one streaming job in a workspace."""
 
     def __init__(self, spark: SparkSession, source_dir: str, name: str, stream_dir: str | None = None,
-                 files_per_batch: int | None = None):
+                 files_per_batch: int | None = None, compact_every: int = 20):
         self.spark = spark
         self.source_dir = stream_dir or source_dir
         self.files_per_batch = files_per_batch
+        self.compact_every = compact_every
         ws = Workspace(spark, source_dir, label="-streams" if stream_dir is None else "-streams-" + _short(stream_dir))
         self.store = ws.store
         self.name = name
@@ -85,22 +90,25 @@ def _short(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:8]
 
 
+def _keyed_stream(job: StreamJob, agg: DataFrame, keys: list[str]) -> DataFrame:
+    log = ChangeLog(job.store, job.name, keys, agg.schema)
+    run_stream(agg, job.checkpoint(), _appender(log, "rows", job.compact_every))
+    return log.read()
+
+
 def daily_lowest_price_stream(job: StreamJob) -> DataFrame:
     prices = job.read("hotel_price_daily")
     pos = F.when(F.col("final_amount_min") > 0, F.col("final_amount_min"))
     agg = prices.groupBy(*LISTING_KEY, "price_date").agg(
         F.min(pos).alias("min_price"), F.count(F.lit(1)).alias("quotes")
     )
-    table = job.name
-    run_stream(agg, job.checkpoint(), _upserter(job.store, table, [*LISTING_KEY, "price_date"]))
-    return job.store.read(table, agg.schema).filter(F.col("min_price").isNotNull())
+    return _keyed_stream(job, agg, [*LISTING_KEY, "price_date"]).filter(F.col("min_price").isNotNull())
 
 
 def review_counts_stream(job: StreamJob) -> DataFrame:
     reviews = job.read("hotel_review").select("review_id", *LISTING_KEY)
     agg = reviews.groupBy(*LISTING_KEY).agg(F.count("review_id").alias("review"))
-    run_stream(agg, job.checkpoint(), _upserter(job.store, job.name, LISTING_KEY))
-    return job.store.read(job.name, agg.schema)
+    return _keyed_stream(job, agg, LISTING_KEY)
 
 
 def search_counts_hourly_stream(job: StreamJob) -> DataFrame:
@@ -110,8 +118,7 @@ def search_counts_hourly_stream(job: StreamJob) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests"))
         .select("norm_key", F.col("window.start").alias("window_start"), "requests")
     )
-    run_stream(agg, job.checkpoint(), _upserter(job.store, job.name, ["norm_key", "window_start"]))
-    return job.store.read(job.name, agg.schema)
+    return _keyed_stream(job, agg, ["norm_key", "window_start"])
 
 
 def listing_refresh_stream(job: StreamJob) -> DataFrame:
@@ -121,26 +128,14 @@ def listing_refresh_stream(job: StreamJob) -> DataFrame:
     The four listing-keyed streams are unioned and folded by one streaming
     aggregation into per-key state: the kept raw row (lowest id as text among
     rows with an address), the lowest URL, the lowest positive price and the
-    review count. After each batch the listings table is derived again from
-    that state and the current lookups, so a late province or provider row
-    corrects listings that arrived before it.
+    review count. Each batch appends the changed state, derives the listings of
+    just those keys, and records keys that no longer yield a listing (now
+    foreign, or without a kept row) as deletions. A late province or provider
+    row can change any listing, so a lookup batch derives all listings again
+    as a new base.
     """
     store = job.store
-    state_table, listings_table = job.name + "_state", job.name
     cols = [c for c in LISTING_COLUMNS if c != "crawled_at"]
-
-    def rebuild() -> None:
-        if not (store.exists(state_table) and store.exists("provinces_live") and store.exists("providers_live")):
-            return
-        state = store.read(state_table, state_schema)
-        kept = state.filter(F.col("row").isNotNull()).select(
-            *[F.col("row")[c].alias(c) for c in cols], "url", "final_amount_min", "review"
-        )
-        out = finish_listings(
-            kept, store.read("provinces_live", RAW["province"]), store.read("providers_live", RAW["provider"])
-        )
-        store.write(out, listings_table)
-
     listing = job.read("hotel_mapping").select(
         *LISTING_KEY, F.struct(*[F.col(c) for c in cols]).alias("row"),
         F.when(F.col("address").isNotNull(), id_text()).alias("order"),
@@ -168,15 +163,44 @@ def listing_refresh_stream(job: StreamJob) -> DataFrame:
         F.min(F.when(F.col("price") > 0, F.col("price"))).alias("final_amount_min"),
         F.count("review_id").alias("review"),
     )
-    state_schema = agg.schema
-    for lookup, table in (("province", "provinces_live"), ("provider", "providers_live")):
-        src = job.read(lookup)
+    state = ChangeLog(store, job.name + "_state", LISTING_KEY, agg.schema)
+    listings = ChangeLog(store, job.name, LISTING_KEY, LISTINGS)
+    lookups = {
+        "province": ChangeLog(store, job.name + "_provinces", ["id"], RAW["province"]),
+        "provider": ChangeLog(store, job.name + "_providers", ["id"], RAW["provider"]),
+    }
+
+    def finished(state_rows: DataFrame) -> DataFrame:
+        kept = state_rows.filter(F.col("row").isNotNull()).select(
+            *[F.col("row")[c].alias(c) for c in cols], "url", "final_amount_min", "review"
+        )
+        return finish_listings(kept, lookups["province"].read(), lookups["provider"].read())
+
+    def relist(batch: DataFrame, batch_id: int, source: str) -> None:
+        listings.rebase(finished(state.read()), source, batch_id)
+
+    for kind, log in lookups.items():
+        src = job.read(kind)
         latest = src.groupBy("id").agg(*[F.max(c).alias(c) for c in src.columns if c != "id"])
-        run_stream(latest, job.checkpoint("_" + lookup), _upserter(store, table, ["id"], after=rebuild))
-    run_stream(agg, job.checkpoint(), _upserter(store, state_table, LISTING_KEY, after=rebuild))
-    if not store.exists(listings_table):
-        rebuild()
-    return store.read(listings_table)
+        run_stream(latest, job.checkpoint("_" + kind),
+                   _appender(log, kind, job.compact_every, after=lambda b, i, k=kind: relist(b, i, k)))
+
+    def on_rows(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batch = batch.persist()
+        state.append(batch, "rows", batch_id)
+        done = finished(batch)
+        keys = batch.select(*LISTING_KEY)
+        gone = keys.join(done.select(*LISTING_KEY), [keys[k].eqNullSafe(done[k]) for k in LISTING_KEY], "left_anti")
+        listings.append(done, "rows", batch_id, deleted_keys=gone)
+        for log in (state, listings):
+            if log.pending() > job.compact_every:
+                log.compact("rows", batch_id)
+        batch.unpersist()
+
+    run_stream(agg, job.checkpoint(), on_rows)
+    return listings.read()
 
 
 def stream_daily_lowest_price(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -86,3 +86,22 @@ def test_upsert_jobs(spark, odd):
     old_ids = {r.id for r in old.catalog().collect()}
     assert {r.id for r in cat.collect()} == new_ids | old_ids
     assert spark_rows(jobs.upsert_catalog(spark, odd)) == spark_rows(cat)
+
+
+def test_change_log_replay_delete_and_compact(spark, scratch):
+    from staycompare.sources.store import ChangeLog
+
+    schema = "k int, n int, v string"
+    log = ChangeLog(TableStore(spark, scratch), "t", ["k", "n"], spark.createDataFrame([], schema).schema)
+    log.append(spark.createDataFrame([(1, None, "a"), (2, 1, "b")], schema), "s", 0)
+    log.append(spark.createDataFrame([(1, None, "A")], schema), "s", 1)
+    log.append(spark.createDataFrame([(9, 9, "zzz")], schema), "s", 1)  # a replay of batch 1: ignored
+    snapshot = sorted(map(tuple, log.read().collect()), key=str)
+    assert snapshot == [(1, None, "A"), (2, 1, "b")]
+    gone = spark.createDataFrame([(2, 1)], "k int, n int")
+    log.append(spark.createDataFrame([], schema), "s", 2, deleted_keys=gone)
+    assert [tuple(r) for r in log.read().collect()] == [(1, None, "A")]
+    log.compact("s", 2)
+    assert log.pending() == 0 and [tuple(r) for r in log.read().collect()] == [(1, None, "A")]
+    log.append(spark.createDataFrame([(3, 3, "c")], schema), "s", 3)
+    assert sorted(map(tuple, log.read().collect()), key=str) == [(1, None, "A"), (3, 3, "c")]

@@ -33,10 +33,12 @@ def arrive(paths):
         os.rename(p, os.path.join(os.path.dirname(p), os.path.basename(p)[1:]))
 
 
-def run_in_two_rounds(spark, odd, scratch, sources, runner, name):
+def run_in_two_rounds(spark, odd, scratch, sources, runner, name, compact_every=20):
     staged = {s: split_source(odd, scratch, s, 4) for s in sources}
     arrive([p for s in sources for p in staged[s][:2]])
-    job = lambda: runner(streams.StreamJob(spark, odd, name, stream_dir=scratch, files_per_batch=1))
+    job = lambda: runner(
+        streams.StreamJob(spark, odd, name, stream_dir=scratch, files_per_batch=1, compact_every=compact_every)
+    )
     job()
     arrive([p for s in sources for p in staged[s][2:]])
     return job()
@@ -48,7 +50,7 @@ def test_daily_lowest_price_stream(spark, odd, scratch):
 
 
 def test_review_counts_stream(spark, odd, scratch):
-    got = run_in_two_rounds(spark, odd, scratch, ["hotel_review"], streams.review_counts_stream, "t2")
+    got = run_in_two_rounds(spark, odd, scratch, ["hotel_review"], streams.review_counts_stream, "t2", compact_every=1)
     assert spark_rows(got) == spark_rows(jobs.count_reviews(spark, odd).select(*got.columns))
 
 
@@ -73,5 +75,5 @@ def test_search_counts_stream(spark, odd, scratch):
 
 def test_listing_refresh_stream(spark, odd, scratch):
     sources = ["hotel_mapping", "hotel_url", "hotel_price_daily", "province", "provider", "hotel_review"]
-    got = run_in_two_rounds(spark, odd, scratch, sources, streams.listing_refresh_stream, "t4")
+    got = run_in_two_rounds(spark, odd, scratch, sources, streams.listing_refresh_stream, "t4", compact_every=2)
     assert spark_rows(got) == spark_rows(jobs.prepare_listings(spark, odd).select(*got.columns))
