@@ -59,9 +59,13 @@ def z(c: str) -> str:
     return f"CAST(CASE WHEN {c} = -1 THEN 0 ELSE {c} END AS DOUBLE)"
 
 
-ALIASES = "SELECT * FROM (VALUES " + ", ".join(
-    f"('{p}', '{v}')" for p, v in sorted(alias_pairs().items())
-) + ") AS t(place, province)"
+def aliases_sql(compat: bool = False) -> str:
+    return "SELECT * FROM (VALUES " + ", ".join(
+        f"('{p}', '{v}')" for p, v in sorted(alias_pairs(compat).items())
+    ) + ") AS t(place, province)"
+
+
+ALIASES = aliases_sql()
 
 
 def place_ctes(src: str, out: str) -> str:
@@ -89,9 +93,11 @@ dedup AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY CAST(id AS VARCHAR)) AS rn
         FROM hotel_mapping WHERE address IS NOT NULL) WHERE rn = 1)"""
 
-PREPARED = f"""{DEDUP},
+def prepared_ctes(compat: bool = False) -> str:
+    price = "coalesce(pr.final_amount_min, 0.0)" if compat else "pr.final_amount_min"
+    return f"""{DEDUP},
 {place_ctes("dedup", "dplace")},
-aliases AS ({ALIASES}),
+aliases AS ({aliases_sql(compat)}),
 located AS (
   SELECT d.*, pl.place, coalesce(al.province, pl.place) AS province
   FROM dedup d JOIN dplace pl USING (id) LEFT JOIN aliases al ON al.place = pl.place),
@@ -103,7 +109,7 @@ reviews AS (SELECT {KEY}, count(review_id) AS review FROM hotel_review GROUP BY
 provs AS (SELECT id AS domain_id, min(name) AS domain FROM provider GROUP BY 1),
 prepared AS (
   SELECT CAST(l.id AS VARCHAR) AS hotel_id, l.domain_id, l.domain_hotel_id, l.name, l.address, l.star_number,
-         l.overall_score, l.checkin_time, l.checkout_time, u.url, pr.final_amount_min, l.province,
+         l.overall_score, l.checkin_time, l.checkout_time, u.url, {price} AS final_amount_min, l.province,
          coalesce(pv.province_id, 0) AS province_id, d.domain, coalesce(r.review, 0) AS review
   FROM located l
   LEFT JOIN urls u ON u.domain_id = l.domain_id AND u.domain_hotel_id = l.domain_hotel_id
@@ -113,6 +119,9 @@ prepared AS (
   LEFT JOIN provs d ON d.domain_id = l.domain_id
   WHERE l.place <> 'trung quoc')"""
 
+
+PREPARED = prepared_ctes()
+
 FLAGS = ["night_club", "relax_spa", "relax_massage", "relax_steam_room", "relax_outdoor_pool", "relax_sauna"]
 SCORE_INPUTS = ["relax_spa", "relax_massage", "relax_outdoor_pool", "relax_sauna", "cleanliness_score", "meal_score"]
 
@@ -143,7 +152,9 @@ masters AS (
          checkout_time, description, updated_at
   FROM hotel_master WHERE province_id IS NOT NULL)"""
 
-MATCHED = f"""{PREPARED},{SCORES},{MASTERS},
+def matched_ctes(compat: bool = False) -> str:
+    empty = "" if compat else " AND m.norm_name <> ''"
+    return f"""{prepared_ctes(compat)},{SCORES},{MASTERS},
 ranked AS (
   SELECT p.*, s.scoreservice, coalesce(s.scoreservice / {sigmoid("p.final_amount_min / 2000000.0")}, 0) AS rank
   FROM prepared p LEFT JOIN scores s
@@ -155,19 +166,27 @@ pairs AS (
          l.province, l.rank, l.review, l.url, l.star_number AS listing_stars, m.star_number AS master_stars,
          CASE WHEN l.final_amount_min > 0 THEN 0 ELSE 1 END AS unpriced
   FROM mnames m JOIN lnames l ON m.province_id = l.province_id AND m.norm_name = l.norm_name
-  WHERE m.province_id BETWEEN 1 AND 63 AND m.norm_name <> ''),
+  WHERE m.province_id BETWEEN 1 AND 63{empty}),
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY unpriced, final_amount_min NULLS FIRST,
          domain_id NULLS FIRST, domain_hotel_id NULLS FIRST) AS opos
   FROM pairs)"""
 
-CATALOG = f"""{MATCHED},
-lowest AS (SELECT id, min(CASE WHEN final_amount_min > 0 THEN final_amount_min END) AS min_price
-           FROM pairs GROUP BY id),
+
+MATCHED = matched_ctes()
+
+def catalog_ctes(compat: bool = False) -> str:
+    if compat:
+        lowest = f"SELECT id, min({price_text('final_amount_min')}) AS price FROM pairs GROUP BY id"
+    else:
+        lowest = f"""SELECT id, CASE WHEN min(CASE WHEN final_amount_min > 0 THEN final_amount_min END) IS NOT NULL
+               THEN {price_text("min(CASE WHEN final_amount_min > 0 THEN final_amount_min END)")} END AS price
+           FROM pairs GROUP BY id"""
+    return f"""{matched_ctes(compat)},
+lowest AS ({lowest}),
 catalog AS (
   SELECT o.id, o.domain AS provider, o.province, m.norm_name AS name, o.rank, o.review, m.address,
-         m.star_number, m.overall_score, m.checkin_time, m.checkout_time,
-         CASE WHEN lw.min_price IS NOT NULL THEN {price_text("lw.min_price")} END AS price
+         m.star_number, m.overall_score, m.checkin_time, m.checkout_time, lw.price
   FROM ordered o JOIN mnames m ON m.id = o.id JOIN lowest lw ON lw.id = o.id
   WHERE o.opos = 1),
 searchable AS (
@@ -185,6 +204,9 @@ requests AS (
          coalesce(key IS NOT NULL AND page IS NOT NULL AND page >= 0, false) AS valid
   FROM search_request)"""
 
+
+CATALOG = catalog_ctes()
+
 # -- one query per job --------------------------------------------------------------------
 
 DEDUP_LISTINGS_SQL = f"WITH {DEDUP} SELECT * FROM dedup"

@@ -147,3 +147,22 @@ def test_export_folder_has_one_line_per_page(spark, odd):
     lines = spark.read.text(folder).collect()
     parsed = {(r.province, json.loads(r.value)["page"]): json.loads(r.value)["hotels"] for r in lines}
     assert parsed == {(d.province, d.page): json.loads(d.json) for d in docs.collect()}
+
+
+@pytest.mark.parametrize("folder", ["odd", "medium"])
+def test_legacy_catalog_matches_reference(spark, request, folder):
+    from staycompare.plans.reference_sql import catalog_ctes
+
+    base = request.getfixturevalue(folder)
+    cat = jobs.build_catalog_legacy(spark, base)
+    flat = [c for c in cat.columns if c != "suggest"]
+    ctes = catalog_ctes(compat=True)
+    got, want = spark_rows(cat, flat), duck_rows(base, f"WITH {ctes} SELECT * FROM catalog", flat)
+    assert got == want, diff(got, want)
+    offers_sql = f"""WITH {ctes}
+SELECT id, list([coalesce(domain, ''), coalesce({price_text('final_amount_min')}, ''), coalesce(url, '')]
+                ORDER BY opos) AS offers
+FROM ordered GROUP BY id"""
+    offers = cat.selectExpr("id", "transform(suggest, m -> array(m['provider'], m['price'], m['url'])) AS offers")
+    got, want = spark_rows(offers), duck_rows(base, offers_sql, ["id", "offers"])
+    assert got == want, diff(got, want)

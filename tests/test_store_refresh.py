@@ -68,6 +68,7 @@ def test_refresh_matches_separate_jobs(spark, odd):
     ws = Workspace(spark, odd)
     assert spark_rows(jobs.refresh_catalog(spark, odd)) == spark_rows(jobs.build_catalog(spark, odd))
     assert spark_rows(jobs.restart_refresh(spark, odd)) == spark_rows(ws.catalog())
+    assert spark_rows(jobs.rebuild_catalog(spark, odd)) == spark_rows(ws.catalog())
 
 
 def test_upsert_jobs(spark, odd):
