@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycompare.operators.joins import null_safe_on
@@ -120,6 +120,37 @@ def star_mismatches(offers: DataFrame) -> DataFrame:
     )
 
 
+def review_rating_summary(reviews: DataFrame) -> DataFrame:
+    """Per listing key: reviews (non-NULL ids, repeats counted), rated reviews, mean and
+    sample standard deviation of the rating, and the first and last review time.
+    All are partial aggregates, so the hot listing is combined on the map side."""
+    return reviews.groupBy(*LISTING_KEY).agg(
+        F.count("review_id").alias("reviews"),
+        F.count("rating").alias("rated"),
+        F.avg("rating").alias("mean_rating"),
+        F.stddev_samp("rating").alias("rating_stddev"),
+        F.min("reviewed_at").alias("first_review"),
+        F.max("reviewed_at").alias("last_review"),
+    )
+
+
+def cheapest_hotels_by_date(calendar: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """For every province and stay date, the ``k`` matched hotels with the lowest price
+    that date (ties by id), with the listing that offers it.
+
+    The calendar is one row per hotel and date; a per-task group limit keeps at
+    most ``k`` rows per (province, date) before the shuffle.
+    """
+    hotels = catalog.select("id", "province", "name")
+    rows = calendar.join(hotels, "id")
+    w = Window.partitionBy("province", "price_date").orderBy(F.col("min_price").asc(), F.col("id").asc())
+    return (
+        rows.withColumn("pos", F.row_number().over(w).cast("int"))
+        .filter(F.col("pos") <= k)
+        .select("province", "price_date", "pos", "id", "name", "min_price", *LISTING_KEY)
+    )
+
+
 def review_counts_by_province(listings: DataFrame) -> DataFrame:
     return listings.groupBy("province", "domain_id").agg(
         F.count(F.lit(1)).alias("listings"),

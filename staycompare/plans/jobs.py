@@ -272,6 +272,17 @@ def late_price_quotes(spark, source_dir):
     return reports.late_price_quotes(prices)
 
 
+def review_rating_summary(spark, source_dir):
+    reviews = _src(spark, source_dir, "hotel_review", ["review_id", *LISTING_KEY, "rating", "reviewed_at"])
+    return reports.review_rating_summary(reviews)
+
+
+def cheapest_hotels_by_date(spark, source_dir, k: int = TOP_K):
+    ws = _ws(spark, source_dir)
+    daily = lst.daily_lowest_price(raw.load_price_source(spark, source_dir))
+    return reports.cheapest_hotels_by_date(reports.hotel_price_calendar(daily, ws.pairs()), ws.catalog(), k)
+
+
 def review_counts_by_province(spark, source_dir):
     return reports.review_counts_by_province(_ws(spark, source_dir).listings())
 

@@ -440,6 +440,25 @@ SELECT id, CAST(opos AS INTEGER) AS offer_pos, coalesce(domain, '') AS provider,
        coalesce(url, '') AS url
 FROM ordered"""
 
+REVIEW_RATING_SUMMARY_SQL = f"""
+SELECT {KEY}, count(review_id) AS reviews, count(rating) AS rated, avg(rating) AS mean_rating,
+       stddev_samp(rating) AS rating_stddev, min(reviewed_at) AS first_review, max(reviewed_at) AS last_review
+FROM hotel_review GROUP BY ALL"""
+
+CHEAPEST_HOTELS_BY_DATE_SQL = f"""WITH {CATALOG},
+daily AS (SELECT {KEY}, price_date, min(CASE WHEN final_amount_min > 0 THEN final_amount_min END) AS min_price
+          FROM hotel_price_daily GROUP BY ALL HAVING min_price IS NOT NULL),
+calendar AS (
+  SELECT id, price_date, min_price, domain_id, domain_hotel_id FROM (
+    SELECT p.id, d.*, row_number() OVER (PARTITION BY p.id, d.price_date
+           ORDER BY d.min_price, d.domain_id, d.domain_hotel_id) AS rn
+    FROM daily d JOIN pairs p ON p.domain_id = d.domain_id AND p.domain_hotel_id = d.domain_hotel_id)
+  WHERE rn = 1)
+SELECT province, price_date, pos, id, name, min_price, domain_id, domain_hotel_id FROM (
+  SELECT c.province, k.price_date, CAST(row_number() OVER (PARTITION BY c.province, k.price_date
+         ORDER BY k.min_price, k.id) AS INTEGER) AS pos, k.id, c.name, k.min_price, k.domain_id, k.domain_hotel_id
+  FROM calendar k JOIN catalog c ON c.id = k.id) WHERE pos <= 10"""
+
 VALIDATE_SOURCES_SQL = f"""
 WITH keys AS (SELECT DISTINCT {KEY} FROM hotel_mapping),
 ids AS (SELECT DISTINCT id FROM hotel_mapping)
@@ -516,4 +535,6 @@ BY_JOB = {
     "cheapest_provider_share": CHEAPEST_PROVIDER_SHARE_SQL,
     "hotel_offers": HOTEL_OFFERS_SQL,
     "validate_sources": VALIDATE_SOURCES_SQL,
+    "review_rating_summary": REVIEW_RATING_SUMMARY_SQL,
+    "cheapest_hotels_by_date": CHEAPEST_HOTELS_BY_DATE_SQL,
 }
