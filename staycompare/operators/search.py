@@ -25,9 +25,17 @@ from staycompare.schemas import RESULT_FIELDS
 PAGE_SIZE = 5
 
 
+def complete() -> Column:
+    """Priced, with no NULL among the result fields."""
+    ok = F.col("price").isNotNull()
+    for c in RESULT_FIELDS:
+        ok = ok & F.col(c).isNotNull()
+    return ok
+
+
 def searchable(catalog: DataFrame) -> DataFrame:
-    """Catalog rows a search may return: priced, with no NULL (or NaN) result field."""
-    return catalog.filter(F.col("price").isNotNull()).na.drop(how="any", subset=RESULT_FIELDS)
+    """Catalog rows a search may return: priced, with no NULL result field."""
+    return catalog.filter(complete())
 
 
 def rank_order() -> list[Column]:
@@ -230,15 +238,10 @@ def page_lines(docs: DataFrame) -> DataFrame:
 
 def province_counts(catalog: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Per province: hotels, priced hotels, searchable hotels and result pages."""
-    ok = F.col("price").isNotNull()
-    for c in RESULT_FIELDS:
-        ok = ok & F.col(c).isNotNull()
-        if c in ("rank", "overall_score"):
-            ok = ok & ~F.isnan(F.col(c))
     return catalog.groupBy("province").agg(
         F.count(F.lit(1)).alias("hotels"),
         F.count("price").alias("priced"),
-        F.count(F.when(ok, 1)).alias("searchable"),
+        F.count(F.when(complete(), 1)).alias("searchable"),
     ).withColumn("pages", F.ceil(F.col("searchable") / F.lit(size)).cast("bigint"))
 
 

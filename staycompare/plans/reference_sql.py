@@ -193,8 +193,7 @@ searchable AS (
   SELECT * FROM catalog
   WHERE price IS NOT NULL AND id IS NOT NULL AND provider IS NOT NULL AND name IS NOT NULL
     AND address IS NOT NULL AND rank IS NOT NULL AND review IS NOT NULL AND star_number IS NOT NULL
-    AND overall_score IS NOT NULL AND checkin_time IS NOT NULL AND checkout_time IS NOT NULL
-    AND NOT isnan(rank) AND NOT isnan(overall_score)),
+    AND overall_score IS NOT NULL AND checkin_time IS NOT NULL AND checkout_time IS NOT NULL),
 pages AS (
   SELECT province, CAST(floor((pos - 1) / 5) AS INTEGER) AS page, pos, id, provider, name, price, rank, review
   FROM (SELECT *, CAST(row_number() OVER (PARTITION BY province ORDER BY rank DESC, id) AS INTEGER) AS pos
