@@ -10,7 +10,7 @@ import pytest
 
 from staycompare.operators import search
 from staycompare.plans import jobs
-from staycompare.plans.reference_sql import CATALOG, KEY, price_text
+from staycompare.plans.reference_sql import CATALOG, price_text
 from staycompare.plans.workspace import Workspace
 from staycompare.schemas import RAW, RESULT_FIELDS
 from tests.helpers import diff, duck_rows, spark_rows
