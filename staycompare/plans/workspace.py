@@ -62,20 +62,27 @@ class Workspace:
         self.compat = compat
         self.sources = Sources(spark, source_dir, filters)
         self.store = TableStore(spark, workspace_root(spark, source_dir, label))
+        self._fingerprint: str | None = None
+        self._fresh = False
 
     # -- the refresh ------------------------------------------------------------
     def refresh(self, clean: bool = False) -> DataFrame:
         return run_refresh(self.spark, self.sources, self.store, clean=clean, compat=self.compat)
 
     def fingerprint(self) -> str:
-        return input_fingerprint(self.spark, self.sources, f"compat={self.compat}")
+        """Hash of the inputs, taken once per workspace object (one job)."""
+        if self._fingerprint is None:
+            self._fingerprint = input_fingerprint(self.spark, self.sources, f"compat={self.compat}")
+        return self._fingerprint
 
     def stored(self, name: str) -> DataFrame:
         """A table of the refresh, running the refresh first if it is not committed
         for the current inputs."""
-        cur = self.store.current("catalog")
-        if cur is None or cur[1] != self.fingerprint():
-            self.refresh()
+        if not self._fresh:
+            cur = self.store.current("catalog")
+            if cur is None or cur[1] != self.fingerprint():
+                self.refresh()
+            self._fresh = True
         return self.store.read(name)
 
     def listings(self) -> DataFrame:
