@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from staycompare.functions.text import normalize_hotel_name
 from staycompare.operators.masters import FIRST_PROVINCE, LAST_PROVINCE
 from staycompare.schemas import LISTING_KEY
+from staycompare.sources.store import ensure_checkpoint_dir
 
 # Longest master name matched by deletion neighbourhood, per distance.
 SHORT_NAME = {1: 40, 2: 20}
@@ -179,6 +180,7 @@ def cascade_match_hotels(masters: DataFrame, listings: DataFrame, max_distance:
     session's checkpoint folder) so later rounds and the result reuse them
     instead of recomputing the earlier rounds.
     """
+    ensure_checkpoint_dir(listings.sparkSession)
     ls = matchable(listings).select(*LISTING_KEY, "province_id", "norm_name")
     rounds = []
     remaining = ls

@@ -39,6 +39,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder the session names."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = shared_root(spark)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
