@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from staycompare.functions.text import java_trim, map_eth_to_d, normalize_search_key, strip_accents
 from staycompare.schemas import RESULT_FIELDS
+from staycompare.sources.store import ensure_checkpoint_dir
 
 PAGE_SIZE = 5
 
@@ -113,16 +114,20 @@ def number_within_groups(df: DataFrame, group: str, order: list[Column], out: st
     number of rows of the same group in earlier tasks. The offsets table has at
     most (tasks + groups) rows and is broadcast.
 
-    The rows and the per-task counts come from two evaluations of the same
-    range partitioning. Its bounds are sampled deterministically from the same
-    input, and an explicit task count keeps adaptive execution from coalescing
-    the two differently, so task numbers agree; ``order`` must be a total order.
+    The per-task counts must describe exactly the rows that were numbered, but
+    two evaluations of a range partitioning may sample different bounds, so the
+    numbered rows are checkpointed (written once to the session's checkpoint
+    folder) and both the counts and the result read that copy. ``order`` must
+    be a total order.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(group).asc_nulls_first(), *order]
     ranged = df.repartitionByRange(tasks, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = ranged.withColumn("__task", F.spark_partition_id()).withColumn(
-        "__row", F.monotonically_increasing_id()
+    tagged = (
+        ranged.withColumn("__task", F.spark_partition_id())
+        .withColumn("__row", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = tagged.groupBy("__task", group).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first")

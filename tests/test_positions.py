@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from staycompare.operators.search import number_within_groups
 
 
+def test_many_rows_per_input_partition(spark):
+    # More rows per input partition than the range sampler keeps, so bounds are
+    # sampled rather than exact; numbering must still be exact.
+    df = spark.range(0, 60000, 1, 12).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 29).cast("string"))).alias("grp"),
+        (F.col("id") * 7919 % 1000).cast("double").alias("rank"),
+        F.format_string("id%06d", F.col("id")).alias("id"),
+    )
+    order = [F.col("rank").desc(), F.col("id").asc()]
+    got = number_within_groups(df, "grp", order, tasks=16)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    diff = got.select("grp", "id", "pos").exceptAll(want.select("grp", "id", "pos"))
+    assert diff.count() == 0 and got.count() == 60000
+
+
 def test_hot_group_spread_over_tasks(spark):
     # Made-up rows: one group holds a third of them, ties on rank are broken by id.
     rows = [("hot" if i % 3 == 0 else f"g{i % 17}", float(i % 50), f"id{i:05d}") for i in range(6000)]
