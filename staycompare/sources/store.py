@@ -207,6 +207,10 @@ class ChangeLog:
             seqs.append(base[0])
         return max(seqs, default=0) + 1
 
+    def empty(self) -> bool:
+        """No base and no change written yet."""
+        return self._base() is None and not self._changes()
+
     def pending(self) -> int:
         """Changes newer than the base."""
         base = self._base()

@@ -177,7 +177,8 @@ def listing_refresh_stream(job: StreamJob) -> DataFrame:
         return finish_listings(kept, lookups["province"].read(), lookups["provider"].read())
 
     def relist(batch: DataFrame, batch_id: int, source: str) -> None:
-        listings.rebase(finished(state.read()), source, batch_id)
+        if not state.empty():
+            listings.rebase(finished(state.read()), source, batch_id)
 
     for kind, log in lookups.items():
         src = job.read(kind)
