@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,10 +121,12 @@ def run_refresh(
         if left:
             log.warning("ignoring %d uncommitted version(s) of %s left by a stopped run", len(left), name)
     tables = prepare(sources, compat=compat)
-    for name in PREPARED:
-        if resume and _done(store, name, tag):
-            continue
-        store.write(tables[name], name, tag=tag)
+    todo = [n for n in PREPARED if not (resume and _done(store, n, tag))]
+    # The prepared tables are independent: submit their writes as concurrent
+    # Spark jobs so small tables do not wait behind large ones.
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        for written in [pool.submit(store.write, tables[n], n, None, tag) for n in todo]:
+            written.result()
     if not (resume and _done(store, "catalog", tag)):
         catalog = build_catalog(
             store.read("masters"), store.read("listings"), store.read("service_scores"), compat=compat
