@@ -181,6 +181,8 @@ def cascade_match_hotels(masters: DataFrame, listings: DataFrame, max_distance:
     instead of recomputing the earlier rounds.
     """
     ensure_checkpoint_dir(listings.sparkSession)
+    # Every round probes the same masters: compute their name keys once.
+    masters = matchable(masters).select("id", "province_id", "norm_name").checkpoint()
     ls = matchable(listings).select(*LISTING_KEY, "province_id", "norm_name")
     rounds = []
     remaining = ls
