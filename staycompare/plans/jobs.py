@@ -41,22 +41,27 @@ def _src(spark: SparkSession, source_dir: str, name: str, columns: list[str] | N
 
 # -- sources ------------------------------------------------------------------------
 def load_listing_source(spark, source_dir):
+    """Raw listings under their declared types, id as text, for the prepare job."""
     return raw.load_listing_source(spark, source_dir)
 
 
 def load_price_source(spark, source_dir):
+    """Raw daily price quotes under their declared types, repeats and bad prices kept."""
     return raw.load_price_source(spark, source_dir)
 
 
 def load_review_source(spark, source_dir):
+    """Raw reviews narrowed to id and listing key under their declared types."""
     return raw.load_review_source(spark, source_dir)
 
 
 def load_search_requests(spark, source_dir):
+    """Logged searches with their normalised key and whether they can be answered."""
     return search.search_requests(_src(spark, source_dir, "search_request"))
 
 
 def validate_sources(spark, source_dir):
+    """Count rows breaking basic checks in each raw source and store the report."""
     ws = _ws(spark, source_dir)
     names = ["hotel_mapping", "hotel_url", "hotel_price_daily", "hotel_master", "hotel_service",
              "hotel_quality", "hotel_review"]
@@ -67,48 +72,58 @@ def validate_sources(spark, source_dir):
 
 # -- listings -------------------------------------------------------------------------
 def dedup_listings(spark, source_dir):
+    """One raw row per listing key among rows with an address: the lowest id as text."""
     return lst.dedup_listings(_src(spark, source_dir, "hotel_mapping"))
 
 
 def duplicate_listing_keys(spark, source_dir):
+    """Listing keys sent in several raw rows, with the row the refresh keeps."""
     return lst.duplicate_listing_keys(_src(spark, source_dir, "hotel_mapping", ["id", *LISTING_KEY, "name", "address"]))
 
 
 def count_reviews(spark, source_dir):
+    """Reviews with an id per listing key, repeats counted."""
     return lst.count_reviews(raw.load_review_source(spark, source_dir))
 
 
 def attach_urls(spark, source_dir):
+    """Each deduplicated listing with its lowest page URL."""
     listings = _src(spark, source_dir, "hotel_mapping", ["id", *LISTING_KEY, "address"])
     return lst.attach_urls(listings, _src(spark, source_dir, "hotel_url"))
 
 
 def lowest_listing_price(spark, source_dir):
+    """Each listing's lowest positive price over all stay dates, with quote counts."""
     return lst.lowest_listing_price(raw.load_price_source(spark, source_dir))
 
 
 def daily_lowest_price(spark, source_dir):
+    """Each listing's lowest positive price per stay date, with quote counts."""
     return lst.daily_lowest_price(raw.load_price_source(spark, source_dir))
 
 
 def extract_province(spark, source_dir):
+    """The place name of every raw listing address."""
     listings = _src(spark, source_dir, "hotel_mapping", ["id", "address"])
     return lst.with_address_place(listings, "address", "place").select("id", "place")
 
 
 def resolve_province_alias(spark, source_dir):
+    """Every place found in listing addresses with the province it belongs to."""
     listings = _src(spark, source_dir, "hotel_mapping", ["address"])
     places = lst.with_address_place(listings, "address", "place").select("place").filter("place IS NOT NULL")
     return places.distinct().withColumn("province", lst.resolve_alias("place"))
 
 
 def listing_province(spark, source_dir):
+    """Place, province and province id of every raw listing."""
     return lst.listing_province(
         _src(spark, source_dir, "hotel_mapping", ["id", "address"]), _src(spark, source_dir, "province")
     )
 
 
 def quarantine_listings(spark, source_dir):
+    """Raw listing rows the prepare job drops, with the reason, stored beside the listings."""
     ws = _ws(spark, source_dir)
     rows = lst.quarantine_listings(ws.table("hotel_mapping", ["id", *LISTING_KEY, "address"]), ws.table("province"))
     ws.store.write(rows, "quarantine")
@@ -116,32 +131,39 @@ def quarantine_listings(spark, source_dir):
 
 
 def prepare_listings(spark, source_dir):
+    """One enriched listing per key (URL, lowest price, province, provider, reviews), as stored by the refresh."""
     return _ws(spark, source_dir).listings()
 
 
 def prepare_masters(spark, source_dir):
+    """Master hotels that carry a province id, as stored by the refresh."""
     return _ws(spark, source_dir).masters()
 
 
 def prepare_service_scores(spark, source_dir):
+    """Amenity and quality scores per listing row, as stored by the refresh."""
     return _ws(spark, source_dir).scores()
 
 
 def conform_provinces(spark, source_dir):
+    """The province lookup (id, accent-free name), as stored by the refresh."""
     return _ws(spark, source_dir).stored("provinces")
 
 
 def conform_providers(spark, source_dir):
+    """The provider lookup (id, name), as stored by the refresh."""
     return _ws(spark, source_dir).stored("providers")
 
 
 # -- text and scores ------------------------------------------------------------------
 def fold_master_names(spark, source_dir):
+    """Master hotel names folded to accent-free lower case."""
     masters = _src(spark, source_dir, "hotel_master", ["id", "name"])
     return masters.select("id", fold_text("name").alias("folded"))
 
 
 def normalize_hotel_names(spark, source_dir):
+    """The name match key of every raw listing and master hotel."""
     listing = _src(spark, source_dir, "hotel_mapping", ["id", "name"]).select(
         F.lit("listing").alias("side"), "id", normalize_hotel_name("name").alias("norm_name")
     )
@@ -152,11 +174,13 @@ def normalize_hotel_names(spark, source_dir):
 
 
 def clean_descriptions(spark, source_dir):
+    """Master hotel descriptions with HTML tags removed, links kept."""
     masters = _src(spark, source_dir, "hotel_master", ["id", "description"])
     return masters.select("id", strip_html("description").alias("clean"))
 
 
 def normalize_search_keys(spark, source_dir):
+    """Each distinct typed search key with its province form and request count."""
     requests = _src(spark, source_dir, "search_request", ["key"]).filter("key IS NOT NULL")
     return requests.groupBy("key").agg(F.count(F.lit(1)).alias("requests")).select(
         "key", normalize_search_key("key").alias("norm_key"), "requests"
@@ -164,6 +188,7 @@ def normalize_search_keys(spark, source_dir):
 
 
 def score_service(spark, source_dir):
+    """The amenity and quality score of every raw listing row."""
     return score_listing_rows(
         _src(spark, source_dir, "hotel_mapping", ["id"]),
         _src(spark, source_dir, "hotel_service"),
@@ -172,21 +197,25 @@ def score_service(spark, source_dir):
 
 
 def score_price(spark, source_dir):
+    """The price score of every prepared listing."""
     listings = _ws(spark, source_dir).listings()
     return listings.select(*LISTING_KEY, price_score("final_amount_min").alias("price_score"))
 
 
 def value_rank(spark, source_dir):
+    """Service score over price score of every prepared listing."""
     ws = _ws(spark, source_dir)
     return cat.rank_listings(ws.listings(), ws.scores()).select(*LISTING_KEY, "scoreservice", "rank")
 
 
 def format_prices(spark, source_dir):
+    """Every prepared listing's lowest price as display text."""
     listings = _ws(spark, source_dir).listings()
     return listings.select(*LISTING_KEY, price_text("final_amount_min").alias("price_text"))
 
 
 def build_offers(spark, source_dir):
+    """Every prepared listing's offer record: provider, price text and link."""
     listings = _ws(spark, source_dir).listings()
     return listings.select(
         *LISTING_KEY, offer_map("domain", price_text("final_amount_min"), "url").alias("offer")
@@ -194,101 +223,122 @@ def build_offers(spark, source_dir):
 
 
 def price_keys(spark, source_dir):
+    """Every daily quote labelled with a listing, provider and date key."""
     prices = _src(spark, source_dir, "hotel_price_daily", [*LISTING_KEY, "price_date"])
     return prices.withColumn("price_key", price_key("domain_hotel_id", "domain_id", "price_date"))
 
 
 # -- matching ---------------------------------------------------------------------------
 def match_hotels(spark, source_dir):
+    """Listings linked to masters with the same name key in the same province."""
     return _ws(spark, source_dir).pairs()
 
 
 def fuzzy_match(spark, source_dir, k: int = FUZZY_K):
+    """Listings linked to masters in the same province within a small name edit distance."""
     ws = _ws(spark, source_dir)
     return fuzzy_match_hotels(ws.named_masters(), ws.named_listings(), k)
 
 
 def cascade_match(spark, source_dir, max_distance: int = CASCADE_MAX):
+    """Each listing's masters at the smallest name distance that finds any."""
     ws = _ws(spark, source_dir)
     return cascade_match_hotels(ws.named_masters(), ws.named_listings(), max_distance)
 
 
 def representative_offer(spark, source_dir):
+    """Each matched hotel's first offer (cheapest priced) and its listing details."""
     return cat.representative_offer(_ws(spark, source_dir).offers())
 
 
 def lowest_hotel_price(spark, source_dir):
+    """Each matched hotel's lowest offer price, compared as numbers."""
     return cat.lowest_hotel_price(_ws(spark, source_dir).offers())
 
 
 def collect_offers(spark, source_dir):
+    """Each matched hotel's offers in display order."""
     return cat.collect_offers(_ws(spark, source_dir).offers())
 
 
 def price_spread_per_hotel(spark, source_dir):
+    """Lowest against highest provider price of hotels with two priced offers."""
     return cat.price_spread(_ws(spark, source_dir).offers())
 
 
 def star_mismatch_listings(spark, source_dir):
+    """Matched listings whose star rating differs from their master's."""
     return reports.star_mismatches(_ws(spark, source_dir).offers())
 
 
 def unmatched_listings(spark, source_dir):
+    """Prepared listings no master claims, with the first cause."""
     ws = _ws(spark, source_dir)
     return reports.unmatched_listings(ws.named_listings(), ws.pairs())
 
 
 def unmatched_masters(spark, source_dir):
+    """Master hotels no listing matches, so they never appear in search."""
     ws = _ws(spark, source_dir)
     return reports.unmatched_masters(ws.named_masters(), ws.pairs())
 
 
 def match_coverage_by_province(spark, source_dir):
+    """Masters, listings and matches per province id."""
     ws = _ws(spark, source_dir)
     return reports.match_coverage_by_province(ws.masters(), ws.listings(), ws.pairs())
 
 
 def provider_coverage(spark, source_dir):
+    """Listings sent, priced, located and matched per provider."""
     ws = _ws(spark, source_dir)
     return reports.provider_coverage(ws.table("hotel_mapping", ["domain_id"]), ws.listings(), ws.pairs())
 
 
 def ambiguous_matches(spark, source_dir):
+    """Listings matched to several masters."""
     return reports.ambiguous_matches(_ws(spark, source_dir).pairs())
 
 
 def master_name_collisions(spark, source_dir):
+    """Masters that share a name key within a province."""
     return reports.master_name_collisions(_ws(spark, source_dir).named_masters())
 
 
 def hotel_price_calendar(spark, source_dir):
+    """Each matched hotel's cheapest listing and price per stay date."""
     ws = _ws(spark, source_dir)
     daily = lst.daily_lowest_price(raw.load_price_source(spark, source_dir))
     return reports.hotel_price_calendar(daily, ws.pairs())
 
 
 def late_price_quotes(spark, source_dir):
+    """Price quotes crawled after their stay date, per provider."""
     prices = _src(spark, source_dir, "hotel_price_daily", ["domain_id", "price_date", "crawled_at"])
     return reports.late_price_quotes(prices)
 
 
 def review_rating_summary(spark, source_dir):
+    """Review count, rating mean and spread, and review period per listing."""
     reviews = _src(spark, source_dir, "hotel_review", ["review_id", *LISTING_KEY, "rating", "reviewed_at"])
     return reports.review_rating_summary(reviews)
 
 
 def cheapest_hotels_by_date(spark, source_dir, k: int = TOP_K):
+    """The cheapest matched hotels of every province for every stay date."""
     ws = _ws(spark, source_dir)
     daily = lst.daily_lowest_price(raw.load_price_source(spark, source_dir))
     return reports.cheapest_hotels_by_date(reports.hotel_price_calendar(daily, ws.pairs()), ws.catalog(), k)
 
 
 def review_counts_by_province(spark, source_dir):
+    """Listings and review totals per province and provider."""
     return reports.review_counts_by_province(_ws(spark, source_dir).listings())
 
 
 # -- catalog and search -------------------------------------------------------------------
 def build_catalog(spark, source_dir):
+    """The searchable catalog: one priced, ranked row per matched hotel, stored by province."""
     return _ws(spark, source_dir).catalog()
 
 
@@ -299,6 +349,7 @@ def build_catalog_legacy(spark, source_dir):
 
 
 def refresh_catalog(spark, source_dir):
+    """The whole refresh from raw sources: five prepared tables, then the catalog upserted by id."""
     ws = _ws(spark, source_dir)
     return run_refresh(spark, ws.sources, ws.store)
 
@@ -310,11 +361,13 @@ def rebuild_catalog(spark, source_dir):
 
 
 def restart_refresh(spark, source_dir):
+    """Resume a stopped refresh: committed tables for the same inputs are kept, the rest rewritten."""
     ws = _ws(spark, source_dir)
     return run_refresh(spark, ws.sources, ws.store, resume=True)
 
 
 def search_province(spark, source_dir, key: str = SEARCH_KEY, page: int = SEARCH_PAGE):
+    """One page of the best-value hotels of a province as typed by a user."""
     return search.search_province(_ws(spark, source_dir).catalog(), key, page)
 
 
@@ -325,32 +378,39 @@ def search_legacy(spark, source_dir, key: str = SEARCH_KEY, page: int = SEARCH_P
 
 
 def search_all_pages(spark, source_dir):
+    """Every page of every province's ranked hotel list, stored for lookups."""
     return _ws(spark, source_dir).pages().drop("review")
 
 
 def search_many(spark, source_dir):
+    """The page of every logged request, answered in bulk from the stored pages."""
     ws = _ws(spark, source_dir)
     return search.search_many(ws.pages(), ws.table("search_request"))
 
 
 def search_zero_results(spark, source_dir):
+    """Normalised keys of requests that found no hotels."""
     ws = _ws(spark, source_dir)
     return search.zero_result_searches(ws.pages(), ws.table("search_request"))
 
 
 def top_hotels_per_province(spark, source_dir, k: int = TOP_K):
+    """The best-value searchable hotels of every province."""
     return search.top_hotels(_ws(spark, source_dir).catalog(), k)
 
 
 def hotel_offers(spark, source_dir):
+    """One row per offer of each catalog hotel, in display order."""
     return search.hotel_offers(_ws(spark, source_dir).catalog())
 
 
 def catalog_province_counts(spark, source_dir):
+    """Hotels, priced, searchable hotels and result pages per province."""
     return search.province_counts(_ws(spark, source_dir).catalog())
 
 
 def cheapest_provider_share(spark, source_dir):
+    """How often each provider offers a hotel's lowest price, per province."""
     return search.cheapest_provider_share(_ws(spark, source_dir).catalog())
 
 
@@ -416,18 +476,22 @@ def upsert_listings(spark, source_dir):
 
 # -- estimates ------------------------------------------------------------------------
 def approx_distinct_reviews_per_provider(spark, source_dir):
+    """Estimated distinct reviews and exact rows per provider."""
     return approx.distinct_reviews_per_provider(raw.load_review_source(spark, source_dir))
 
 
 def approx_distinct_places_daily(spark, source_dir):
+    """Requests and estimated distinct searched places per day."""
     return approx.distinct_places_daily(_src(spark, source_dir, "search_request", ["key", "requested_at"]))
 
 
 def approx_top_search_keys(spark, source_dir):
+    """Estimated most searched places, with bounded error."""
     return approx.top_search_keys(_src(spark, source_dir, "search_request", ["key"]))
 
 
 def approx_price_quantiles_per_province(spark, source_dir):
+    """Estimated median and 90th percentile quote per province."""
     ws = _ws(spark, source_dir)
     prices = ws.table("hotel_price_daily", [*LISTING_KEY, "final_amount_min"])
     return reports.price_quantiles_by_province(prices, ws.listings())
