@@ -232,7 +232,10 @@ class ChangeLog:
             ).withColumn(self.DELETED, F.lit(True))
             out = out.unionByName(gone)
         path = f"{self.store.table_dir(self.name)}/_changes/c{seq:012d}-{source}-{batch}.{uuid.uuid4().hex[:8]}"
-        out.withColumn(self.SEQ, F.lit(seq).cast("long")).write.mode("errorifexists").parquet(path)
+        # Rebalance so a small batch lands in a few files and a large one in files
+        # of the advisory size, whatever the stream's number of state partitions.
+        out = out.withColumn(self.SEQ, F.lit(seq).cast("long")).hint("rebalance")
+        out.write.mode("errorifexists").parquet(path)
 
     def read(self) -> DataFrame:
         from pyspark.sql import functions as F

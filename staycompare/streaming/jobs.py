@@ -181,10 +181,13 @@ def listing_refresh_stream(job: StreamJob) -> DataFrame:
             listings.rebase(finished(state.read()), source, batch_id)
 
     for kind, log in lookups.items():
-        src = job.read(kind)
-        latest = src.groupBy("id").agg(*[F.max(c).alias(c) for c in src.columns if c != "id"])
-        run_stream(latest, job.checkpoint("_" + kind),
-                   _appender(log, kind, job.compact_every, after=lambda b, i, k=kind: relist(b, i, k)))
+        # Lookups need no streaming state: each batch is reduced to one row per id
+        # and the change log keeps the latest batch's row.
+        def reduce_ids(batch: DataFrame) -> DataFrame:
+            return batch.groupBy("id").agg(*[F.max(c).alias(c) for c in batch.columns if c != "id"])
+
+        sink = _appender(log, kind, job.compact_every, after=lambda b, i, k=kind: relist(b, i, k))
+        run_stream(job.read(kind), job.checkpoint("_" + kind), lambda b, i, f=sink: f(reduce_ids(b), i))
 
     def on_rows(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
