@@ -65,8 +65,10 @@ def validate_sources(spark, source_dir):
     ws = _ws(spark, source_dir)
     names = ["hotel_mapping", "hotel_url", "hotel_price_daily", "hotel_master", "hotel_service",
              "hotel_quality", "hotel_review"]
-    report = reports.validate_sources({n: ws.table(n) for n in names})
-    ws.store.write(report, "validation")
+    tag = ws.fingerprint()
+    cur = ws.store.current("validation")
+    if cur is None or cur[1] != tag:
+        ws.store.write(reports.validate_sources({n: ws.table(n) for n in names}), "validation", tag=tag)
     return ws.store.read("validation")
 
 
@@ -125,8 +127,11 @@ def listing_province(spark, source_dir):
 def quarantine_listings(spark, source_dir):
     """Raw listing rows the prepare job drops, with the reason, stored beside the listings."""
     ws = _ws(spark, source_dir)
-    rows = lst.quarantine_listings(ws.table("hotel_mapping", ["id", *LISTING_KEY, "address"]), ws.table("province"))
-    ws.store.write(rows, "quarantine")
+    tag = ws.fingerprint()
+    cur = ws.store.current("quarantine")
+    if cur is None or cur[1] != tag:
+        rows = lst.quarantine_listings(ws.table("hotel_mapping", ["id", *LISTING_KEY, "address"]), ws.table("province"))
+        ws.store.write(rows, "quarantine", tag=tag)
     return ws.store.read("quarantine")
 
 
