@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycompare.llm import substring_dedup
+from staycompare.llm import decontamination, mixing, substring_dedup, warc
+from staycompare.llm.storage import shared_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +22,31 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the words of every passage of 20 words or more that occurs earlier in the corpus."""
     found = substring_dedup.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how much of every document stands in the benchmark, and mark the contaminated ones."""
+    found = decontamination.find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
+
+
+def mix_to_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide how many words of every document a mix of all sources takes."""
+    mixed = mixing.mix_sources(table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives in a new shared folder, and list the records read back from them."""
+    archives = shared_folder(spark, "warc")
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    records = warc.read_archives(spark, archives, payloads=False)
+    return records.select(
+        warc.page_key(F.col("record_id")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_key(F.col("refers_to")).cast("long").alias("refers_to"),
+    )
