@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycompare.llm import decontamination, mixing, substring_dedup, warc
+from staycompare.llm import decontamination, mixing, neighbours, simhash, substring_dedup, warc
 from staycompare.llm.storage import shared_folder
 
 
@@ -24,6 +24,12 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and group those that differ in three bits or fewer."""
+    grouped = simhash.group_documents(table(spark, folder, "documents"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much of every document stands in the benchmark, and mark the contaminated ones."""
     found = decontamination.find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -50,3 +56,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         warc.page_key(F.col("record_id")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_key(F.col("refers_to")).cast("long").alias("refers_to"),
     )
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Search all embeddings for the 20 nearest of every twentieth one."""
+    return neighbours.find_nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -78,9 +78,11 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", least_byte
     keyed = pages.select(F.col(key).alias("key"), "url", F.coalesce("html", F.lit("")).alias("html"))
     thin = keyed.select("key", base32_sha1(F.col("html")).alias("digest"), (F.octet_length("html") >= least_bytes).alias("shared"))
     originals = thin.filter("shared").groupBy("digest").agg(F.min("key").alias("first"))
-    full = keyed.withColumn("digest", base32_sha1(F.col("html"))).join(originals, "digest", "left")
-    first = F.when(F.octet_length("html") >= least_bytes, F.col("first"))
-    full.select(record_text(first).alias("value")).write.option("lineSep", END.decode()).option("maxRecordsPerFile", FILE_RECORDS).option("compression", compression).text(path)
+    revisits = thin.filter("shared").join(originals, "digest").filter("key != first").select("key", "digest", "first").distinct()
+    known = f"{path.rstrip('/')}-revisits"  # stored, so that Spark knows how few they are and need not move the pages
+    revisits.write.parquet(known)
+    full = keyed.withColumn("digest", base32_sha1(F.col("html"))).join(keyed.sparkSession.read.parquet(known), ["key", "digest"], "left")
+    full.select(record_text(F.coalesce("first", "key")).alias("value")).write.option("lineSep", END.decode()).option("maxRecordsPerFile", FILE_RECORDS).option("compression", compression).text(path)
 
 
 def read_headers(lines: bytes) -> dict[str, str]:
