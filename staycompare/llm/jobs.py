@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycompare.llm import decontamination, mixing, neighbours, simhash, substring_dedup, warc
+from staycompare.llm import decontamination, line_dedup, mixing, neighbours, simhash, substring_dedup, warc
 from staycompare.llm.storage import shared_folder
 
 
@@ -30,6 +30,11 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every line that occurs earlier in the corpus with at most one character changed."""
+    return line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
+
+
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much of every document stands in the benchmark, and mark the contaminated ones."""
     found = decontamination.find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
