@@ -7,10 +7,10 @@ applies one operator to the whole table and returns its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycompare.llm import decontamination, line_dedup, mixing, neighbours, simhash, substring_dedup, warc
+from staycompare.llm import decontamination, html_text, line_dedup, mixing, neighbours, quality, simhash, substring_dedup, warc
 from staycompare.llm.storage import shared_folder
 
 
@@ -24,6 +24,24 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every page, without menus, adverts, notices and markup."""
+    return html_text.extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def fold(parts: int) -> Column:
+    """The part of a fixed split of all documents that a row belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, learning from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    field = quality.fit_labelled(docs, table(spark, folder, "labels").filter(fold(3) != 1))
+    scored = quality.score_quality(docs, field)
+    return scored.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and group those that differ in three bits or fewer."""
     grouped = simhash.group_documents(table(spark, folder, "documents"))
