@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycompare.llm import decontamination, html_text, line_dedup, mixing, neighbours, quality, simhash, substring_dedup, warc
+from staycompare.llm import decontamination, html_text, language_model, line_dedup, mixing, neighbours, quality, simhash, substring_dedup, warc
 from staycompare.llm.storage import shared_folder
 
 
@@ -42,6 +42,17 @@ def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with language models learned from six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    model = language_model.learn(docs.filter(fold(7) != 2))
+    scored = language_model.score_texts(docs, model)
+    return scored.select(
+        "doc_id", F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and group those that differ in three bits or fewer."""
     grouped = simhash.group_documents(table(spark, folder, "documents"))
@@ -50,7 +61,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every line that occurs earlier in the corpus with at most one character changed."""
-    return line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
+    cleaned = line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines.*")
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,8 +103,8 @@ def round_copies(classes: pd.DataFrame, most: int) -> pd.DataFrame:
     for length, rows in classes.sort_values(["length", "bucket"], ascending=[False, True]).groupby("length", sort=False):
         total = rows["words"].sum()
         want = rows["wanted"].sum() + over
-        whole = int(min(max(want // total, 0), most))
-        sums = [0, *rows["words"].cumsum()] if whole < most else [0]
+        whole = int(min(max(want // total, 0), most)) if total else 1
+        sums = [0, *rows["words"].cumsum()] if whole < most and total else [0]
         cut = min(range(len(sums)), key=lambda i: abs(want - whole * total - sums[i]))
         over = want - whole * total - sums[cut]
         out.append((rows["source"].iloc[0], length, whole, int(rows["bucket"].iloc[cut - 1]) if cut else -1))
@@ -114,25 +114,21 @@ def round_copies(classes: pd.DataFrame, most: int) -> pd.DataFrame:
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """One row per document: doc_id, size, source_size, target (its source's) and copies."""
     sized = docs.select("doc_id", "source", "text").mapInArrow(count_words, "doc_id long, source string, size long")
-    sized = checkpoint(sized)
+    sized = checkpoint(
+        sized.withColumn("length", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int")).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int"))
+    )
     targets = checkpoint(source_targets(sized, weights, most))
-    same = lambda right: F.col("s.source").eqNullSafe(F.col(f"{right}.source"))
-    rated = (
-        sized.alias("s").join(balance(sized, targets).alias("r"), same("r"), "left")
-        .select(
-            "doc_id", "s.source", "size",
-            F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int").alias("length"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
-            F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")).alias("rate"),
-        )
+    same = lambda left, right: F.col(f"{left}.source").eqNullSafe(F.col(f"{right}.source"))
+    rate = F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean"))
+    classes = (
+        sized.groupBy("source", "length", "bucket", "size").agg(F.count("*").alias("n")).alias("s")
+        .join(balance(sized, targets).alias("r"), same("s", "r"), "left")
+        .groupBy("s.source", "length", "bucket")
+        .agg(F.sum(F.col("n") * F.col("size")).alias("words"), F.sum(F.coalesce(F.col("n") * F.col("size") * rate, F.lit(0.0))).alias("wanted"))
     )
-    classes = rated.filter("size > 0").groupBy("source", "length", "bucket").agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.col("rate")).alias("wanted"))
     copies = classes.groupBy("source").applyInPandas(lambda rows: round_copies(rows, most), "source string, length int, whole int, last int")
+    ruled = copies.alias("c").join(targets.alias("t"), same("c", "t")).select("c.source", "length", "whole", "last", "source_size", "target").alias("c")
     return (
-        rated.alias("s").join(targets.alias("t"), same("t"))
-        .join(copies.alias("c"), same("c") & (F.col("s.length") == F.col("c.length")), "left")
-        .select(
-            "doc_id", "size", "source_size", "target",
-            F.when(F.col("size") > 0, F.col("whole") + (F.col("bucket") <= F.col("last")).cast("int")).otherwise(1).cast("long").alias("copies"),
-        )
+        sized.alias("s").join(ruled, same("s", "c") & (F.col("s.length") == F.col("c.length")))
+        .select("doc_id", "size", "source_size", "target", (F.col("whole") + (F.col("bucket") <= F.col("last")).cast("int")).cast("long").alias("copies"))
     )

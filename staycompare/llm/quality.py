@@ -168,3 +168,14 @@ def score_batches(batches: Iterator[pa.RecordBatch], field: Field) -> Iterator[p
 def score_quality(docs: DataFrame, field: Field) -> DataFrame:
     """doc_id and score (0 to 1, higher is better) of every document."""
     return docs.select("doc_id", "text").mapInArrow(lambda batches: score_batches(batches, field), "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, field: Field, least: float = 0.5) -> DataFrame:
+    """The rows of `docs`, all columns unchanged, whose text scores `least` or more."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (scored,) = score_batches(iter([batch]), field)
+            yield batch.filter(pa.array(scored["score"].to_numpy() >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

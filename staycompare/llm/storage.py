@@ -18,3 +18,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """The same rows, computed now and stored, so that later steps neither repeat nor lose the work."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is not in `rejected`.
+
+    The ids are stored first. Their size is then known, so Spark can leave the texts where they are if the list is short.
+    """
+    stored = shared_folder(docs.sparkSession, "rejected")
+    rejected.select("doc_id").write.parquet(stored)
+    return docs.join(docs.sparkSession.read.parquet(stored), "doc_id", "left_anti").select(*docs.columns)
