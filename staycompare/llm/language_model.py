@@ -38,7 +38,8 @@ CONTEXTS = 1 << 16
 FREQUENT = 1 << 18
 END_BYTE = 255  # never part of UTF-8
 END_WORD = np.uint64(0x5E0F5E0F5E0F5E0F)
-FLUSH = 4_000_000
+#: Counts a task holds before it adds them up.
+FLUSH = 2_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -88,11 +89,10 @@ def count_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.
             for kind, keys in (("word", words), ("bytes", runs[inside])):
                 for old, new in zip(kept[kind], distinct(keys)):
                     old.append(new)
-        for kind in kept:
-            if sum(map(len, kept[kind][0])) > FLUSH:
-                kept[kind] = tuple([x] for x in add_up(*kept[kind]))
-                if len(kept[kind][0][0]) > FLUSH // 2:
-                    yield flush(kind)
+                if sum(map(len, kept[kind][0])) > FLUSH:
+                    kept[kind] = tuple([x] for x in add_up(*kept[kind]))
+                    if len(kept[kind][0][0]) > FLUSH // 2:
+                        yield flush(kind)
     for kind in kept:
         if kept[kind][0]:
             yield flush(kind)
