@@ -65,7 +65,7 @@ def balance(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source a, b and its mean length: the rate of a document is exp(a + b * size / mean)."""
     lengths = sized.filter("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
     means = lengths.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
-    wanted = targets.select("source", (F.col("target") / F.col("source_size")).alias("ratio"))
+    wanted = targets.select("source", F.try_divide("target", "source_size").alias("ratio"))
     same = lambda right: F.col("l.source").eqNullSafe(F.col(f"{right}.source"))
     lengths = checkpoint(
         lengths.alias("l").join(means.alias("m"), same("m")).join(wanted.alias("w"), same("w")).select("l.source", "n", "mean", "ratio", (F.col("size") / F.col("mean")).alias("z"))

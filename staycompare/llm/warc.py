@@ -101,6 +101,8 @@ def read_record(data: bytes, at: int) -> tuple[int, dict]:
     headers = read_headers(data[line.end() : head])
     if not headers.get("content-length", "").isdigit():
         raise ValueError("no content length")
+    if not headers.get("warc-type") or not headers.get("warc-record-id"):
+        raise ValueError("no type or record id")
     begin = head + len(END)
     end = begin + int(headers["content-length"])
     if data[end : end + len(END)] != END:
