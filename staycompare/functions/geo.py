@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staycompare.functions.text import (
     _col,
-    before_each,
+    before_last,
     bind,
     bracket_content,
     java_trim,
@@ -94,11 +94,11 @@ def address_place(address: Column | str) -> Column:
     s = F.regexp_replace(s, ADDRESS_NOISE, "")
     s = map_eth_to_d(F.replace(s, F.lit(" -"), F.lit("")))
     s = F.replace(s, F.lit("."), F.lit(", "))
-    s = bind(s, lambda v: F.when(v.contains(", viet"), before_each(v, ", viet")).otherwise(v))
+    s = bind(s, lambda v: F.when(v.contains(", viet"), before_last(v, ", viet")).otherwise(v))
     s = bind(
         s,
-        lambda v: F.when(v.contains(", xa trang bom") | v.contains(", xa tam phuoc"), before_each(v, ", xa"))
-        .when(v.contains(", phum banteai dek"), before_each(v, ", phum banteai dek"))
+        lambda v: F.when(v.contains(", xa trang bom") | v.contains(", xa tam phuoc"), before_last(v, ", xa"))
+        .when(v.contains(", phum banteai dek"), before_last(v, ", phum banteai dek"))
         .otherwise(v),
     )
     s = last_part(s, ", ")
@@ -108,7 +108,7 @@ def address_place(address: Column | str) -> Column:
         for b in DROPPED_BRACKETS:
             cond = v.contains(b)
             dropped = cond if dropped is None else dropped | cond
-        inner = F.when(dropped, before_each(v, "\\(")).otherwise(bracket_content(v))
+        inner = F.when(dropped, before_last(v, "(")).otherwise(bracket_content(v))
         return F.when(v.contains("("), inner).otherwise(v)
 
     return java_trim(bind(s, brackets))

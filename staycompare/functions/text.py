@@ -84,19 +84,20 @@ def last_part(c: Column | str, sep: str) -> Column:
     return F.substring_index(F.regexp_replace(_col(c), pattern, ""), sep, -1)
 
 
-def before_each(c: Column | str, follower_regex: str) -> Column:
-    """Concatenate, line by line, the longest text that is followed by ``follower_regex``.
-
-    On single-line text this is "what precedes the last occurrence"; on
-    multi-line text the match of each line is joined, the way a greedy
-    ``.+(?=X)`` scan does. No occurrence gives ''.
-    """
-    return F.array_join(F.regexp_extract_all(_col(c), F.lit(".+(?=" + follower_regex + ")"), 0), "")
+def before_last(c: Column | str, marker: str) -> Column:
+    """All text before the last ``marker``, line breaks included; '' if there is none."""
+    return bind(
+        _col(c),
+        lambda v: F.when(
+            v.contains(marker),
+            F.left(v, F.char_length(v) - F.char_length(F.substring_index(v, marker, -1)) - len(marker)),
+        ).otherwise(F.substring(v, 1, 0)),
+    )
 
 
 def bracket_content(c: Column | str) -> Column:
     """Inside the last ``(``: the text before its last ``)``, or '' when it has none."""
-    return before_each(last_part(c, "("), "\\)")
+    return before_last(last_part(c, "("), ")")
 
 
 def bind(value: Column, body) -> Column:
@@ -131,10 +132,11 @@ def normalize_hotel_name(c: Column | str) -> Column:
     return java_trim(bind(s, lambda v: F.when(v.contains("("), bracket_content(v)).otherwise(v)))
 
 
-# Anchor tags survive HTML cleaning: '<a>', '</a>', '<a ...>', '</a ...>' in lower case.
-HTML_TAG = "<(?!\\/?a(?=>|\\s.*>))\\/?.*?>"
+# How a link's tag begins: lower-case a, closed at once or after a blank and more text of the line.
+LINK_START = r"</?a(?=>|\s.*>)"
 
 
 def strip_html(c: Column | str) -> Column:
     """Remove every one-line tag except lower-case anchors, then trim; NULL gives ''."""
-    return F.coalesce(java_trim(F.regexp_replace(_col(c), HTML_TAG, "")), F.lit(""))
+    # The first alternative puts link tags back, so the second sees only the others.
+    return F.coalesce(java_trim(F.regexp_replace(_col(c), f"({LINK_START})|<.*?>", "$1")), F.lit(""))

@@ -1,19 +1,12 @@
 """Cheap estimates over the largest tables.
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its mergeable percentile sketch (``percentile_approx``). Spark has no
-built-in frequent-items summary, so the most searched places use a
-Misra-Gries summary: each task folds its rows into at most ``counters``
-(key, count) pairs with pandas, and the summaries are merged by key in Spark.
-Every estimate undercounts a key by at most N / (counters + 1), whatever the
-number of tasks.
+quantiles its mergeable percentile sketch (``percentile_approx``); the most
+searched places come from its frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,31 +30,12 @@ def distinct_places_daily(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["k"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters + 1)-th largest count from every counter
-                # and keep the positive ones: the Misra-Gries reduction.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"k": summary.index.astype(str), "c": summary.values.astype("int64")})
-
-    return summarise
-
-
-def top_search_keys(requests: DataFrame, top: int = 10, counters: int = 2000) -> DataFrame:
+def top_search_keys(requests: DataFrame, top: int = 10, tracked: int = 10_000) -> DataFrame:
     """Estimated most searched normalised keys (NULL keys skipped), at most ``top`` rows.
 
-    Each estimate is at most N / (``counters`` + 1) below the true count of the
-    key, so every key clearly above the ``top``-th is returned.
+    The sketch tracks up to ``tracked`` keys; an estimate is off by at most
+    3.5 / ``tracked`` of all requests.
     """
     keys = requests.select(normalize_search_key("key").alias("k")).filter(F.col("k").isNotNull())
-    partial = keys.mapInPandas(_misra_gries(counters), "k string, c long")
-    merged = partial.groupBy("k").agg(F.sum("c").alias("est"))
-    return merged.orderBy(F.col("est").desc(), F.col("k")).limit(top).select(
-        F.col("k").alias("norm_key"), F.col("est").cast("bigint").alias("est")
-    )
+    found = keys.agg(F.expr(f"approx_top_k(k, {top}, {tracked})").alias("top")).select(F.inline("top"))
+    return found.select(F.col("item").alias("norm_key"), F.col("count").cast("bigint").alias("est"))

@@ -196,13 +196,14 @@ def search_many(pages: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) ->
 def zero_result_searches(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Valid requests whose page is empty, counted per normalised key; ``beyond_last``
     counts those whose key has hotels but too few for the page."""
-    req = search_requests(requests).filter("valid")
+    # A few places take most searches: count them before joining.
+    req = search_requests(requests).filter("valid").groupBy("norm_key", "page").agg(F.count(F.lit(1)).alias("n"))
     last = pages.groupBy(F.col("province").alias("norm_key")).agg(F.max("page").alias("last_page"))
     answered = pages.select(F.col("province").alias("norm_key"), "page").distinct()
     empty = req.join(answered, ["norm_key", "page"], "left_anti").join(last, "norm_key", "left")
     return empty.groupBy("norm_key").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("last_page").isNotNull(), 1)).alias("beyond_last"),
+        F.sum("n").alias("requests"),
+        F.sum(F.when(F.col("last_page").isNotNull(), F.col("n")).otherwise(0)).alias("beyond_last"),
     )
 
 

@@ -429,7 +429,7 @@ def export_search_json(spark, source_dir):
     """
     ws = _ws(spark, source_dir)
     docs = search.page_documents(ws.pages(), ws.catalog())
-    tag = ws.store.current("catalog")[1]
+    tag = ws.build_version()
     cur = ws.store.current("search_json")
     if cur is None or cur[1] != tag:
         ws.store.write(search.page_lines(docs), "search_json", partition_by=["province"], tag=tag, fmt="text")
@@ -438,8 +438,7 @@ def export_search_json(spark, source_dir):
 
 # -- incremental builds ------------------------------------------------------------------
 def _split_filter(before: bool):
-    micros = int(SPLIT_AT.timestamp() * 1_000_000)
-    cond = F.unix_micros("crawled_at") < F.lit(micros)
+    cond = F.col("crawled_at") < F.lit(SPLIT_AT)  # a plain comparison, so that the scan can skip row groups
     return {"hotel_mapping": ((cond if before else ~cond), ["crawled_at"])}
 
 

@@ -24,6 +24,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycompare.operators.catalog import build_catalog
 from staycompare.operators.listings import prepare_listings
@@ -79,20 +80,13 @@ def prepare(sources: Sources, compat: bool = False) -> dict[str, DataFrame]:
 
 
 def input_fingerprint(spark: SparkSession, sources: Sources, extra: str = "") -> str:
-    """A short hash of the input files (path, size, modification time) and options."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1(extra.encode())
-    for p in sources.paths():
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            h.update(f"{p}:missing".encode())
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            h.update(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}".encode())
+    """A short hash of the refresh's input files (path, size, modification time) and options.
+
+    Spark lists the files and adds up their hashes; contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sources.paths())
+    listed = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    h = hashlib.sha1(f"{extra}:{listed[0]}:{listed[1]}".encode())
     h.update(repr(sorted((k, str(v[0])) for k, v in sources.filters.items())).encode())
     return h.hexdigest()[:16]
 
@@ -110,13 +104,17 @@ def run_refresh(
     resume: bool = True,
     compat: bool = False,
 ) -> DataFrame:
-    """Run the refresh into ``store`` and return the stored catalog.
+    """Run the refresh into ``store`` and return the catalog it built.
+
+    The build holds exactly the hotels on offer now and is what searches read.
+    It is also merged into the table ``catalog``, which keeps hotels of earlier
+    builds (with ``clean`` it is overwritten).
 
     With ``resume`` a table already committed for the same inputs is not
     rewritten, which makes a rerun or a restart after a stop cheap and exact.
     """
     tag = input_fingerprint(spark, sources, f"compat={compat}")
-    for name in PREPARED + ["catalog"]:
+    for name in PREPARED + ["catalog_build", "catalog"]:
         left = store.uncommitted(name)
         if left:
             log.warning("ignoring %d uncommitted version(s) of %s left by a stopped run", len(left), name)
@@ -127,12 +125,15 @@ def run_refresh(
     with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
         for written in [pool.submit(store.write, tables[n], n, None, tag) for n in todo]:
             written.result()
-    if not (resume and _done(store, "catalog", tag)):
+    if not (resume and _done(store, "catalog_build", tag)):
         catalog = build_catalog(
             store.read("masters"), store.read("listings"), store.read("service_scores"), compat=compat
         )
+        store.write(catalog, "catalog_build", partition_by=["province"], tag=tag)
+    build = store.read("catalog_build")
+    if not (resume and _done(store, "catalog", tag)):
         if clean or not store.exists("catalog"):
-            store.write(catalog, "catalog", partition_by=["province"], tag=tag)
+            store.write(build, "catalog", partition_by=["province"], tag=tag)
         else:
-            store.upsert(catalog, "catalog", TABLE_KEYS["catalog"], partition_by=["province"], tag=tag)
-    return store.read("catalog")
+            store.upsert(build, "catalog", TABLE_KEYS["catalog"], partition_by=["province"], tag=tag)
+    return build

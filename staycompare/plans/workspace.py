@@ -95,7 +95,12 @@ class Workspace:
         return self.stored("service_scores")
 
     def catalog(self) -> DataFrame:
-        return self.stored("catalog")
+        """The hotels of the latest build, without those that left every provider."""
+        return self.stored("catalog_build")
+
+    def build_version(self) -> str:
+        """A name for the stored build that ``catalog`` reads; a rebuild gets a new one."""
+        return hashlib.sha1(self.store.current("catalog_build")[2].rsplit("/", 1)[-1].encode()).hexdigest()[:16]
 
     # -- shared intermediates ------------------------------------------------------
     def named_masters(self) -> DataFrame:
@@ -121,7 +126,7 @@ class Workspace:
     def pages(self) -> DataFrame:
         """Every page of every province, stored once per catalog version."""
         catalog = self.catalog()
-        tag = self.store.current("catalog")[1]
+        tag = self.build_version()
         cur = self.store.current("search_pages")
         if cur is None or cur[1] != tag:
             self.store.write(all_pages(catalog), "search_pages", partition_by=["province"], tag=tag)

@@ -112,6 +112,7 @@ STORED = {
     "provinces": PROVINCES,
     "providers": PROVIDERS,
     "catalog": CATALOG,
+    "catalog_build": CATALOG,
     "quarantine": QUARANTINE,
     "search_pages": PAGES,
     "validation": VALIDATION,

@@ -135,4 +135,5 @@ class Sources:
         return df
 
     def paths(self) -> list[str]:
-        return [source_path(self.base, n) for n in sorted(RAW)]
+        """Where the sources that a refresh reads lie; logged searches do not feed it."""
+        return [source_path(self.base, n) for n in sorted(RAW) if n != "search_request"]

@@ -31,13 +31,14 @@ from staycompare.sources.store import ChangeLog
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw source ``name`` of ``folder`` as a file stream with its declared types.
 
-    Every file named ``<name>.parquet`` or ``<name>-*.parquet`` in the folder is a
-    source file; new files are picked up as they appear.
+    A source is everything named ``<name>.parquet`` or ``<name>-*.parquet`` in the
+    folder, single files as well as folders of part files; new files are picked
+    up as they appear.
     """
-    reader = spark.readStream.schema(RAW[name]).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(RAW[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), RAW[name])
+    return conform(reader.parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}"), RAW[name])
 
 
 def _appender(log: ChangeLog, source: str, compact_every: int, after=None):

@@ -63,11 +63,11 @@ def test_top_search_keys_error_bound(spark, medium):
     assert must <= {r.norm_key for r in got}
 
 
-def test_misra_gries_bound_with_few_counters(spark):
+def test_top_keys_bound_with_few_tracked(spark):
     # Made-up keys: a few heavy ones over a long tail, spread over several tasks.
     rows = [("k%d" % (i % 7),) for i in range(3000)] + [("tail%d" % i,) for i in range(3000)]
     df = spark.createDataFrame(rows, "key string").repartition(6)
-    got = {r.norm_key: r.est for r in top_search_keys(df, top=7, counters=50).collect()}
+    got = {r.norm_key: r.est for r in top_search_keys(df, top=7, tracked=64).collect()}
     n = len(rows)
     for i in range(7):
         true = sum(1 for (k,) in rows if k == "k%d" % i)
