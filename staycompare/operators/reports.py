@@ -188,6 +188,42 @@ def hotel_price_calendar(daily: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def cheapest_stays(calendar: DataFrame, nights: int = 3) -> DataFrame:
+    """Per hotel the cheapest run of ``nights`` consecutive dates in its price calendar.
+
+    Hotels without such a run have no row; equal totals go to the earliest arrival.
+    A hotel's calendar has one row per date, so its window stays small.
+    """
+    day = F.unix_date("price_date")
+    stay = Window.partitionBy("id").orderBy(day).rangeBetween(0, nights - 1)
+    stays = calendar.select(
+        "id",
+        F.col("price_date").alias("arrival"),
+        F.count(F.lit(1)).over(stay).alias("priced"),
+        F.sum("min_price").over(stay).alias("total"),
+        F.size(F.collect_set(F.struct(*LISTING_KEY)).over(stay)).alias("bookings"),
+    ).filter(F.col("priced") == nights)
+    best = stays.groupBy("id").agg(F.min(F.struct("total", "arrival", "bookings")).alias("s"))
+    return best.select("id", "s.arrival", "s.total", "s.bookings")
+
+
+def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Hotels that differ between two builds' lowest prices (id, min_price, offers)."""
+    side = lambda df, name: df.select(
+        "id", F.col("min_price").alias(f"{name}_price"), F.col("offers").alias(f"{name}_offers")
+    )
+    both = side(old, "old").join(side(new, "new"), "id", "full")
+    change = (
+        F.when(F.col("old_offers").isNull(), "added")
+        .when(F.col("new_offers").isNull(), "removed")
+        .when(~F.col("old_price").eqNullSafe(F.col("new_price")) | (F.col("old_offers") != F.col("new_offers")), "changed")
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return both.withColumn("change", change).filter("change is not null").select(
+        "id", "change", "old_price", "new_price", count("old_offers"), count("new_offers")
+    )
+
+
 def price_quantiles_by_province(prices: DataFrame, listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of positive quotes per listing province.
 

@@ -17,8 +17,8 @@ from staycompare.functions.scoring import offer_map, price_key, price_score, pri
 from staycompare.functions.text import fold_text, normalize_hotel_name, normalize_search_key, strip_html
 from staycompare.operators import approx, catalog as cat, listings as lst, reports, search
 from staycompare.operators.masters import score_listing_rows
-from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels
-from staycompare.plans.refresh import TABLE_KEYS, run_refresh
+from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels, with_norm_name
+from staycompare.plans.refresh import TABLE_KEYS, prepare, run_refresh
 from staycompare.plans.workspace import Workspace
 from staycompare.sources import raw
 from staycompare.schemas import LISTING_KEY
@@ -317,6 +317,25 @@ def hotel_price_calendar(spark, source_dir):
     return reports.hotel_price_calendar(daily, ws.pairs())
 
 
+def cheapest_stays(spark, source_dir, nights: int = 3):
+    """The cheapest dates for a stay of several nights at each hotel."""
+    return reports.cheapest_stays(hotel_price_calendar(spark, source_dir), nights)
+
+
+def catalog_changes(spark, source_dir, since: dt.datetime = SPLIT_AT):
+    """What a new crawl changes for users: hotels that appear, vanish, or change price or offers.
+
+    Rows crawled before ``since`` make the old build, the others the new one. Neither is stored.
+    """
+    def lowest(crawled):
+        sources = raw.Sources(spark, source_dir, {t: (crawled, ["crawled_at"]) for t in ("hotel_mapping", "hotel_price_daily")})
+        tables = prepare(sources)
+        ranked = cat.rank_listings(with_norm_name(tables["listings"]), tables["service_scores"])
+        return cat.lowest_hotel_price(cat.match_offers(tables["masters"], ranked, False))
+
+    return reports.catalog_changes(lowest(F.col("crawled_at") < F.lit(since)), lowest(F.col("crawled_at") >= F.lit(since)))
+
+
 def late_price_quotes(spark, source_dir):
     """Price quotes crawled after their stay date, per provider."""
     prices = _src(spark, source_dir, "hotel_price_daily", ["domain_id", "price_date", "crawled_at"])
