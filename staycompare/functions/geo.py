@@ -74,9 +74,12 @@ def alias_pairs(compat: bool = False) -> dict[str, str]:
     return pairs
 
 
-def resolve_alias(place: Column | str, compat: bool = False) -> Column:
-    """The province a town or district belongs to; any other place is returned as is."""
-    pairs = alias_pairs(compat)
+def resolve_alias(place: Column | str, compat: bool = False, aliases: dict[str, str] | None = None) -> Column:
+    """The province a town or district belongs to; any other place is returned as is.
+
+    ``aliases`` adds the caller's own places, which win over the built-in ones.
+    """
+    pairs = alias_pairs(compat) | (aliases or {})
     lookup = F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(pairs.items()))])
     p = _col(place)
     return F.coalesce(F.element_at(lookup, p), p)

@@ -8,8 +8,8 @@ Accent folding follows canonical decomposition: a precomposed letter is
 replaced by its base letter (a ``translate`` table derived once from the
 Unicode database), and free-standing combining marks U+0300 to U+036F are
 deleted. Letters with no decomposition, such as ``đ``, ``ð`` and ``ł``, are left
-alone. Characters whose canonical decomposition has several base characters
-(Hangul syllables, a few Indic and Hebrew letters) keep their precomposed form.
+alone. Korean syllables, voiced kana and other letters that decompose into
+several characters are taken apart one by one, only in texts that may hold some.
 """
 
 from __future__ import annotations
@@ -25,22 +25,37 @@ COMBINING_MARKS = "[\\u0300-\\u036F]"
 _EDGE_BLANKS = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
 
+FIRST_SYLLABLE, LAST_SYLLABLE = 0xAC00, 0xD7A3  # Korean
+
+
 @lru_cache(maxsize=1)
-def fold_table() -> tuple[str, str]:
-    """Pairs (precomposed letter, base letter) for every BMP character whose
-    canonical decomposition, without marks U+0300 to U+036F, is one other character."""
-    src, dst = [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
+def decompositions() -> dict[str, str]:
+    """Canonical decomposition, without marks U+0300 to U+036F, of every character that
+    has one, except Korean syllables, which follow a formula."""
+    found = {}
+    for cp in [*range(0x80, FIRST_SYLLABLE), *range(0xE000, 0x110000)]:
         ch = chr(cp)
-        base = "".join(
-            c for c in unicodedata.normalize("NFD", ch) if not 0x300 <= ord(c) <= 0x36F
-        )
-        if base != ch and len(base) == 1:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not 0x300 <= ord(c) <= 0x36F)
+        if base and base != ch:
+            found[ch] = base
+    return found
+
+
+def decompose_letter(ch: Column) -> Column:
+    """The parts of a letter that decomposes into several; any other character as it is."""
+    several = [F.lit(x) for pair in decompositions().items() if len(pair[1]) > 1 for x in pair]
+    n = F.ascii(ch) - FIRST_SYLLABLE
+    # A syllable's number counts 19 initials, 21 vowels and 28 finals, the first of which is none.
+    part = lambda first, count, i: F.substring(F.lit("".join(chr(first + j) for j in range(count))), i.cast("int") + 1, F.lit(1))
+    final = n % 28
+    syllable = F.concat(
+        part(0x1100, 19, F.floor(n / 588)),
+        part(0x1161, 21, F.floor(n % 588 / 28)),
+        F.when(final > 0, part(0x11A8, 27, final - 1)).otherwise(""),
+    )
+    return F.when(n.between(0, LAST_SYLLABLE - FIRST_SYLLABLE), syllable).otherwise(
+        F.coalesce(F.element_at(F.create_map(*several), ch), ch)
+    )
 
 
 def _col(c: Column | str) -> Column:
@@ -49,8 +64,15 @@ def _col(c: Column | str) -> Column:
 
 def strip_accents(c: Column | str) -> Column:
     """Canonical decomposition with combining marks U+0300 to U+036F removed."""
-    src, dst = fold_table()
-    return F.regexp_replace(F.translate(_col(c), src, dst), COMBINING_MARKS, "")
+    single = {ch: base for ch, base in decompositions().items() if len(base) == 1}
+    plain = F.regexp_replace(F.translate(_col(c), "".join(single), "".join(single.values())), COMBINING_MARKS, "")
+    # Letters with several parts all lie beyond the Latin, Greek and Cyrillic blocks.
+    return bind(
+        plain,
+        lambda v: F.when(
+            v.rlike("[^\\x00-\\u058F]"), F.array_join(F.transform(F.split(v, ""), decompose_letter), "")
+        ).otherwise(v),
+    )
 
 
 def map_eth_to_d(c: Column | str) -> Column:

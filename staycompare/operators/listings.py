@@ -94,10 +94,11 @@ def province_lookup(provinces: DataFrame) -> DataFrame:
     )
 
 
-def locate(df: DataFrame, provinces: DataFrame, address: str = "address", compat: bool = False) -> DataFrame:
+def locate(df: DataFrame, provinces: DataFrame, address: str = "address", compat: bool = False,
+           aliases: dict[str, str] | None = None) -> DataFrame:
     """Add ``place``, ``province`` and ``province_id`` (NULL when unresolved)."""
     located = with_address_place(df, address, "place").withColumn(
-        "province", resolve_alias("place", compat)
+        "province", resolve_alias("place", compat, aliases)
     )
     return located.join(province_lookup(provinces), "province", "left")
 
@@ -121,18 +122,20 @@ def prepare_listings(
     providers: DataFrame,
     reviews: DataFrame,
     compat: bool = False,
+    aliases: dict[str, str] | None = None,
 ) -> DataFrame:
     """One enriched row per listing key.
 
     Dedup, drop foreign listings, then attach the lowest URL, the lowest
     positive price, the province (id 0 when unresolved), the provider name and
     the review count (0 when none). With ``compat`` a missing price becomes 0, as
-    the original job stored it, and the original alias table is used.
+    the original job stored it, and the original alias table is used. ``aliases``
+    adds places to the alias table.
     """
     # Locate before the joins: the text rules run once per kept row, in their own
     # stage, rather than inside the join's generated code.
     state = (
-        locate(dedup_listings(listings), provinces, compat=compat)
+        locate(dedup_listings(listings), provinces, compat=compat, aliases=aliases)
         .join(lowest_url(urls), LISTING_KEY, "left")
         .join(lowest_listing_price(prices).select(*LISTING_KEY, "final_amount_min"), LISTING_KEY, "left")
         .join(count_reviews(reviews), LISTING_KEY, "left")

@@ -7,7 +7,7 @@ a province. Candidates come from equi-joins on signatures that any two names
 within distance ``k`` are guaranteed to share, and each candidate is then
 verified with Spark's bounded ``levenshtein``:
 
-* Names of at most ``SHORT_NAME[k]`` characters (on the master side) use their
+* Names of at most ``SHORT_NAME`` characters (on the master side) use their
   deletion neighbourhood: every string obtained by deleting up to ``k``
   characters. Two names within distance ``k`` always share one, and a shared
   one implies distance at most ``2k``, so candidates are few even for generic
@@ -30,8 +30,8 @@ from staycompare.operators.masters import FIRST_PROVINCE, LAST_PROVINCE
 from staycompare.schemas import LISTING_KEY
 from staycompare.sources.store import ensure_checkpoint_dir
 
-# Longest master name matched by deletion neighbourhood, per distance.
-SHORT_NAME = {1: 40, 2: 20}
+# Longest master name matched by deletion neighbourhood, for distances 1 and 2.
+SHORT_NAME = 40
 
 
 def matchable(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -64,9 +64,9 @@ def match_hotels(masters: DataFrame, listings: DataFrame, compat: bool = False)
 
 def with_deletion_variants(df: DataFrame, name: str, k: int) -> DataFrame:
     """One row per string obtained from ``name`` by deleting at most ``k`` (1 or 2)
-    characters, in column ``v``. Built with generators and ``substring`` so it runs
+    characters, as its hash in column ``v``. Built with generators and ``substring`` so it runs
     in generated code; a variant reached in several ways repeats, which only
-    repeats candidate pairs that are de-duplicated before verification."""
+    repeats candidate pairs."""
     s = F.col(name)
     length = F.length(s)
     rest = F.lit(1 << 30)
@@ -83,7 +83,7 @@ def with_deletion_variants(df: DataFrame, name: str, k: int) -> DataFrame:
         j = F.col("__j")
         v = F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, j - i - 1), F.substring(s, j + 1, rest))
         out = out.unionByName(two.withColumn("v", v).drop("__i", "__j"))
-    return out
+    return out.withColumn("v", F.xxhash64("v"))
 
 
 def _segment_bounds(length: Column, k: int, i: int) -> tuple[Column, Column]:
@@ -126,47 +126,52 @@ def _probes(name: Column, length: Column, k: int, min_master_len: int) -> Column
     return F.filter(F.array(*sigs), lambda s: s.isNotNull())
 
 
+def similar_names(left: DataFrame, right: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Pairs of names in the same group within edit distance ``k`` of each other.
+
+    ``left`` holds the columns of ``group`` and ``left_name``, ``right`` those and
+    ``right_name``, each name once per group. The distance is checked where a candidate
+    is found, so only true pairs are shuffled to drop repeats.
+    """
+    llen, rlen = F.length("left_name"), F.length("right_name")
+    short = SHORT_NAME if k <= 2 else 0
+    out = [*group, "left_name", "right_name"]
+
+    # Short names: shared deletion variant.
+    l_short = with_deletion_variants(left.filter(llen <= short), "left_name", k)
+    r_short = with_deletion_variants(right.filter(rlen <= short + k), "right_name", k)
+    by_variant = l_short.join(r_short, [*group, "v"]).select(*out)
+
+    # Long names: a shared segment near its own position.
+    l_long = left.filter(llen > short).select("*", llen.alias("len"), F.inline(_segments(F.col("left_name"), llen, k)))
+    r_long = right.filter(rlen > short - k).select("*", F.inline(_probes(F.col("right_name"), rlen, k, short)))
+    by_segment = l_long.join(r_long, [*group, "len", "seg", "h"]).select(*out)
+
+    found = by_variant.unionByName(by_segment).withColumn("distance", F.levenshtein("left_name", "right_name", k))
+    return found.filter("distance >= 0").distinct()
+
+
 def fuzzy_match_hotels(masters: DataFrame, listings: DataFrame, k: int = 1) -> DataFrame:
     """Every (master, listing) pair in one province whose name keys are within edit
     distance ``k`` (characters), with that distance. Empty or NULL names never match.
 
     ``masters`` needs ``id, province_id, norm_name``; ``listings`` needs
-    ``domain_id, domain_hotel_id, province_id, norm_name``.
+    ``domain_id, domain_hotel_id, province_id, norm_name``. Distinct names are compared,
+    so a name that many listings share is looked up once.
     """
     m = matchable(masters).select("id", "province_id", F.col("norm_name").alias("master_name"))
     ls = matchable(listings).select(*LISTING_KEY, "province_id", F.col("norm_name").alias("listing_name"))
+    out = ["id", *LISTING_KEY, "province_id", "master_name", "listing_name", "distance"]
     if k == 0:
-        pairs = m.join(ls, (m.province_id == ls.province_id) & (m.master_name == ls.listing_name)).select(
-            "id", *LISTING_KEY, m.province_id, "master_name", "listing_name"
-        )
-        return pairs.withColumn("distance", F.lit(0))
-    mlen = F.length("master_name")
-    llen = F.length("listing_name")
-    short = SHORT_NAME.get(k, 12)
-
-    # Short master names: shared deletion variant.
-    if k > 2:
-        short = 0
-    m_short = with_deletion_variants(m.filter(mlen <= short), "master_name", k)
-    l_short = with_deletion_variants(ls.filter(llen <= short + k), "listing_name", k)
-    out = ["id", *LISTING_KEY, "province_id", "master_name", "listing_name"]
-    by_variant = m_short.join(l_short, ["province_id", "v"]).select(*out)
-
-    # Long master names: a shared segment near its own position.
-    m_long = m.filter(mlen > short).select(
-        "*", mlen.alias("len"), F.inline(_segments(F.col("master_name"), mlen, k))
-    )
-    l_long = ls.filter(llen > short - k).select(
-        "*", F.inline(_probes(F.col("listing_name"), llen, k, short))
-    )
-    by_segment = m_long.join(l_long, ["province_id", "len", "seg", "h"]).select(*out)
-
-    # A pair can share several signatures; keep it once, then verify.
-    candidates = by_variant.unionByName(by_segment).distinct()
-    verified = candidates.withColumn(
-        "distance", F.levenshtein("master_name", "listing_name", k)
-    ).filter(F.col("distance") >= 0)
-    return verified.select(*out, "distance")
+        same = ls.withColumn("master_name", F.col("listing_name")).withColumn("distance", F.lit(0))
+        return m.join(same, ["province_id", "master_name"]).select(*out)
+    pairs = similar_names(
+        m.select("province_id", F.col("master_name").alias("left_name")).distinct(),
+        ls.select("province_id", F.col("listing_name").alias("right_name")).distinct(),
+        ["province_id"],
+        k,
+    ).withColumnsRenamed({"left_name": "master_name", "right_name": "listing_name"})
+    return pairs.join(m, ["province_id", "master_name"]).join(ls, ["province_id", "listing_name"]).select(*out)
 
 
 def cascade_match_hotels(masters: DataFrame, listings: DataFrame, max_distance: int = 2) -> DataFrame:

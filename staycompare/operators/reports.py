@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycompare.operators.joins import null_safe_on
@@ -20,11 +20,16 @@ def in_province_range(c: str = "province_id"):
     return F.col(c).between(FIRST_PROVINCE, LAST_PROVINCE)
 
 
+def without_pair(listings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Listings whose key is in no pair."""
+    keys = pairs.select(*[F.col(k).alias("p_" + k) for k in LISTING_KEY]).distinct()
+    return listings.join(keys, null_safe_on(listings, keys, [(k, "p_" + k) for k in LISTING_KEY]), "left_anti")
+
+
 def unmatched_listings(listings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Prepared listings (with ``norm_name``) in no match pair, with the first cause:
     ``no_province``, ``empty_name`` or ``no_master_name``."""
-    keys = pairs.select(*[F.col(k).alias("p_" + k) for k in LISTING_KEY]).distinct()
-    rest = listings.join(keys, null_safe_on(listings, keys, [(k, "p_" + k) for k in LISTING_KEY]), "left_anti")
+    rest = without_pair(listings, pairs)
     cause = (
         F.when(~in_province_range() | F.col("province_id").isNull(), "no_province")
         .when(F.col("norm_name").isNull() | (F.col("norm_name") == ""), "empty_name")
@@ -240,87 +245,79 @@ def price_quantiles_by_province(prices: DataFrame, listings: DataFrame, accuracy
     )
 
 
+# Null checks that are not named after their column.
+NULL_CHECKS = {"null_price": "final_amount_min"}
+# The checks of each raw source, in the order of the report.
+CHECKS = {
+    "hotel_mapping": ["null_address", "null_name", "null_domain_id", "duplicate_key"],
+    "hotel_url": ["null_url", "duplicate_key"],
+    "hotel_price_daily": ["null_price", "nonpositive_price", "orphan_key", "repeated_row"],
+    "hotel_master": ["null_province_id", "null_name"],
+    "hotel_service": ["orphan_id", "duplicate_id"],
+    "hotel_quality": ["orphan_id", "duplicate_id"],
+    "hotel_review": ["null_review_id", "repeated_row", "orphan_key"],
+}
+
+
 def validate_sources(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking basic checks in each raw source, with the source's row count.
 
-    ``tables`` maps raw source names to DataFrames. Null checks of a source
-    share one aggregation; duplicate and orphan checks first count rows per key,
-    so the orphan anti join sees one row per key however hot the key is.
+    ``tables`` maps raw source names to DataFrames. Each source is counted once per
+    key, which serves its null, duplicate and orphan checks together; sources that refer
+    to the same key are looked up in one join. Prices and reviews are read once more
+    for whole-row repeats.
     """
-    mapping, url, price = tables["hotel_mapping"], tables["hotel_url"], tables["hotel_price_daily"]
-    master, service, quality = tables["hotel_master"], tables["hotel_service"], tables["hotel_quality"]
-    review = tables["hotel_review"]
-    listing_keys = mapping.select(*LISTING_KEY).distinct().withColumn("__found", F.lit(1))
-    listing_ids = mapping.select(F.col("id").alias("hotel_id")).distinct().withColumn("__found", F.lit(1))
-    out: list[DataFrame] = []
-
-    def emit(source: str, stats: DataFrame, names: list[str]) -> None:
-        for n in names:
-            out.append(
-                stats.select(
-                    F.lit(source).alias("source"),
-                    F.lit(n).alias("check"),
-                    F.col(n).cast("bigint").alias("bad_rows"),
-                    F.col("total_rows").cast("bigint").alias("total_rows"),
-                )
-            )
-
-    def nulls(source: str, df: DataFrame, checks: dict) -> None:
-        stats = df.agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()],
-        )
-        emit(source, stats, list(checks))
-
-    def duplicates(source: str, df: DataFrame, cols: list[str], name: str) -> None:
-        per = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        stats = per.agg(F.sum("n").alias("total_rows"), (F.sum("n") - F.count(F.lit(1))).alias(name))
-        emit(source, stats, [name])
-
-    def repeated_rows(source: str, df: DataFrame, name: str) -> None:
+    def per_key(source: str, keys: list[str]) -> DataFrame:
+        nulls = [c for c in CHECKS[source] if c.startswith("null_")]
+        bad = [F.count(F.when(F.col(NULL_CHECKS.get(c, c[5:])).isNull(), 1)).alias(c) for c in nulls]
+        if "nonpositive_price" in CHECKS[source]:
+            bad.append(F.count(F.when(F.col("final_amount_min") <= 0, 1)).alias("nonpositive_price"))
+        counted = tables[source].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *bad)
+        return counted.withColumn("source", F.lit(source))
+
+    def summed(counted: DataFrame) -> DataFrame:
+        """(source, check, bad_rows, n) from rows per key that hold a column for each check."""
+        checks = [c for c in counted.columns if c in {c for names in CHECKS.values() for c in names}]
+        total = counted.groupBy("source").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in checks])
+        named = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("bad_rows")) for c in checks])
+        return total.select("source", F.inline(named), "n")
+
+    def repeats(check: str) -> Column:
+        return (F.col("n") - 1).alias(check)
+
+    def orphans(sources: list[str], keys: list[str], known: DataFrame, check: str) -> DataFrame:
+        counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [per_key(s, keys) for s in sources])
+        found = counted.join(known.distinct().withColumn("__found", F.lit(1)), keys, "left")
+        return found.withColumn(check, F.when(F.col("__found").isNull(), F.col("n")).otherwise(0))
+
+    def repeated_rows(source: str) -> DataFrame:
         # Whole rows (review bodies are several KB) are grouped by two independent
         # 64-bit hashes of their values and NULL pattern, so the shuffle carries
         # 16 bytes per row; a false match needs a 128-bit collision.
-        cols = [F.col(c) for c in df.columns]
+        cols = [F.col(c) for c in tables[source].columns]
         nulls = F.array(*[c.isNull() for c in cols])
         h1 = F.xxhash64(*cols, nulls)
         h2 = F.xxhash64(nulls, *reversed(cols), F.lit("second"))
-        per = df.groupBy(h1.alias("h1"), h2.alias("h2")).agg(F.count(F.lit(1)).alias("n"))
-        stats = per.agg(F.sum("n").alias("total_rows"), (F.sum("n") - F.count(F.lit(1))).alias(name))
-        emit(source, stats, [name])
-
-    def orphans(source: str, df: DataFrame, cols: list[str], ref: DataFrame, name: str) -> None:
-        per = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).join(ref, cols, "left")
-        stats = per.agg(
-            F.sum("n").alias("total_rows"),
-            F.coalesce(F.sum(F.when(F.col("__found").isNull(), F.col("n"))), F.lit(0)).alias(name),
-        )
-        emit(source, stats, [name])
-
-    nulls(
-        "hotel_mapping",
-        mapping,
-        {
-            "null_address": F.col("address").isNull(),
-            "null_name": F.col("name").isNull(),
-            "null_domain_id": F.col("domain_id").isNull(),
-        },
+        counted = tables[source].groupBy(h1.alias("h1"), h2.alias("h2")).agg(F.count(F.lit(1)).alias("n"))
+        return counted.select(F.lit(source).alias("source"), "n", repeats("repeated_row"))
+
+    mapping = tables["hotel_mapping"]
+    counted = [
+        per_key("hotel_mapping", LISTING_KEY).select("*", repeats("duplicate_key")),
+        per_key("hotel_url", LISTING_KEY).select("*", repeats("duplicate_key")),
+        per_key("hotel_master", ["province_id"]),
+        orphans(["hotel_price_daily", "hotel_review"], LISTING_KEY, mapping.select(*LISTING_KEY), "orphan_key"),
+        orphans(["hotel_service", "hotel_quality"], ["hotel_id"], mapping.select(F.col("id").alias("hotel_id")), "orphan_id")
+        .select("*", repeats("duplicate_id")),
+        repeated_rows("hotel_price_daily"),
+        repeated_rows("hotel_review"),
+    ]
+    results = reduce(DataFrame.unionByName, [summed(c) for c in counted])
+    # Start from the list of checks, so that an empty source reports zeros.
+    listed = mapping.sparkSession.createDataFrame(
+        [(source, check) for source, checks in CHECKS.items() for check in checks], "source string, check string"
     )
-    duplicates("hotel_mapping", mapping, LISTING_KEY, "duplicate_key")
-    nulls("hotel_url", url, {"null_url": F.col("url").isNull()})
-    duplicates("hotel_url", url, LISTING_KEY, "duplicate_key")
-    nulls(
-        "hotel_price_daily",
-        price,
-        {"null_price": F.col("final_amount_min").isNull(), "nonpositive_price": F.col("final_amount_min") <= 0},
+    zero = F.lit(0).cast("bigint")
+    return listed.join(results, ["source", "check"], "left").select(
+        "source", "check", F.coalesce("bad_rows", zero).alias("bad_rows"), F.coalesce("n", zero).alias("total_rows")
     )
-    orphans("hotel_price_daily", price, LISTING_KEY, listing_keys, "orphan_key")
-    repeated_rows("hotel_price_daily", price, "repeated_row")
-    nulls("hotel_master", master, {"null_province_id": F.col("province_id").isNull(), "null_name": F.col("name").isNull()})
-    for name, df in (("hotel_service", service), ("hotel_quality", quality)):
-        orphans(name, df, ["hotel_id"], listing_ids, "orphan_id")
-        duplicates(name, df, ["hotel_id"], "duplicate_id")
-    nulls("hotel_review", review, {"null_review_id": F.col("review_id").isNull()})
-    repeated_rows("hotel_review", review, "repeated_row")
-    orphans("hotel_review", review, LISTING_KEY, listing_keys, "orphan_key")
-    return reduce(DataFrame.unionByName, out)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from staycompare.functions.scoring import offer_map, price_key, price_score, price_text
 from staycompare.functions.text import fold_text, normalize_hotel_name, normalize_search_key, strip_html
-from staycompare.operators import approx, catalog as cat, listings as lst, reports, search
+from staycompare.operators import approx, catalog as cat, deals, listings as lst, recovery, reports, search
 from staycompare.operators.masters import score_listing_rows
 from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels, with_norm_name
+from staycompare.plans.move import move_tables
 from staycompare.plans.refresh import TABLE_KEYS, prepare, run_refresh
 from staycompare.plans.workspace import Workspace
 from staycompare.sources import raw
 from staycompare.schemas import LISTING_KEY
+from staycompare.sources.store import TableStore
 
 SEARCH_KEY, SEARCH_PAGE = "Hà Nội", 0
 TOP_K = 10
@@ -29,6 +31,11 @@ FUZZY_K = 1
 CASCADE_MAX = 2
 # Listings crawled from this instant (UTC) on form the "new" build of the incremental jobs.
 SPLIT_AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+# Everyday names of places that the alias table lacks.
+SEARCHED_PLACES = {"saigon": "ho chi minh"}
+ADDRESS_PLACES = {"hanoi": "ha noi"}
+# Price deals are rated from this stay date on, by what was charged before it.
+DEALS_FROM = dt.date(2026, 10, 1)
 
 
 def _ws(spark: SparkSession, source_dir: str) -> Workspace:
@@ -251,6 +258,24 @@ def cascade_match(spark, source_dir, max_distance: int = CASCADE_MAX):
     return cascade_match_hotels(ws.named_masters(), ws.named_listings(), max_distance)
 
 
+def match_by_address(spark, source_dir):
+    """Listings that no hotel claims by name, linked to the hotels at the same street address."""
+    ws = _ws(spark, source_dir)
+    return recovery.match_by_address(ws.named_masters(), ws.named_listings(), ws.pairs())
+
+
+def discover_hotels(spark, source_dir):
+    """Hotels the master list lacks: places that several providers sell."""
+    ws = _ws(spark, source_dir)
+    return recovery.discover_hotels(ws.named_listings(), ws.pairs(), match_by_address(spark, source_dir))
+
+
+def recover_unplaced_listings(spark, source_dir, aliases: dict[str, str] = ADDRESS_PLACES):
+    """Listings without a province, placed by the last place name in their address."""
+    ws = _ws(spark, source_dir)
+    return recovery.recover_unplaced(ws.named_listings(), ws.named_masters(), ws.table("province"), aliases)
+
+
 def representative_offer(spark, source_dir):
     """Each matched hotel's first offer (cheapest priced) and its listing details."""
     return cat.representative_offer(_ws(spark, source_dir).offers())
@@ -266,6 +291,19 @@ def collect_offers(spark, source_dir):
     return cat.collect_offers(_ws(spark, source_dir).offers())
 
 
+def undominated_hotels(spark, source_dir):
+    """The searchable hotels that no other of their province beats on price, stars and score."""
+    ws = _ws(spark, source_dir)
+    rated = search.searchable(ws.catalog()).select("province", "id", "star_number", "overall_score")
+    lowest = cat.lowest_hotel_price(ws.offers()).select("id", F.col("min_price").alias("price"))
+    return deals.undominated_hotels(rated.join(lowest, "id"))
+
+
+def rate_price_deals(spark, source_dir, since: dt.date = DEALS_FROM):
+    """How far each listing's prices from a date on lie below what it usually cost before."""
+    return deals.rate_price_deals(daily_lowest_price(spark, source_dir), since)
+
+
 def price_spread_per_hotel(spark, source_dir):
     """Lowest against highest provider price of hotels with two priced offers."""
     return cat.price_spread(_ws(spark, source_dir).offers())
@@ -418,6 +456,12 @@ def search_zero_results(spark, source_dir):
     return search.zero_result_searches(ws.pages(), ws.table("search_request"))
 
 
+def answer_town_searches(spark, source_dir, aliases: dict[str, str] = SEARCHED_PLACES):
+    """Answers to searches that failed because the user typed a town or an address."""
+    ws = _ws(spark, source_dir)
+    return recovery.answer_town_searches(ws.pages(), ws.table("search_request"), aliases)
+
+
 def top_hotels_per_province(spark, source_dir, k: int = TOP_K):
     """The best-value searchable hotels of every province."""
     return search.top_hotels(_ws(spark, source_dir).catalog(), k)
@@ -455,6 +499,13 @@ def export_search_json(spark, source_dir):
     return docs
 
 
+def move_stored_tables(spark, source_dir, fmt: str = "orc"):
+    """Copy everything the refresh stores into another file format and compare the copies."""
+    ws = _ws(spark, source_dir)
+    ws.stored("catalog")
+    return move_tables(ws.store, TableStore(spark, f"{ws.store.root}-{fmt}", fmt))
+
+
 # -- incremental builds ------------------------------------------------------------------
 def _split_filter(before: bool):
     cond = F.col("crawled_at") < F.lit(SPLIT_AT)  # a plain comparison, so that the scan can skip row groups
@@ -518,5 +569,3 @@ def approx_price_quantiles_per_province(spark, source_dir):
     ws = _ws(spark, source_dir)
     prices = ws.table("hotel_price_daily", [*LISTING_KEY, "final_amount_min"])
     return reports.price_quantiles_by_province(prices, ws.listings())
-
-

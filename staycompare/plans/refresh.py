@@ -55,8 +55,11 @@ LISTING_COLS = [
 ]
 
 
-def prepare(sources: Sources, compat: bool = False) -> dict[str, DataFrame]:
-    """The five prepared tables of one refresh, as lazy DataFrames."""
+def prepare(sources: Sources, compat: bool = False, aliases: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The five prepared tables of one refresh, as lazy DataFrames.
+
+    ``aliases`` adds towns and the provinces they belong to.
+    """
     listings = sources.table("hotel_mapping", LISTING_COLS)
     provinces = sources.table("province")
     providers = sources.table("provider")
@@ -69,6 +72,7 @@ def prepare(sources: Sources, compat: bool = False) -> dict[str, DataFrame]:
             providers,
             sources.table("hotel_review", ["review_id", "domain_id", "domain_hotel_id"]),
             compat=compat,
+            aliases=aliases,
         ),
         "masters": prepare_masters(sources.table("hotel_master")),
         "service_scores": prepare_service_scores(
@@ -82,8 +86,13 @@ def prepare(sources: Sources, compat: bool = False) -> dict[str, DataFrame]:
 def input_fingerprint(spark: SparkSession, sources: Sources, extra: str = "") -> str:
     """A short hash of the refresh's input files (path, size, modification time) and options.
 
-    Spark lists the files and adds up their hashes; contents are not read.
+    Spark lists the files and adds up their hashes; contents are not read. Sources given
+    as DataFrames count by the version their caller names.
     """
+    if sources.tables:
+        extra += f":{sources.version}"
+    if not sources.paths():
+        return hashlib.sha1(f"{extra}:{sorted((k, str(v[0])) for k, v in sources.filters.items())}".encode()).hexdigest()[:16]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sources.paths())
     listed = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
     h = hashlib.sha1(f"{extra}:{listed[0]}:{listed[1]}".encode())
@@ -103,6 +112,7 @@ def run_refresh(
     clean: bool = False,
     resume: bool = True,
     compat: bool = False,
+    aliases: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run the refresh into ``store`` and return the catalog it built.
 
@@ -113,12 +123,12 @@ def run_refresh(
     With ``resume`` a table already committed for the same inputs is not
     rewritten, which makes a rerun or a restart after a stop cheap and exact.
     """
-    tag = input_fingerprint(spark, sources, f"compat={compat}")
+    tag = input_fingerprint(spark, sources, f"compat={compat}" + (f":{sorted(aliases.items())}" if aliases else ""))
     for name in PREPARED + ["catalog_build", "catalog"]:
         left = store.uncommitted(name)
         if left:
             log.warning("ignoring %d uncommitted version(s) of %s left by a stopped run", len(left), name)
-    tables = prepare(sources, compat=compat)
+    tables = prepare(sources, compat=compat, aliases=aliases)
     todo = [n for n in PREPARED if not (resume and _done(store, n, tag))]
     # The prepared tables are independent: submit their writes as concurrent
     # Spark jobs so small tables do not wait behind large ones.

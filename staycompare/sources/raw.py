@@ -9,6 +9,8 @@ splits large files); the JDBC reader takes an explicit partition column.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,13 +110,21 @@ class Sources:
 
     ``filters`` restricts a source before use (for example listings crawled in
     a time range), so an incremental build reads the same code path.
+
+    ``tables`` gives sources as DataFrames by name, from ``scan_jdbc`` or any other
+    reader; without ``base`` it must hold every source that is used. Their contents
+    cannot be told apart by file, so ``version`` names them: a refresh of the same
+    version resumes, and without one every refresh starts anew.
     """
 
-    def __init__(self, spark: SparkSession, base: str, filters: dict | None = None):
+    def __init__(self, spark: SparkSession, base: str | None = None, filters: dict | None = None,
+                 tables: dict[str, DataFrame] | None = None, version: str | None = None):
         self.spark = spark
         self.base = base
         self.filters = filters or {}
-        self._files: dict[str, DataFrame] = {}
+        self.tables = tables or {}
+        self.version = version or uuid.uuid4().hex
+        self._files: dict[str, DataFrame] = dict(self.tables)
 
     def _conformed(self, name: str, columns: list[str] | None) -> DataFrame:
         if name not in self._files:
@@ -136,4 +146,6 @@ class Sources:
 
     def paths(self) -> list[str]:
         """Where the sources that a refresh reads lie; logged searches do not feed it."""
-        return [source_path(self.base, n) for n in sorted(RAW) if n != "search_request"]
+        if self.base is None:
+            return []
+        return [source_path(self.base, n) for n in sorted(RAW) if n != "search_request" and n not in self.tables]

@@ -49,9 +49,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and stored, so that later steps neither repeat nor lose the work."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Versioned tables under ``root``, in any file format that Spark reads and writes."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
+        self.fmt = fmt
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -100,7 +109,7 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(cur[2])
+        df = reader.format(self.fmt).load(cur[2])
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def write(
@@ -109,7 +118,7 @@ class TableStore:
         name: str,
         partition_by: list[str] | None = None,
         tag: str = "",
-        fmt: str = "parquet",
+        fmt: str | None = None,
     ) -> str:
         """Write ``df`` as the next version of ``name`` and return its folder.
 
@@ -128,7 +137,7 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.format(fmt).save(path)
+        writer.format(fmt or self.fmt).save(path)
         return path
 
     def upsert(self, new: DataFrame, name: str, keys: list[str], partition_by: list[str] | None = None,

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycompare.functions.text import normalize_search_key
+from staycompare.operators.deals import price_drops
 from staycompare.operators.listings import LISTING_COLUMNS, finish_listings, id_text
 from staycompare.plans.workspace import Workspace
 from staycompare.schemas import LISTING_KEY, LISTINGS, RAW
@@ -106,6 +107,14 @@ def daily_lowest_price_stream(job: StreamJob) -> DataFrame:
     return _keyed_stream(job, agg, [*LISTING_KEY, "price_date"]).filter(F.col("min_price").isNotNull())
 
 
+def price_drops_stream(job: StreamJob) -> DataFrame:
+    """Keep every quote's lowest price by crawl time; the drops follow from the quotes seen
+    so far, so one that arrives late adds, changes or withdraws them."""
+    quotes = job.read("hotel_price_daily").filter("final_amount_min > 0")
+    keys = [*LISTING_KEY, "price_date", "crawled_at"]
+    return price_drops(_keyed_stream(job, quotes.groupBy(*keys).agg(F.min("final_amount_min").alias("price")), keys))
+
+
 def review_counts_stream(job: StreamJob) -> DataFrame:
     reviews = job.read("hotel_review").select("review_id", *LISTING_KEY)
     agg = reviews.groupBy(*LISTING_KEY).agg(F.count("review_id").alias("review"))
@@ -212,6 +221,11 @@ def stream_daily_lowest_price(spark: SparkSession, source_dir: str) -> DataFrame
     return daily_lowest_price_stream(StreamJob(spark, source_dir, "stream_daily_lowest_price"))
 
 
+def stream_price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings that got cheaper for a stay date, while price quotes arrive."""
+    return price_drops_stream(StreamJob(spark, source_dir, "stream_price_drops"))
+
+
 def stream_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_counts_stream(StreamJob(spark, source_dir, "stream_review_counts"))
 
