@@ -6,7 +6,7 @@
    bits. The counts are cut into blocks; vectors within distance k agree in all but k
    blocks, so they share a cell of the grid over the remaining blocks. Only pairs in a
    shared cell are compared: first by Manhattan distance, then exactly.
-3. Links become groups by spreading the smallest document id (see `components`).
+3. Links become groups by spreading the smallest document id (see `operators.components`).
 
 Defined results: a text with fewer words than a shingle is one shingle; a text without
 words, or NULL, has fingerprint 0 and is linked like any other. Columns other than
@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycompare.llm.components import components
-from staycompare.llm.storage import checkpoint
+from staycompare.operators.components import components
+from staycompare.sources.store import checkpoint
 
 SHINGLE = 3
 MOST_BITS = 3

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycompare.sources.store import ensure_checkpoint_dir, shared_root
+from staycompare.sources.store import shared_root
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -14,12 +14,6 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """The same rows, computed now and stored, so that later steps neither repeat nor lose the work."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is not in `rejected`.
 
