@@ -43,7 +43,10 @@ def decompositions() -> dict[str, str]:
 
 def decompose_letter(ch: Column) -> Column:
     """The parts of a letter that decomposes into several; any other character as it is."""
-    several = [F.lit(x) for pair in decompositions().items() if len(pair[1]) > 1 for x in pair]
+    # Those with most parts come first: a letter without a third part then has no replacement there, and is deleted.
+    several = sorted((x for x in decompositions().items() if len(x[1]) > 1), key=lambda x: -len(x[1]))
+    letters = "".join(letter for letter, _ in several)
+    parts = [F.translate(ch, letters, "".join(base[i] for _, base in several if i < len(base))) for i in range(len(several[0][1]))]
     n = F.ascii(ch) - FIRST_SYLLABLE
     # A syllable's number counts 19 initials, 21 vowels and 28 finals, the first of which is none.
     part = lambda first, count, i: F.substring(F.lit("".join(chr(first + j) for j in range(count))), i.cast("int") + 1, F.lit(1))
@@ -54,7 +57,7 @@ def decompose_letter(ch: Column) -> Column:
         F.when(final > 0, part(0x11A8, 27, final - 1)).otherwise(""),
     )
     return F.when(n.between(0, LAST_SYLLABLE - FIRST_SYLLABLE), syllable).otherwise(
-        F.coalesce(F.element_at(F.create_map(*several), ch), ch)
+        F.when(F.lit(letters).contains(ch), F.concat(*parts)).otherwise(ch)
     )
 
 
