@@ -5,10 +5,12 @@ has a Krichevsky-Trofimov estimate in the context of the last 0, 1, ... `depth`
 Context-tree weighting mixes the estimates of all depths by how well they fitted the
 training texts, so the sum over a text is a code length, given as log10 probability.
 
-All training texts are counted. The tree keeps the contexts that hold at least
-1 / `contexts` of the training bytes, so at most `contexts` for each depth whatever the
-size of the corpus; rarer ones share a leaf below the longest context that is kept. The
-mix is worked out once for each leaf and byte, and scoring looks it up.
+All contexts of the training texts are kept, however rare. The tree is a table of runs of
+`depth` + 1 bytes, a byte after its context. It is weighed in groups that share the last
+bytes of the context, and only what is summed over the shortest contexts goes through the
+driver. A context that was never seen predicts like the longest part of it that was. The
+probabilities of frequent runs (at least 1 / `frequent_runs` of all) go along with the
+tasks, those of the others are joined.
 
 The word model adds one to each count. The counts of frequent words (at least
 1 / `frequent` of all) go along with the tasks, those of the others are joined.
@@ -30,16 +32,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycompare.llm.arrays import Group, hash_words, mix, text_groups
+from staycompare.llm.arrays import BASE, Group, hash_words, mix, text_groups
 from staycompare.sources.store import checkpoint
 
 DEPTH = 5
-CONTEXTS = 1 << 16
 FREQUENT = 1 << 18
+FREQUENT_RUNS = 1 << 21
+#: Contexts of up to so many bytes are weighed in one place.
+SHORT = 2
 END_BYTE = 255  # never part of UTF-8
 END_WORD = np.uint64(0x5E0F5E0F5E0F5E0F)
 #: Counts a task holds before it adds them up.
 FLUSH = 2_000_000
+#: Runs of bytes that are weighed at a time, besides those that complete a group.
+WEIGHED = 100_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -68,7 +74,18 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def count_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+def byte_runs(group: Group, depth: int) -> np.ndarray:
+    """The runs of depth + 1 bytes that end at each byte of the texts and at their end bytes, as numbers."""
+    data, begins = spaced(group, depth)
+    runs = np.zeros(len(data) - depth, np.uint64)
+    for i in range(depth + 1):
+        runs = runs << np.uint64(8) | data[i : len(data) - depth + i]
+    inside = np.ones(len(runs), bool)  # not those that predict the end bytes before a text
+    inside[((begins - depth)[1:, None] - np.arange(1, depth + 1)[None, :]).ravel()] = False
+    return runs[inside]
+
+
+def count_batches(batches: Iterator[pa.RecordBatch], depth: int, with_words: bool = True) -> Iterator[pa.RecordBatch]:
     """Counts of words and of runs of depth + 1 bytes, added up over a task."""
     kept = {"word": ([], []), "bytes": ([], [])}
 
@@ -79,14 +96,10 @@ def count_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.
 
     for batch in batches:
         for group in text_groups(batch["text"]):
-            words = np.append(hash_words(group, fold_case=True).hashes, np.full(group.rows, END_WORD))
-            data, begins = spaced(group, depth)
-            runs = np.zeros(len(data) - depth, np.uint64)
-            for i in range(depth + 1):
-                runs = runs << np.uint64(8) | data[i : len(data) - depth + i]
-            inside = np.ones(len(runs), bool)  # not those that predict the end bytes before a text
-            inside[((begins - depth)[1:, None] - np.arange(depth)[None, :]).ravel()] = False
-            for kind, keys in (("word", words), ("bytes", runs[inside])):
+            found = {"bytes": byte_runs(group, depth)}
+            if with_words:
+                found["word"] = np.append(hash_words(group, fold_case=True).hashes, np.full(group.rows, END_WORD))
+            for kind, keys in found.items():
                 for old, new in zip(kept[kind], distinct(keys)):
                     old.append(new)
                 if sum(map(len, kept[kind][0])) > FLUSH:
@@ -105,123 +118,156 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return series - sum(np.log(x + i) for i in range(8))
 
 
-class ByteModel(NamedTuple):
-    """`step` leads from an inner node and the byte before to a deeper node or an end; `log10` has each byte's probability at the ends."""
+class Level(NamedTuple):
+    """All nodes with contexts of one length. A node is one binary decision in one context."""
 
-    step: np.ndarray
-    log10: np.ndarray
-    inner: int
-    depth: int
+    nodes: np.ndarray
+    of: np.ndarray  # the node of each row
+    total: np.ndarray
+    ones: np.ndarray
+    fitted: np.ndarray  # log of how well the node and those below it fitted
+    own: np.ndarray  # the weight of its own estimate against those below it
 
-    def scores(self, group: Group) -> np.ndarray:
-        """The log10 probability of each text."""
-        data, begins = spaced(group, self.depth)
-        before = data.astype(np.int32)
-        node = np.zeros(len(data) - self.depth, np.int32)
-        for i in range(1, self.depth + 1):
-            node = self.step[(node << 8) + before[self.depth - i : len(data) - i]]
-        sums = np.append(0, np.cumsum(self.log10[((node - self.inner) << 8) + before[self.depth :]], dtype=float))
-        return sums[begins - self.depth + np.diff(group.offsets) + 1] - sums[begins - self.depth]
 
+def weigh(keys: np.ndarray, total: np.ndarray, ones: np.ndarray, below: np.ndarray | None, lengths: range) -> list[Level]:
+    """Weigh the nodes above some rows, from the longest contexts to the shortest.
 
-def weigh(depths: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray, depth: int) -> ByteModel:
-    """Weigh the context tree with the given counts of bytes after contexts (their last bytes as a number).
-
-    Below each inner node is also a leaf for all that no kept child explains. Nodes are
-    numbered inner nodes first, then these leaves, then the nodes of full depth.
+    A row's key is its context and, as the last byte, its decision. `below` tells how well longer contexts fitted.
+    """
+    levels, at = [], np.arange(len(keys))
+    for length in lengths:
+        nodes, example, of = np.unique(keys & np.uint64((1 << 8 * (length + 1)) - 1), return_index=True, return_inverse=True)
+        n, n_ones = np.bincount(of, total, len(nodes)), np.bincount(of, ones, len(nodes))
+        fitted = log_gamma(n_ones + 0.5) + log_gamma(n - n_ones + 0.5) - log_gamma(n + 1) - math.log(math.pi)
+        best, own = fitted, np.ones(len(nodes))
+        if below is not None:
+            best = np.logaddexp(fitted, np.bincount(of[at], below, len(nodes))) - math.log(2)
+            own = np.exp(fitted - math.log(2) - best)
+        levels.append(Level(nodes, of, n, n_ones, best, own))
+        at, below = example, best
+    return levels
+
+
+def mix_estimates(levels: list[Level], one: np.ndarray, left: np.ndarray, estimate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Go on mixing each row's probability of a one, from the shortest contexts to the longest.
+
+    `one` is what shorter contexts gave, `left` the weight they left, and `estimate` that of the longest context seen.
     """
-    keys = depths.astype(np.uint64) << np.uint64(56) | contexts.astype(np.uint64)
-    nodes, of = np.unique(keys, return_inverse=True)  # by depth, so parents come before children
-    level = (nodes >> np.uint64(56)).astype(int)
-    context = nodes & np.uint64((1 << 56) - 1)
-    inner = int((level < depth).sum())
-    number = np.arange(len(nodes)) + np.where(level < depth, 0, inner)
-    size = len(nodes) + inner
-    table = np.zeros((size, 256))
-    table[number[of], symbols] = counts
-    table[inner : 2 * inner] = table[:inner]
-    step = np.empty((2 * inner, 256), np.int32)
-    step[:] = np.arange(2 * inner)[:, None]
-    step[:inner] += inner
-    levels, parents = [number[level == d] for d in range(depth + 1)], [None]
-    for d in range(1, depth + 1):
-        here = context[level == d]
-        above = np.searchsorted(nodes, np.uint64(d - 1) << np.uint64(56) | here & np.uint64((1 << 8 * (d - 1)) - 1))
-        parents.append(above)
-        np.subtract.at(table, inner + above, table[levels[d]])
-        step[above, (here >> np.uint64(8 * (d - 1))).astype(int)] = levels[d]
-    log10 = np.zeros((size - inner, 256), np.float32)
-    for bit in range(8):
-        width = 256 >> bit
-        for first in range(0, 1 << bit, 16):  # some decisions at a time, to spare memory
-            columns = slice(first * width, min(first + 16, 1 << bit) * width)
-            pairs = table[:, columns].reshape(size, -1, 2, width // 2).sum(axis=3)
-            mixed = mix_estimates(pairs, levels, parents, inner)
-            log10[:, columns] += np.repeat(np.log10(mixed[inner:]).reshape(size - inner, -1), width // 2, axis=1)
-    return ByteModel(step.ravel(), log10.ravel(), inner, depth)
-
-
-def mix_estimates(pairs: np.ndarray, levels: list[np.ndarray], parents: list[np.ndarray | None], inner: int) -> np.ndarray:
-    """The probability of either outcome of some decisions at each end of the tree, from their counts at every node."""
-    total = pairs.sum(axis=2)
-    fitted = log_gamma(pairs[..., 0] + 0.5) + log_gamma(pairs[..., 1] + 0.5) - log_gamma(total + 1) - math.log(math.pi)
-    estimate = (pairs + 0.5) / (total + 1)[..., None]
-    # From the leaves up: how well a node's own estimate fitted, against those below it.
-    below, own = fitted[inner : 2 * inner].copy(), np.ones_like(fitted)
-    for d in range(len(levels) - 1, -1, -1):
-        here = levels[d]
-        best = fitted[here]
-        if d < len(levels) - 1:
-            best = np.logaddexp(fitted[here], below[here]) - math.log(2)
-            own[here] = np.exp(fitted[here] - math.log(2) - best)
-        if d:
-            np.add.at(below, parents[d], best)
-    # From the root down: mix the estimates along each path.
-    mixed, left = np.zeros_like(estimate), np.ones_like(fitted)
-    for d, here in enumerate(levels):
-        if d:
-            mixed[here], left[here] = mixed[parents[d]], left[parents[d]]
-        mixed[here] += (left[here] * own[here])[..., None] * estimate[here]
-        left[here] *= 1 - own[here]
-    mixed[inner : 2 * inner] = mixed[:inner] + left[:inner, :, None] * estimate[inner : 2 * inner]
-    return mixed
+    for level in reversed(levels):
+        total, own = level.total[level.of], level.own[level.of]
+        estimate = np.where(total > 0, (level.ones[level.of] + 0.5) / (total + 1), estimate)
+        one = one + left * own * estimate
+        left = left * (1 - own)
+    return one, left, estimate
+
+
+def decisions(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the eight decisions behind the last byte of each run, and whether each came out as one; the first of all runs come first."""
+    symbol, bits = runs & np.uint64(255), np.arange(8, dtype=np.uint64)[:, None]
+    keys = runs & ~np.uint64(255) | np.uint64(1) << bits | symbol >> (np.uint64(8) - bits)
+    return keys.ravel(), (symbol >> (np.uint64(7) - bits) & np.uint64(1)).astype(bool).ravel()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs and their counts from rows sorted by group, never a part of a group."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows < WEIGHED:
+            continue
+        table = pa.Table.from_batches(waiting)
+        groups = table["group"].to_numpy()
+        cut = int(np.searchsorted(groups, groups[-1]))
+        if cut:
+            yield table["key"][:cut].to_numpy().view(np.uint64), table["n"][:cut].to_numpy()
+        waiting, rows = table.slice(cut).to_batches(), 0
+    if waiting and (table := pa.Table.from_batches(waiting)).num_rows:
+        yield table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+
+
+def weigh_groups(batches: Iterator[pa.RecordBatch], short: int, depth: int) -> Iterator[pa.RecordBatch]:
+    """What the contexts of more than `short` bytes add to the nodes above them."""
+    for runs, counts in whole_groups(batches):
+        keys, ones = decisions(runs)
+        total = np.tile(counts, 8)
+        top = weigh(keys, total, total * ones, None, range(depth, short, -1))[-1]
+        above = top.nodes & np.uint64((1 << 8 * (short + 1)) - 1)
+        yield pa.RecordBatch.from_pydict({"node": above.view(np.int64), "total": top.total, "ones": top.ones, "fitted": top.fitted})
+
+
+def rate_groups(batches: Iterator[pa.RecordBatch], short: int, depth: int, shortest: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The log10 probability of the last byte of each run after the others."""
+    nodes, *mixed = shortest.value
+    for runs, counts in whole_groups(batches):
+        keys, ones = decisions(runs)
+        total = np.tile(counts, 8)
+        place = np.searchsorted(nodes, keys & np.uint64((1 << 8 * (short + 1)) - 1))
+        one, _, _ = mix_estimates(weigh(keys, total, total * ones, None, range(depth, short, -1)), *(x[place] for x in mixed))
+        logs = np.log10(np.where(ones, one, 1 - one)).reshape(8, -1).sum(axis=0)
+        yield pa.RecordBatch.from_pydict({"key": runs.view(np.int64), "n": counts, "log10": logs})
+
+
+def rate_runs(runs: DataFrame, depth: int) -> DataFrame:
+    """The log10 probability of each run's last byte after the others. Runs (key, n) are distinct; those with n = 0 are asked for but were not seen."""
+    short = min(SHORT, depth - 1)
+    group = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * (short + 1)) - 1))
+    grouped = runs.select("key", "n", group.alias("group")).repartition("group").sortWithinPartitions("group")
+    added = grouped.mapInArrow(lambda batches: weigh_groups(batches, short, depth), "node long, total double, ones double, fitted double")
+    top = added.groupBy("node").agg(F.sum("total").alias("total"), F.sum("ones").alias("ones"), F.sum("fitted").alias("fitted")).orderBy("node").toArrow()
+    nodes, total, ones, fitted = (top[c].to_numpy() for c in ("node", "total", "ones", "fitted"))
+    nodes = nodes.view(np.uint64)
+    start = np.zeros(len(nodes)), np.ones(len(nodes)), np.full(len(nodes), 0.5)
+    mixed = mix_estimates(weigh(nodes, total, ones, fitted, range(short, -1, -1)), *start)
+    sent = runs.sparkSession.sparkContext.broadcast((nodes, *mixed))
+    return grouped.mapInArrow(lambda batches: rate_groups(batches, short, depth, sent), "key long, n long, log10 double")
 
 
 class Model(NamedTuple):
-    """What `learn` returns: the byte model, frequent words with their counts, all word counts, and N and V of the words."""
+    """What `learn` returns: all runs of depth + 1 bytes, frequent words with their counts, the other word counts, and N and V of the words."""
 
-    bytes: ByteModel
+    runs: DataFrame
+    depth: int
     frequent: tuple[np.ndarray, np.ndarray]
     words: DataFrame
     tokens: int
     vocabulary: int
 
 
-def learn(docs: DataFrame, depth: int = DEPTH, contexts: int = CONTEXTS, frequent: int = FREQUENT) -> Model:
-    """Count all texts of `docs` and weigh the tree."""
+def learn(docs: DataFrame, depth: int = DEPTH, frequent: int = FREQUENT) -> Model:
+    """Count all texts of `docs`."""
     counts = docs.select("text").mapInArrow(lambda batches: count_batches(batches, depth), "kind string, key long, n long")
     counts = checkpoint(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")))
     words, runs = counts.filter("kind = 'word'").select("key", "n"), counts.filter("kind = 'bytes'").select("key", "n")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.filter(F.col("n") * frequent >= tokens).orderBy("key").toArrow()
-    size = runs.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).alias("mask")) for d in range(depth + 1)))
-    suffixes = runs.select("key", "n", F.inline(masks)).groupBy("depth", F.col("key").bitwiseAND(F.col("mask")).alias("key")).agg(F.sum("n").alias("n"))
-    suffixes = suffixes.select("depth", F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-    kept = suffixes.groupBy("depth", "context").agg(F.sum("n").alias("total")).filter((F.col("total") * contexts >= size) | (F.col("depth") == 0))
-    tree = suffixes.join(kept, ["depth", "context"]).select("depth", "context", "symbol", "n").toArrow()
-    if tree.num_rows == 0:  # nothing to learn from: all bytes are alike
-        tree = pa.table({"depth": [0], "context": [0], "symbol": [END_BYTE], "n": [0]})
-    model = weigh(*(tree[c].to_numpy() for c in ("depth", "context", "symbol", "n")), depth)
-    return Model(model, (top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()), words.filter(F.col("n") * frequent < tokens), tokens, vocabulary)
+    return Model(runs, depth, (top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()), words.filter(F.col("n") * frequent < tokens), tokens, vocabulary)
 
 
 SCORED = "key long, doc_id long, n long, n_tokens long, n_known long, base double, score double"
 
 
-def score_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """A row for each text with what can be told here, and a row for each of its rarer words."""
-    byte_model, (frequent, counts) = model.value
+def run_key(runs: np.ndarray) -> np.ndarray:
+    """A key as good as random, so that runs and words can be joined together."""
+    return mix(runs + np.uint64(BASE))
+
+
+def rate_texts(group: Group, depth: int, frequent: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of each text's frequent runs; and of the rarer ones the text, the key and how often it stands there."""
+    runs = byte_runs(group, depth)
+    order = np.argsort(runs, kind="stable")
+    runs, row = runs[order], np.repeat(np.arange(group.rows), np.diff(group.offsets) + 1)[order]
+    place = np.searchsorted(frequent, runs)
+    common = frequent[place] == runs
+    sums = np.bincount(row[common], logs[place[common]], group.rows)
+    runs, row = runs[~common], row[~common]
+    first = np.flatnonzero(np.append(True, (runs[1:] != runs[:-1]) | (row[1:] != row[:-1]))) if len(runs) else np.empty(0, np.int64)
+    return sums, row[first], run_key(runs[first]), np.diff(np.append(first, len(runs)))
+
+
+def score_batches(batches: Iterator[pa.RecordBatch], depth: int, model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """A row for each text with what can be told here, and a row for each of its rarer words and runs of bytes."""
+    (runs, run_logs), (frequent, counts) = model.value
     order = np.argsort(frequent)
     frequent = np.append(frequent[order], np.uint64(2**64 - 1))
     logs, known = np.append(np.log10(counts[order] + 1.0), 0), np.append(counts[order] > 0, False)
@@ -234,7 +280,8 @@ def score_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterat
             place = np.searchsorted(frequent, words)
             common = frequent[place] == words
             total = lambda x: np.bincount(row[common], x[place[common]], group.rows)
-            rare_row, rare = row[~common], words[~common]
+            sums, run_row, run, times = rate_texts(group, depth, runs, run_logs)
+            rare_row, rare = np.append(row[~common], run_row), np.append(words[~common], run)
             n = len(rare)
             texts = group.first + np.arange(group.rows)
             nulls = lambda values, kind: pa.array(np.append(np.zeros(n, values.dtype), values), kind, mask=np.arange(n + group.rows) < n)
@@ -242,19 +289,32 @@ def score_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterat
                 [
                     pa.array(np.append(rare, mix(texts.astype(np.uint64) + words[: 1].sum())).view(np.int64)),
                     ids.take(pa.array(np.append(group.first + rare_row, texts))),
-                    pa.array(np.append(np.ones(n, np.int64), np.zeros(group.rows, np.int64))),
+                    pa.array(np.concatenate([np.ones(n - len(run), np.int64), times, np.zeros(group.rows, np.int64)])),
                     nulls(found.counts + 1, pa.int64()), nulls(total(known).astype(np.int64), pa.int64()),
-                    nulls(total(logs), pa.float64()), nulls(byte_model.scores(group), pa.float64()),
+                    nulls(total(logs), pa.float64()), nulls(sums, pa.float64()),
                 ],
                 names=["key", "doc_id", "n", "n_tokens", "n_known", "base", "score"],
             )
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
+def join_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(run_key(batch["key"].to_numpy().view(np.uint64)).view(np.int64)), batch["log10"]], names=["key", "log10"])
+
+
+def score_texts(docs: DataFrame, model: Model, frequent_runs: int = FREQUENT_RUNS) -> DataFrame:
     """One row per text: n_tokens, n_known (tokens seen in training), base_score of the word model and score of the byte model."""
-    sent = docs.sparkSession.sparkContext.broadcast((model.bytes, model.frequent))
-    rows = docs.select("doc_id", "text").mapInArrow(lambda batches: score_batches(batches, sent), SCORED)
-    counts = model.words.select("key", F.col("n").alias("count"))
+    depth = model.depth
+    asked = docs.select("text").mapInArrow(lambda batches: count_batches(batches, depth, with_words=False), "kind string, key long, n long")
+    runs = checkpoint(model.runs.union(asked.select("key", F.lit(0).cast("long"))).groupBy("key").agg(F.sum("n").alias("n")))
+    size = runs.agg(F.sum("n")).first()[0] or 0
+    rated = checkpoint(rate_runs(runs, depth))
+    top = rated.filter((F.col("n") * frequent_runs >= size) & (F.col("n") > 0)).orderBy("key").toArrow()
+    common = np.append(top["key"].to_numpy().view(np.uint64), np.uint64(2**64 - 1)), np.append(top["log10"].to_numpy(), 0.0)
+    sent = docs.sparkSession.sparkContext.broadcast((common, model.frequent))
+    rows = docs.select("doc_id", "text").mapInArrow(lambda batches: score_batches(batches, depth, sent), SCORED)
+    rare = rated.filter((F.col("n") * frequent_runs < size) | (F.col("n") == 0)).select("key", "log10").mapInArrow(join_keys, "key long, log10 double")
+    counts = model.words.select("key", F.col("n").alias("count"), F.lit(None).cast("double").alias("log10")).union(rare.select("key", F.lit(None).cast("long"), "log10"))
     seen = F.when(F.col("n") > 0, F.col("count"))
     copies = F.count("score")  # more than one where a row of the table is repeated
     sums = rows.join(counts, "key", "left").groupBy("doc_id").agg(
@@ -262,7 +322,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         (F.sum("n_tokens") / copies).cast("long").alias("n_tokens"),
         ((F.sum("n_known") + F.count(seen)) / copies).cast("long").alias("n_known"),
         ((F.sum("base") + F.coalesce(F.sum(F.log10(seen + 1)), F.lit(0.0))) / copies).alias("logs"),
-        (F.sum("score") / copies).alias("score"),
+        ((F.sum("score") + F.coalesce(F.sum(F.col("n") * F.col("log10")), F.lit(0.0))) / copies).alias("score"),
     )
     base = F.col("logs") - F.col("n_tokens") * math.log10(model.tokens + model.vocabulary + 1)
     return sums.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
