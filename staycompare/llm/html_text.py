@@ -2,8 +2,9 @@
 
 A page is cut into blocks at block-level tags. The first pass decides each block: what
 stands in menus, headers, footers, sidebars, forms, notices, adverts or comments is out,
-what the page marks as its article is in, and other blocks are judged by their length and
-the shares of linked text and of stop words. Short blocks stay undecided. In the second
+what the page marks as an article is in unless it is mostly links, and all other blocks are
+judged by their length and the shares of linked text and of stop words, for the main text may
+stand beside the marked articles. Short blocks stay undecided. In the second
 pass these take the label of the nearest decided blocks.
 
 Defined results: a NULL or empty page has the empty text. Markup may be unclosed or cut
@@ -140,8 +141,6 @@ def judge(block: Block) -> bool | None:
 def main_text(html: str | None) -> str:
     """The blocks of a page's article, joined by empty lines."""
     blocks = list(cut_blocks(html or ""))
-    if any(b.place for b in blocks):  # the page says where its article is
-        blocks = [b if b.place else b._replace(place=False) for b in blocks]
     labels = [judge(b) for b in blocks]
     before, last = [], None
     for i, label in enumerate(labels):

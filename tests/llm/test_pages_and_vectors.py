@@ -21,6 +21,7 @@ STORY = "This is the story of the man that was in the town, and it is long enoug
         (f"<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>one<br>two  <b>th</b>ree<p>four</article><footer>end</footer>", "A & B\n\none two three\n\nfour"),
         (f"<div><a href=x>Home</a> <a>News</a></div><div>{STORY}</div><p>Short.</p><div class='cookie-notice'>We use them</div>", f"{STORY}\n\nShort."),
         ("<article>a<div class=comments>me too</div><script>if (a<b) '</article>'</script><aside>ad</aside>b</article>", "a\n\nb"),
+        (f"<div><p>{STORY}</p><p>Short.</p></div><article><a href=x>Next story</a></article>", f"{STORY}\n\nShort."),
         ("<nav>menu<article>never closed menu", "never closed menu"),
         ("<article>1 < 2 <p title='a>b'>x</p><!-- no --", "1 < 2\n\nx"),
     ],
