@@ -1,11 +1,12 @@
 """Extract the main text of web pages with two-pass block rules.
 
 A page is cut into blocks at block-level tags. The first pass decides each block: what
-stands in menus, headers, footers, sidebars, forms, notices, adverts or comments is out,
+is hidden or stands in menus, headers, footers or forms is out,
 what the page marks as an article is in unless it is mostly links, and all other blocks are
 judged by their length and the shares of linked text and of stop words, for the main text may
-stand beside the marked articles. Short blocks stay undecided. In the second
-pass these take the label of the nearest decided blocks.
+stand beside the marked articles. Short blocks stay undecided. In the second pass these take
+the label of the nearest decided blocks. Where a class, id or role sounds like a sidebar, notice,
+advert or comments, only long prose is in, and short blocks only beside such prose.
 
 Defined results: a NULL or empty page has the empty text. Markup may be unclosed or cut
 off. Columns other than the key, url and html are ignored; every row is returned.
@@ -37,14 +38,16 @@ BLOCKS = frozenset(
 OUTSIDE = frozenset("aside button dialog footer form head header menu nav select".split())
 ARTICLE = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark such text in any element.
+#: Words in a class, id or role that hint at such text in any element.
 OUTSIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|navigation|nav|navbar"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|navigation|nav|navbar"
     r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 #: Frequent words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     "a and are as at be by for from in is it not of on or that the this to was were with "
@@ -62,20 +65,33 @@ class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
     place: bool | None  # in an article, out of it, or unknown
+    doubtful: bool  # in an element whose name hints at other text
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "aria-hidden" and value.strip().lower() == "true" or name == "style" and NOT_SHOWN.search(value):
+            return True
+    return False
 
 
 def cut_blocks(html: str) -> Iterator[Block]:
     """The non-empty blocks of a page in order, white space collapsed."""
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
-    stack: list[tuple[str, bool | None]] = []  # open elements that decide a place, and those they stand in
+    stack: list[tuple[str, bool | None, bool]] = []  # open elements that decide a place, and what held around them
     place: bool | None = None
+    doubtful = False
 
     def finish() -> Iterator[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield Block(text, linked, place)
+            yield Block(text, linked, place, doubtful)
         parts.clear()
         linked = 0
 
@@ -101,21 +117,22 @@ def cut_blocks(html: str) -> Iterator[Block]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
                     yield from finish()
-                    place = stack[i][1]
+                    _, place, doubtful = stack[i]
                     del stack[i:]
                     break
-        elif tag == "body" or (tag in ARTICLE and place is False and not any(t in ARTICLE for t, _ in stack)):
-            stack.append((tag, None))  # an unclosed head or menu does not swallow the page
-            place = True if tag in ARTICLE else None
+        elif tag == "body" or (tag in ARTICLE and (doubtful or place is False) and not any(t in ARTICLE for t, *_ in stack)):
+            stack.append((tag, None, False))  # an unclosed head or menu does not swallow the page
+            place, doubtful = True if tag in ARTICLE else None, False
         else:
             attributes = token["attributes"]
-            named = attributes and (any(OUTSIDE_WORDS.search(" ".join(x)) for x in NAMES.findall(attributes)) or HIDDEN.search(attributes))
-            if tag in OUTSIDE or named:
+            named = bool(attributes) and any(OUTSIDE_WORDS.search(" ".join(x)) for x in NAMES.findall(attributes))
+            outside = tag in OUTSIDE or bool(attributes) and is_hidden(attributes)
+            if outside or named:
                 yield from finish()
-                stack.append((tag, place))
-                place = False
+                stack.append((tag, place, doubtful))
+                place, doubtful = False if outside else place, doubtful or named
             elif tag in ARTICLE or tag in BLOCKS and tag not in ("p", "li", "td", "tr", "th", "dd", "dt", "option"):
-                stack.append((tag, place))
+                stack.append((tag, place, doubtful))
                 place = True if tag in ARTICLE and place is not False else place
     parts.append(html[at:])
     yield from finish()
@@ -127,12 +144,14 @@ def judge(block: Block) -> bool | None:
         return False
     if block.linked > MOST_LINKED * len(block.text):
         return False
-    if block.place:
+    if block.place and not block.doubtful:
         return True
     if len(block.text) < SHORT:
         return None if block.linked == 0 else False
     words = block.text.lower().split()
     stops = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
+    if block.doubtful:
+        return True if stops >= LOW and len(block.text) >= LONG else None
     if stops >= HIGH or stops >= LOW and len(block.text) >= LONG:
         return True
     return None if stops >= LOW else False
@@ -153,7 +172,7 @@ def main_text(html: str | None) -> str:
     kept = []
     for i, (block, label) in enumerate(zip(blocks, labels)):
         if label is None:
-            near = sorted((abs(i - x[0]), not x[1]) for x in (before[i], after[i]) if x)  # of equally near ones, one in the article counts
+            near = sorted((abs(i - x[0]), not x[1]) for x in (before[i], after[i]) if x and blocks[x[0]].doubtful == block.doubtful)  # of equally near ones, one in the article counts
             label = bool(near) and not near[0][1]
         if label:
             kept.append(block.text)

@@ -22,6 +22,10 @@ STORY = "This is the story of the man that was in the town, and it is long enoug
         (f"<div><a href=x>Home</a> <a>News</a></div><div>{STORY}</div><p>Short.</p><div class='cookie-notice'>We use them</div>", f"{STORY}\n\nShort."),
         ("<article>a<div class=comments>me too</div><script>if (a<b) '</article>'</script><aside>ad</aside>b</article>", "a\n\nb"),
         (f"<div><p>{STORY}</p><p>Short.</p></div><article><a href=x>Next story</a></article>", f"{STORY}\n\nShort."),
+        ("<article><div style='overflow:hidden'>a</div><p class=overflow-hidden>b</p><p aria-hidden=false>c</p></article>", "a\n\nb\n\nc"),
+        ("<article>a<p hidden>b</p><p aria-hidden='true'>c</p><p style='color:red; display: none'>d</p></article>", "a"),
+        (f"<div class='page no-sidebar'><p>{STORY}</p><p>Short.</p></div>", f"{STORY}\n\nShort."),
+        (f"<div class='social'><h1>Title</h1><p>{STORY} {STORY}</p><p>Short.</p></div>", f"Title\n\n{STORY} {STORY}\n\nShort."),
         ("<nav>menu<article>never closed menu", "never closed menu"),
         ("<article>1 < 2 <p title='a>b'>x</p><!-- no --", "1 < 2\n\nx"),
     ],
