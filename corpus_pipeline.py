@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycompare.llm import decontamination, line_dedup, mixing, quality, simhash
-from staycompare.llm.storage import drop_documents, shared_folder
+from staycompare.llm.storage import ROW, by_row, drop_rows, number_rows, shared_folder
+from staycompare.sources.store import checkpoint
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,14 +29,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    return drop_documents(docs, simhash.group_documents(docs).filter("doc_id != component_id"))
+    """Of each group of near duplicates keep one document, that with the smallest id. A NULL id comes after all others."""
+    numbered = number_rows(docs)
+    groups = simhash.group_documents(by_row(numbered)).select(F.col("doc_id").alias(ROW), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    members = checkpoint(groups.join(numbered.select(ROW, "doc_id"), ROW).select(ROW, "component_id", place.alias("place")))
+    kept = members.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return drop_rows(numbered, members.join(kept, "component_id").filter("place != first"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    found = decontamination.find_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return drop_documents(docs, found.filter(decontamination.is_contaminated()))
+    numbered = number_rows(docs)
+    found = decontamination.find_benchmark(by_row(numbered), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return drop_rows(numbered, found.filter(decontamination.is_contaminated()).select(F.col("doc_id").alias(ROW)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,20 +5,38 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycompare.sources.store import shared_root
 
+ROW = "stored_row"
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under the session's checkpoint folder, which the whole cluster shares."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is not in `rejected`.
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` with a unique number each, stored, so that a row has the same number whenever it is read.
+
+    A doc_id can be NULL or repeated, so decisions about single rows go by this number.
+    """
+    stored = shared_folder(docs.sparkSession, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(stored)
+    return docs.sparkSession.read.parquet(stored)
+
+
+def by_row(numbered: DataFrame) -> DataFrame:
+    """The texts with their row numbers as doc_id."""
+    return numbered.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def drop_rows(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of `numbered` whose number is not in `rejected`, without their numbers.
 
-    The ids are stored first. Their size is then known, so Spark can leave the texts where they are if the list is short.
+    The numbers are stored first. Their size is then known, so Spark can leave the texts where they are if the list is short.
     """
-    stored = shared_folder(docs.sparkSession, "rejected")
-    rejected.select("doc_id").write.parquet(stored)
-    return docs.join(docs.sparkSession.read.parquet(stored), "doc_id", "left_anti").select(*docs.columns)
+    stored = shared_folder(numbered.sparkSession, "rejected")
+    rejected.select(ROW).write.parquet(stored)
+    return numbered.join(numbered.sparkSession.read.parquet(stored), ROW, "left_anti").drop(ROW)
