@@ -7,10 +7,15 @@ applies one operator to the whole table and returns its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycompare.llm import decontamination, html_text, language_model, line_dedup, mixing, neighbours, quality, simhash, substring_dedup, warc
+from staycompare.llm import (
+    centroids, decontamination, html_text, infilling, language_model, line_dedup, mixing, neighbours, quality, simhash, substring_dedup,
+    token_files, warc,
+)
 from staycompare.llm.storage import shared_folder
 
 
@@ -96,3 +101,27 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Search all embeddings for the 20 nearest of every twentieth one."""
     return neighbours.find_nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def make_infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, and rebuild the text from it."""
+    examples = infilling.restore_texts(infilling.fill_in_middle(table(spark, folder, "documents")))
+    return examples.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def store_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write all documents as token files in a new shared folder, and list what is read back from them.
+
+    `tokenizer` is the path of a tokenizer file; by default a byte-level one in the folder named by TOKENIZER_DIR.
+    """
+    files = shared_folder(spark, "tokens")
+    token_files.write_tokens(table(spark, folder, "documents"), files, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id)
+    return token_files.read_tokens(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def group_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings around eight centroids."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"))
