@@ -22,9 +22,9 @@ Names of special tokens within a text are ordinary text. Other columns are ignor
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,63 +34,88 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from staycompare.llm.arrays import Group, text_groups
+
 BLOCK_BYTES = 1 << 20
+GROUP_BYTES = 1 << 23  # texts are encoded about so many bytes at a time
 DICTIONARY_BYTES = 112_640
 SAMPLE_TEXTS = 2000  # the dictionary is trained on so many texts at most,
 SAMPLE_CHARS = 4096  # each of at most so many characters
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 1_000_000
 
 BLOCKS = """part int, number int, first_id long, last_id long, before long, tokens long, width int,
 dictionary string, doc_ids array<long>, counts array<long>, ends array<int>, data binary"""
 
 
+def members(*ranges: tuple[int, int]) -> np.ndarray:
+    """A table that says for each byte whether it lies in one of the ranges."""
+    found = np.zeros(256, bool)
+    for first, last in ranges:
+        found[first : last + 1] = True
+    return found
+
+
+LETTERS = members((65, 90), (97, 122))
+SIGNS = members(*[(c, c) for c in b".,;:!?"])
+PRINTED = members((0x21, 0x7E))
+# First bytes of characters that cannot be white space in any alphabet.
+SOLID = PRINTED | members((0xC3, 0xE0), (0xE4, 0xF4))
+
+
+def piece_starts(group: Group) -> np.ndarray:
+    """Places where a byte-level tokenizer starts a new word whatever stands around, that of each text included.
+
+    They are: a blank before a character, a sign behind a letter, and a character behind a single line break.
+    """
+    data = group.data
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == 32) & SOLID[data[1:]]
+    starts[1:-1] |= LETTERS[data[:-1]] & SIGNS[data[1:]]
+    starts[2:-1] |= PRINTED[data[:-2]] & (data[1:-1] == 10) & SOLID[data[2:]]
+    starts[group.offsets] = True
+    return np.flatnonzero(starts)
+
+
 class Encoder:
     """Serialized token ids of texts.
 
-    A byte-level tokenizer cuts a text into words before it looks up tokens, so each
-    different word is encoded once and remembered. Texts are cut only where such a tokenizer
-    always cuts; any other tokenizer gets whole texts.
+    A byte-level tokenizer cuts a text into words before it looks up tokens. So each different
+    piece of a text is encoded once and remembered. Any other tokenizer gets whole texts.
     """
 
-    # Before a blank that a word follows.
-    WORDS = re.compile(r"(?= \S)")
-    # Between a letter and a sign behind it, and after a single line break.
-    PIECES = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?])|(?<=\S\n)(?=\S)")
-
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         before = self.tokenizer.pre_tokenizer
         self.by_word = isinstance(before, pre_tokenizers.ByteLevel) and before.use_regex and not before.add_prefix_space and self.tokenizer.normalizer is None
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def serialize(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        self.known: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [self.serialize(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
-        """Encode words not seen before, from pieces that they share."""
-        if max(len(self.words), len(self.pieces)) > KNOWN_PIECES:
-            self.words.clear()
-            self.pieces.clear()
-        new = [(word, self.PIECES.split(word)) for word in words if word not in self.words]
-        pieces = list({piece for _, parts in new for piece in parts} - self.pieces.keys())
-        self.pieces.update(zip(pieces, self.encode_whole(pieces)))
-        self.words.update((word, b"".join(map(self.pieces.__getitem__, parts))) for word, parts in new)
-
-    def encode(self, text: str) -> bytes:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), f"<u{self.width}").tobytes()
+        ends = np.cumsum([0, *map(len, found)]) * self.width
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        new = [x for x in pieces if x not in self.known]
+        self.known.update(zip(new, self.encode_whole(new)))
+        return list(map(self.known.__getitem__, pieces))
+
+    def encode(self, group: Group) -> list[bytes]:
+        """The ids of each text of a group."""
+        if not len(group.data):
+            return [b""] * group.rows
         if not self.by_word:
-            return self.encode_whole([text])[0]
-        words = self.WORDS.split(text)
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.words.__getitem__, words))
+            return self.encode_whole([group.data[a:b].tobytes().decode() for a, b in pairwise(group.offsets.tolist())])
+        starts = piece_starts(group)
+        pieces = pa.Array.from_buffers(pa.string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(group.data)]).dictionary_encode()
+        encoded = pa.array(self.encode_pieces(pieces.dictionary.to_pylist()), pa.binary()).take(pieces.indices)
+        _, ends, ids = encoded.buffers()
+        ends, ids = np.frombuffer(ends, np.int32)[np.searchsorted(starts, group.offsets)], ids.to_pybytes()
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
 
 
 @lru_cache(maxsize=2)
@@ -101,9 +126,10 @@ def encoder(path: str) -> Encoder:
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary for the ids of short texts; empty if the sample is too small to train one."""
     short = docs.select("text").filter(F.char_length("text").between(1, SAMPLE_CHARS))
-    sample = [r.text for r in short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()]
+    sample = pa.array([r.text for r in short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()], pa.string())
+    encoded = [x for group in text_groups(sample, GROUP_BYTES) for x in encoder(tokenizer).encode(group)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [encoder(tokenizer).encode(text) for text in sample]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, encoded).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
@@ -119,7 +145,7 @@ def zstd_dictionary(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 def pack_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """Encode and compress documents in their order, and pack them into blocks."""
     encode, width = encoder(tokenizer).encode, encoder(tokenizer).width
-    end = encoder(tokenizer).serialize([end_id])
+    end = end_id.to_bytes(width, "little")
     compressor = zstandard.ZstdCompressor(dict_data=zstd_dictionary(dictionary), write_content_size=True)
     part, name = TaskContext.get().partitionId(), dictionary_hash(dictionary)
     number, before, size = 0, 0, 0
@@ -135,9 +161,10 @@ def pack_blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int,
         return pa.RecordBatch.from_pylist([row], schema=SCHEMA)
 
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            tokens = encode(text.as_py() or "") + end
-            ids.append(doc_id.as_py())
+        texts = (x for group in text_groups(batch["text"], GROUP_BYTES) for x in encode(group))
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
+            tokens = text + end
+            ids.append(doc_id)
             counts.append(len(tokens) // width)
             frames.append(compressor.compress(tokens))
             size += len(frames[-1])

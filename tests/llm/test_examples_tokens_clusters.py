@@ -8,11 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staycompare.llm import centroids, infilling, jobs, token_files
+from staycompare.llm.arrays import text_groups
 
 # Made-up texts: marks in the text, letters beside accents, one very long one, repeats and ids that repeat or are missing.
 TEXTS = [
@@ -77,8 +78,9 @@ def test_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
     marks = ["a", "Z", "é", "7", "²", ".", ",", "'", "s", " ", " ", "\n", "\t", "\x1c", "\x85", " ", "​", "́", "ll", "日"]
     chance = np.random.default_rng(5)
     texts = [t or "" for t in TEXTS] + ["".join(chance.choice(marks, chance.integers(1, 30))) for _ in range(3000)]
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    found = [x for group in text_groups(pa.array(texts, pa.string()), 500) for x in encoder.encode(group)]
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_files_give_back_every_document(spark, scratch, tokenizer_path, monkeypatch):
