@@ -22,6 +22,7 @@ Names of special tokens within a text are ordinary text. Other columns are ignor
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain, pairwise
@@ -120,13 +121,15 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
     return Encoder(path)
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary for the ids of short texts; empty if the sample is too small to train one."""
-    short = docs.select("text").filter(F.char_length("text").between(1, SAMPLE_CHARS))
-    sample = pa.array([r.text for r in short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()], pa.string())
+    step = max(1, docs.count() // SAMPLE_TEXTS)
+    short = docs.filter((F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0) & F.char_length("text").between(1, SAMPLE_CHARS))
+    sample = pa.array([r.text for r in short.select("text").limit(SAMPLE_TEXTS).collect()], pa.string())
     encoded = [x for group in text_groups(sample, GROUP_BYTES) for x in encoder(tokenizer).encode(group)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, encoded).as_bytes()
