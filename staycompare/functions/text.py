@@ -157,11 +157,24 @@ def normalize_hotel_name(c: Column | str) -> Column:
     return java_trim(bind(s, lambda v: F.when(v.contains("("), bracket_content(v)).otherwise(v)))
 
 
-# How a link's tag begins: lower-case a, closed at once or after a blank and more text of the line.
-LINK_START = r"</?a(?=>|\s.*>)"
+ONE_LINE_TAG = "<.*?>"
+
+
+def is_link_tag(tag: Column) -> Column:
+    """Whether a tag is ``<a>``, ``</a>`` or either with a blank and more behind the name, in lower case."""
+    inside = F.substring(tag, F.lit(2), F.length(tag) - 2)
+    name = F.when(inside.startswith("/"), F.substring(inside, F.lit(2), F.length(inside))).otherwise(inside)
+    return (name == "a") | name.rlike("^a\\s")
 
 
 def strip_html(c: Column | str) -> Column:
-    """Remove every one-line tag except lower-case anchors, then trim; NULL gives ''."""
-    # The first alternative puts link tags back, so the second sees only the others.
-    return F.coalesce(java_trim(F.regexp_replace(_col(c), f"({LINK_START})|<.*?>", "$1")), F.lit(""))
+    """Remove every one-line tag except links, then trim; NULL gives ''.
+
+    A tag runs from a ``<`` to the next ``>`` of its line, whatever stands between.
+    """
+    def between_and_links(text: Column) -> Column:
+        tags = F.regexp_extract_all(text, F.lit(ONE_LINE_TAG), F.lit(0))
+        kept = F.transform(tags, lambda tag: F.when(is_link_tag(tag), tag).otherwise(""))
+        return F.array_join(F.zip_with(F.split(text, ONE_LINE_TAG), kept, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    return F.coalesce(java_trim(bind(_col(c), between_and_links)), F.lit(""))

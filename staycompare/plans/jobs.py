@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staycompare.functions.scoring import offer_map, price_key, price_score, price_text
 from staycompare.functions.text import fold_text, normalize_hotel_name, normalize_search_key, strip_html
-from staycompare.operators import approx, catalog as cat, deals, listings as lst, recovery, reports, search
+from staycompare.operators import approx, catalog as cat, deals, known_prices, linkage, listings as lst, recovery, reports, search, text_search
 from staycompare.operators.masters import score_listing_rows
 from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels, with_norm_name
 from staycompare.plans.move import move_tables
@@ -304,6 +304,12 @@ def rate_price_deals(spark, source_dir, since: dt.date = DEALS_FROM):
     return deals.rate_price_deals(daily_lowest_price(spark, source_dir), since)
 
 
+def price_at_crawl(spark, source_dir):
+    """The price that was known for each raw listing row when it was crawled."""
+    listings = _src(spark, source_dir, "hotel_mapping", ["id", *LISTING_KEY, "crawled_at"])
+    return known_prices.price_at_crawl(listings, _src(spark, source_dir, "hotel_price_daily"))
+
+
 def price_spread_per_hotel(spark, source_dir):
     """Lowest against highest provider price of hotels with two priced offers."""
     return cat.price_spread(_ws(spark, source_dir).offers())
@@ -314,6 +320,12 @@ def star_mismatch_listings(spark, source_dir):
     return reports.star_mismatches(_ws(spark, source_dir).offers())
 
 
+def link_hotels_by_evidence(spark, source_dir):
+    """Listings linked to masters by name, street and stars together, with weights learned from the data."""
+    ws = _ws(spark, source_dir)
+    return linkage.link_by_evidence(ws.named_masters(), ws.named_listings())
+
+
 def unmatched_listings(spark, source_dir):
     """Prepared listings no master claims, with the first cause."""
     ws = _ws(spark, source_dir)
@@ -456,6 +468,13 @@ def search_zero_results(spark, source_dir):
     return search.zero_result_searches(ws.pages(), ws.table("search_request"))
 
 
+def search_hotels_by_text(spark, source_dir, k: int = TOP_K):
+    """The hotels whose name, address and description fit each logged free-text search best."""
+    ws = _ws(spark, source_dir)
+    weights, words = ws.word_index()
+    return text_search.search_hotels(weights, words, ws.table("hotel_search", ["search_id", "text"]), k)
+
+
 def answer_town_searches(spark, source_dir, aliases: dict[str, str] = SEARCHED_PLACES):
     """Answers to searches that failed because the user typed a town or an address."""
     ws = _ws(spark, source_dir)

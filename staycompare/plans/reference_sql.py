@@ -482,6 +482,33 @@ UNION ALL SELECT 'hotel_review', 'repeated_row', count(*) - (SELECT count(*) FRO
 UNION ALL SELECT 'hotel_review', 'orphan_key', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.domain_id = r.domain_id AND k.domain_hotel_id = r.domain_hotel_id)), count(*) FROM hotel_review r"""
 
 
+PRICE_AT_CRAWL_SQL = """SELECT m.id, q.price, q.price_date, q.quoted_at
+FROM hotel_mapping m LEFT JOIN LATERAL (
+  SELECT p.final_amount_min AS price, p.price_date, p.crawled_at AS quoted_at FROM hotel_price_daily p
+  WHERE p.domain_id = m.domain_id AND p.domain_hotel_id = m.domain_hotel_id AND p.final_amount_min > 0 AND p.crawled_at <= m.crawled_at
+  ORDER BY p.crawled_at DESC, p.price_date, p.final_amount_min LIMIT 1) q ON true"""
+
+
+def words_of(x: str) -> str:
+    return f"coalesce(regexp_extract_all({fold(x)}, '[\\p{{L}}\\p{{N}}]+'), [])"
+
+
+# Scores every hotel for every search.
+SEARCH_HOTELS_BY_TEXT_SQL = f"""WITH pages AS ({SEARCH_ALL_PAGES_SQL}), clean AS ({CLEAN_DESCRIPTIONS_SQL}),
+bags AS (
+  SELECT CAST(m.id AS VARCHAR) AS id, flatten([{words_of("name")} FOR i IN range(5)]) || {words_of("address")} || {words_of("clean")} AS words
+  FROM hotel_master m JOIN clean USING (id) WHERE CAST(m.id AS VARCHAR) IN (SELECT id FROM pages)),
+sizes AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM bags),
+counts AS (SELECT id, len(words) AS size, unnest(words) AS word FROM bags),
+postings AS (SELECT id, size, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS d FROM counts GROUP BY id, size, word),
+asked AS (SELECT DISTINCT search_id, unnest({words_of("text")}) AS word FROM hotel_search),
+scores AS (
+  SELECT search_id, id, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * size / mean)), 6) AS score
+  FROM asked JOIN postings USING (word), sizes GROUP BY search_id, id)
+SELECT search_id, CAST(row_number() OVER (PARTITION BY search_id ORDER BY score DESC, id) AS INTEGER) AS pos, id, score
+FROM scores WHERE score > 0 QUALIFY pos <= 10"""
+
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedup_listings": DEDUP_LISTINGS_SQL,
@@ -534,6 +561,8 @@ BY_JOB = {
     "cheapest_provider_share": CHEAPEST_PROVIDER_SHARE_SQL,
     "hotel_offers": HOTEL_OFFERS_SQL,
     "validate_sources": VALIDATE_SOURCES_SQL,
+    "price_at_crawl": PRICE_AT_CRAWL_SQL,
+    "search_hotels_by_text": SEARCH_HOTELS_BY_TEXT_SQL,
     "review_rating_summary": REVIEW_RATING_SUMMARY_SQL,
     "cheapest_hotels_by_date": CHEAPEST_HOTELS_BY_DATE_SQL,
 }

@@ -19,6 +19,7 @@ from staycompare.operators.catalog import match_offers, rank_listings
 from staycompare.operators.masters import master_names
 from staycompare.operators.matching import match_hotels, with_norm_name
 from staycompare.operators.search import all_pages
+from staycompare.operators.text_search import index_weights, index_words
 from staycompare.plans.refresh import input_fingerprint, run_refresh
 from staycompare.sources.raw import Sources
 from staycompare.sources.store import TableStore, shared_root
@@ -132,5 +133,15 @@ class Workspace:
             self.store.write(all_pages(catalog), "search_pages", partition_by=["province"], tag=tag)
         return self.store.read("search_pages")
 
+    def word_index(self) -> tuple[DataFrame, DataFrame]:
+        """The word weights of all searchable hotels and the words' own table, stored once per catalog version."""
+        pages = self.pages()
+        tag = self.build_version()
+        if (self.store.current("words") or (0, ""))[1] != tag:
+            hotels = pages.select("id").join(self.masters().select("id", "name", "address", "description"), "id")
+            self.store.write(index_weights(hotels), "word_weights", tag=tag)
+            self.store.write(index_words(self.store.read("word_weights")), "words", tag=tag)
+        return self.store.read("word_weights"), self.store.read("words")
+
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return self.sources.table(name, columns)

@@ -61,8 +61,12 @@ RAW = {
         "reviewed_at TIMESTAMP, content STRING"
     ),
     "search_request": _schema("request_id BIGINT, key STRING, page INT, requested_at TIMESTAMP"),
+    "hotel_search": _schema("search_id BIGINT, visitor_id BIGINT, text STRING, searched_at TIMESTAMP"),
 }
 
+# What visitors do is logged here; a refresh reads none of it.
+LOGS = ["search_request", "hotel_search"]
+
 LISTING_KEY = ["domain_id", "domain_hotel_id"]
 
 SERVICE_FLAGS = [
@@ -103,6 +107,7 @@ PAGES = _schema(
     "province STRING, page INT, pos INT, id STRING, provider STRING, name STRING, "
     "price STRING, rank DOUBLE, review BIGINT"
 )
+WORD_WEIGHTS = _schema("word STRING, id STRING, weight DOUBLE, highest DOUBLE, level INT")
 VALIDATION = _schema("source STRING, check STRING, bad_rows BIGINT, total_rows BIGINT")
 
 STORED = {
@@ -115,6 +120,7 @@ STORED = {
     "catalog_build": CATALOG,
     "quarantine": QUARANTINE,
     "search_pages": PAGES,
+    "word_weights": WORD_WEIGHTS,
     "validation": VALIDATION,
 }
 

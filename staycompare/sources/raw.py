@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staycompare.schemas import RAW
+from staycompare.schemas import LOGS, RAW
 
 
 def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
@@ -148,4 +148,4 @@ class Sources:
         """Where the sources that a refresh reads lie; logged searches do not feed it."""
         if self.base is None:
             return []
-        return [source_path(self.base, n) for n in sorted(RAW) if n != "search_request" and n not in self.tables]
+        return [source_path(self.base, n) for n in sorted(RAW) if n not in LOGS and n not in self.tables]

@@ -13,8 +13,11 @@ from staycompare.streaming import jobs as streams
 
 
 def copy_sources(small: str, scratch: str) -> str:
+    """A copy whose files can be replaced, also where the originals are read-only."""
     folder = os.path.join(scratch, "raw")
-    shutil.copytree(small, folder)
+    os.mkdir(folder)
+    for name in os.listdir(small):
+        shutil.copyfile(os.path.join(small, name), os.path.join(folder, name))
     return folder
 
 

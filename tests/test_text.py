@@ -77,6 +77,12 @@ def test_legacy_aliases(spark):
         ('<A HREF="x">up</A>', "up"),
         ("<script>f()</script>ok", "f()ok"),
         ("a <b\nc> d", "a <b\nc> d"),
+        ("<a b <i>x</i></a>", "<a b <i>x</a>"),
+        ("x<b <i>y", "xy"),
+        ("<a><abbr>t</abbr></a></a x><>1 < 2 > 3", "<a>t</a></a x>1  3"),
+        ("a > b < c", "a > b < c"),
+        (" \t<i></i> ", ""),
+        ("", ""),
         (None, ""),
     ],
 )
