@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staycompare.sources.store import shared_root
 
 ROW = "stored_row"
+PLACE = "stored_place"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -27,6 +28,21 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(stored)
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` with their place in the order of doc_id, as a number that no two rows share.
+
+    Where ids are unique they are the places. Otherwise the rows are sorted and stored with new
+    numbers, those without an id last and rows of one id in an order that depends on their texts.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(PLACE, F.col("doc_id").cast("long"))
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text").asc()]
+    stored = shared_folder(docs.sparkSession, "placed")
+    sorted_rows = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_rows.withColumn(PLACE, F.monotonically_increasing_id()).write.parquet(stored)
+    return docs.sparkSession.read.parquet(stored)
+
+
 def by_row(numbered: DataFrame) -> DataFrame:
     """The texts with their row numbers as doc_id."""
     return numbered.select(F.col(ROW).alias("doc_id"), "text")

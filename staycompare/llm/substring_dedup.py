@@ -15,16 +15,15 @@ document is factored against every block that can hold a match:
 3. The factors of a document come back to its text and their words are removed.
 
 Only hashes are shuffled, and each text moves once. Phrases are compared by 64
-bits of their anchor and 32 bits of their own.
+bits of their anchor and 64 bits of their own.
 
 Defined results: a NULL text has no words. A NULL doc_id comes after all others.
-Rows that repeat a doc_id are one document: they do not remove each other, and
-each is returned. Columns other than doc_id and text are ignored.
+Rows that repeat a doc_id are documents of their own, in an order that depends on
+their texts. Columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycompare.llm.arrays import anchored_runs, hash_words, mix, text_groups
+from staycompare.llm.storage import PLACE, with_place
 
 PHRASE = 20
 GRAM = 8
-LAST = 2**63 - 1
 
 RUNS = "block long, doc_id long, start int, size int, shift int, phrases binary, from_doc long, from_start int"
 FACTORS = "doc_id long, start int, n_words int, from_doc long, from_start int"
@@ -61,18 +60,17 @@ def cut_runs(batches: Iterator[pa.RecordBatch], phrase: int, gram: int) -> Itera
         for group in text_groups(batch["text"]):
             runs = anchored_runs(hash_words(group), phrase, gram)
             if len(runs.row):
-                tails = (runs.phrases >> np.uint64(32)).astype(np.uint32)
                 whole = np.add.reduceat(mix(runs.phrases + np.uint64(1)), runs.begin)
-                parts.append((ids[group.first + runs.row], runs.start, runs.size, runs.shift, runs.anchor, whole, tails))
+                parts.append((ids[group.first + runs.row], runs.start, runs.size, runs.shift, runs.anchor, whole, runs.phrases))
         if not parts:
             continue
-        doc, start, size, shift, anchor, whole, tails = map(np.concatenate, zip(*parts))
+        doc, start, size, shift, anchor, whole, hashes = map(np.concatenate, zip(*parts))
         first = firsts(mix(anchor + whole * np.uint64(31)) + shift.astype(np.uint64), doc, start)
         known = (doc != doc[first]) | (start != start[first])
         block = np.where(known, mix(doc.astype(np.uint64) + start.astype(np.uint64)), anchor).view(np.int64)
         kept = np.repeat(~known, size)
-        ends = np.concatenate([[0], np.cumsum(np.where(known, 0, size))]).astype(np.int32) * 4
-        phrases = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tails[kept])])
+        ends = np.concatenate([[0], np.cumsum(np.where(known, 0, size))]) * 8
+        phrases = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(hashes[kept])])
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(block), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
@@ -92,12 +90,12 @@ def match_block(runs: pa.Table, phrase: int) -> pa.RecordBatch:
     same[1:] = block[1:] == block[:-1]
     same[:-1] |= same[1:].copy()
     kept = np.flatnonzero(same & ~known)
-    tails = np.frombuffer(b"".join(runs["phrases"].take(pa.array(kept)).to_pylist()), np.uint32)
+    hashes = np.frombuffer(b"".join(runs["phrases"].take(pa.array(kept)).to_pylist()), np.uint64)
     n = size[kept].astype(np.int64)
     of = np.repeat(kept, n)
     step = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
     at = start[of] + step
-    keys = mix(block[of].view(np.uint64) + tails.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    keys = mix(block[of].view(np.uint64) + hashes * np.uint64(0x9E3779B97F4A7C15))
     first = firsts(keys + (shift[of] - step).astype(np.uint64), doc[of], at)
     from_doc, from_start = doc[of][first], at[first]
     hit = np.flatnonzero((from_doc != doc[of]) | (from_start != at))
@@ -144,9 +142,9 @@ def find_factors(docs: DataFrame, phrase: int = PHRASE, gram: int = GRAM) -> Dat
 
     Every window of `phrase` words that also starts earlier lies in a returned
     factor, and every factor is such windows. Factors of a document may overlap.
+    Each row needs a doc_id of its own.
     """
-    keyed = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "text")
-    runs = keyed.mapInArrow(lambda batches: cut_runs(batches, phrase, gram), RUNS)
+    runs = docs.select("doc_id", "text").mapInArrow(lambda batches: cut_runs(batches, phrase, gram), RUNS)
     return runs.repartition("block").sortWithinPartitions("block").mapInArrow(lambda batches: match_blocks(batches, phrase), FACTORS)
 
 
@@ -175,7 +173,8 @@ def remove_repeats(docs: DataFrame, phrase: int = PHRASE) -> DataFrame:
 
     Kept words are joined by single spaces.
     """
-    factors = find_factors(docs, phrase).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("factors"))
-    keyed = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "text")
-    cleaned = keyed.join(factors, "doc_id", "left").mapInArrow(remove_words, "doc_id long, n_words long, n_removed long, kept_text string")
-    return cleaned.withColumn("doc_id", F.expr(f"nullif(doc_id, {LAST})"))
+    docs = with_place(docs.select("doc_id", "text"))
+    keyed = docs.select(F.col(PLACE).alias("doc_id"), "text")
+    factors = find_factors(keyed, phrase).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("factors"))
+    joined = docs.join(factors.withColumnRenamed("doc_id", PLACE), PLACE, "left").select("doc_id", "text", "factors")
+    return joined.mapInArrow(remove_words, "doc_id long, n_words long, n_removed long, kept_text string")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from staycompare.llm import substring_dedup
 
 SCHEMA = "doc_id long, text string"
 LEAK = "the quick brown fox jumps over the lazy dog while seven wizards mix a potion of green tea and old honey"
@@ -21,3 +24,16 @@ def test_one_of_each_group_stays(spark, scratch):
     docs = spark.createDataFrame([(None, LEAK), (5, LEAK), (2, LEAK), (2, LEAK), (2, OTHER), (None, CLEAN), (None, CLEAN)], SCHEMA)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, LEAK), (2, OTHER), (None, CLEAN)], key=str)
+
+
+def test_lines_go_by_row(spark, scratch):
+    # Line 2 of one row without an id repeats an earlier line; that of the other does not.
+    docs = spark.createDataFrame([(1, f"{LEAK}\n{CLEAN}"), (None, f"one\n{LEAK}"), (None, f"two\n{OTHER}")], SCHEMA).withColumn("n_chars", F.lit(0).cast("long"))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, scratch)
+    assert {r.text for r in kept.collect()} == {f"{LEAK}\n{CLEAN}", "one", f"two\n{OTHER}"}
+
+
+def test_unique_words_around_a_common_passage_stay(spark):
+    # Each document has words of its own around a passage that is too short to be a repeat.
+    docs = spark.range(60_000).selectExpr("id doc_id", f"concat_ws(' ', transform(sequence(1, 14), x -> concat('a', id, x)), '{' '.join(LEAK.split()[:8])}', transform(sequence(1, 14), x -> concat('b', id, x))) text")
+    assert substring_dedup.remove_repeats(docs).filter("n_removed > 0").count() == 0
