@@ -65,7 +65,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove every line that occurs earlier in the corpus, exactly or with a few characters changed."""
+    """Remove every line that occurs earlier in the corpus, exactly or with one character changed."""
     cleaned = line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "removed_lines.*")
 
