@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staycompare.functions.scoring import offer_map, price_key, price_score, price_text
 from staycompare.functions.text import fold_text, normalize_hotel_name, normalize_search_key, strip_html
-from staycompare.operators import approx, catalog as cat, deals, known_prices, linkage, listings as lst, recovery, reports, search, text_search
+from staycompare.operators import approx, catalog as cat, deals, known_prices, linkage, listings as lst, price_history, recovery, reports, search, text_search
 from staycompare.operators.masters import score_listing_rows
 from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels, with_norm_name
 from staycompare.plans.move import move_tables
@@ -310,6 +310,16 @@ def price_at_crawl(spark, source_dir):
     return known_prices.price_at_crawl(listings, _src(spark, source_dir, "hotel_price_daily"))
 
 
+def price_levels(spark, source_dir):
+    """The dates on which a listing's price level changes, as opposed to daily ups and downs."""
+    return price_history.price_levels(daily_lowest_price(spark, source_dir))
+
+
+def cheapest_offer_history(spark, source_dir):
+    """Which offer of a hotel was the cheapest for a stay date, from when to when."""
+    return price_history.cheapest_offer_history(_src(spark, source_dir, "hotel_price_daily"), _ws(spark, source_dir).pairs())
+
+
 def price_spread_per_hotel(spark, source_dir):
     """Lowest against highest provider price of hotels with two priced offers."""
     return cat.price_spread(_ws(spark, source_dir).offers())

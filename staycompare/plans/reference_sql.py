@@ -489,6 +489,24 @@ FROM hotel_mapping m LEFT JOIN LATERAL (
   ORDER BY p.crawled_at DESC, p.price_date, p.final_amount_min LIMIT 1) q ON true"""
 
 
+# Looks up every listing's price at every moment at which any price of the hotel changed.
+CHEAPEST_OFFER_HISTORY_SQL = f"""WITH {MATCHED},
+quotes AS (
+  SELECT p.id, q.price_date, q.crawled_at AS seen, min(q.final_amount_min) AS price, domain_id, domain_hotel_id
+  FROM hotel_price_daily q JOIN pairs p USING (domain_id, domain_hotel_id) WHERE q.final_amount_min > 0 GROUP BY ALL),
+held AS (SELECT *, lead(seen) OVER (PARTITION BY id, price_date, {KEY} ORDER BY seen) AS ends FROM quotes),
+moments AS (SELECT DISTINCT id, price_date, seen AS moment FROM quotes),
+best AS (
+  SELECT id, price_date, moment, min((price, domain_id, domain_hotel_id)) AS offer
+  FROM moments JOIN held USING (id, price_date) WHERE seen <= moment AND (ends IS NULL OR ends > moment) GROUP BY ALL),
+changed AS (
+  SELECT * FROM (SELECT *, lag(offer) OVER (PARTITION BY id, price_date ORDER BY moment) AS before FROM best)
+  WHERE before IS DISTINCT FROM offer)
+SELECT id, price_date, moment AS from_at, lead(moment) OVER (PARTITION BY id, price_date ORDER BY moment) AS until_at,
+       offer[1] AS price, offer[2] AS domain_id, offer[3] AS domain_hotel_id
+FROM changed"""
+
+
 def words_of(x: str) -> str:
     return f"coalesce(regexp_extract_all({fold(x)}, '[\\p{{L}}\\p{{N}}]+'), [])"
 
@@ -561,6 +579,7 @@ BY_JOB = {
     "cheapest_provider_share": CHEAPEST_PROVIDER_SHARE_SQL,
     "hotel_offers": HOTEL_OFFERS_SQL,
     "validate_sources": VALIDATE_SOURCES_SQL,
+    "cheapest_offer_history": CHEAPEST_OFFER_HISTORY_SQL,
     "price_at_crawl": PRICE_AT_CRAWL_SQL,
     "search_hotels_by_text": SEARCH_HOTELS_BY_TEXT_SQL,
     "review_rating_summary": REVIEW_RATING_SUMMARY_SQL,

@@ -35,7 +35,7 @@ from staycompare.operators.masters import (
     prepare_service_scores,
 )
 from staycompare.sources.raw import Sources
-from staycompare.sources.store import TableStore
+from staycompare.sources.store import KeyedTables, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -147,3 +147,15 @@ def run_refresh(
         else:
             store.upsert(build, "catalog", TABLE_KEYS["catalog"], partition_by=["province"], tag=tag)
     return build
+
+
+def refresh_keyed(sources: Sources, tables: KeyedTables, compat: bool = False, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Run the refresh with all its tables in a keyed store, and return the catalog as stored there.
+
+    Matching reads the prepared tables back from the store. Appended rows replace stored ones of the
+    same key, so a repeated run changes nothing, and hotels of earlier runs stay in the catalog.
+    """
+    for name, table in prepare(sources, compat=compat, aliases=aliases).items():
+        tables.append(table, name)
+    tables.append(build_catalog(tables.read("masters"), tables.read("listings"), tables.read("service_scores"), compat=compat), "catalog")
+    return tables.read("catalog")

@@ -162,6 +162,26 @@ def merge_by_key(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(new.select(*old.columns))
 
 
+class KeyedTables:
+    """Tables in a keyed store behind a Spark connector.
+
+    ``fmt`` and ``options`` are the connector's; the option ``table`` names the table. The store
+    keeps one row per key: appending a row replaces the stored one of that key.
+    """
+
+    def __init__(self, spark: SparkSession, fmt: str, options: dict[str, str] | None = None):
+        self.spark, self.fmt, self.options = spark, fmt, options or {}
+
+    def append(self, df: DataFrame, name: str) -> None:
+        df.write.format(self.fmt).options(**self.options, table=name).mode("append").save()
+
+    def read(self, name: str) -> DataFrame:
+        """A stored table, with the columns and types declared for it if it is one of the refresh."""
+        df = self.spark.read.format(self.fmt).options(**self.options, table=name).load()
+        schema = STORED.get(name)
+        return df if schema is None else df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
 _CHANGE = re.compile(r"^c(\d{12})-([0-9A-Za-z_]+)-(\d+)\.[0-9a-f]+$")
 _BASE_TAG = re.compile(r"^upto(\d{12})_([0-9A-Za-z_]+)_(\d+)$")
 
