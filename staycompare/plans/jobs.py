@@ -9,13 +9,14 @@ then reads the committed tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycompare.functions.scoring import offer_map, price_key, price_score, price_text
 from staycompare.functions.text import fold_text, normalize_hotel_name, normalize_search_key, strip_html
-from staycompare.operators import approx, catalog as cat, deals, known_prices, linkage, listings as lst, price_history, recovery, reports, search, text_search
+from staycompare.operators import approx, catalog as cat, deals, demand, known_prices, linkage, listings as lst, price_history, recovery, reports, search, text_search, variety
 from staycompare.operators.masters import score_listing_rows
 from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels, with_norm_name
 from staycompare.plans.move import move_tables
@@ -491,6 +492,28 @@ def answer_town_searches(spark, source_dir, aliases: dict[str, str] = SEARCHED_P
     return recovery.answer_town_searches(ws.pages(), ws.table("search_request"), aliases)
 
 
+def varied_first_page(spark, source_dir, k: int = 5):
+    """A first page of hotels for each province that covers its whole range of stars, prices and areas."""
+    ws = _ws(spark, source_dir)
+    stars = ws.catalog().select("id", F.col("star_number").alias("stars"), variety.area("address").alias("area"))
+    prices = cat.lowest_hotel_price(ws.offers()).select("id", F.col("min_price").alias("price"))
+    return variety.varied_page(ws.pages().select("province", "id").join(stars, "id").join(prices, "id"), k)
+
+
+def demand_by_period(spark, source_dir):
+    """How many searches and different visitors each province had by hour, day, month and year.
+
+    The log is summarised in two portions, as it would be while it grows, and answered from the summary.
+    """
+    ws = _ws(spark, source_dir)
+    summary = demand.open_summary(TableStore(spark, f"{ws.store.root}-demand-{uuid.uuid4().hex}"))
+    searches = ws.table("hotel_search", ["search_id", "visitor_id", "searched_at"])
+    early = F.coalesce(F.col("searched_at") < F.lit(SPLIT_AT), F.lit(False))
+    for portion, part in enumerate([searches.filter(early), searches.filter(~early)]):
+        demand.add_searches(summary, portion, part, ws.table("shown_hotel", ["search_id", "hotel_id"]), ws.table("hotel_master", ["id", "province_id"]))
+    return demand.demand_by_period(summary)
+
+
 def top_hotels_per_province(spark, source_dir, k: int = TOP_K):
     """The best-value searchable hotels of every province."""
     return search.top_hotels(_ws(spark, source_dir).catalog(), k)

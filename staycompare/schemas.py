@@ -19,6 +19,7 @@ _TYPES = {
     "DATE": T.DateType(),
     "TIMESTAMP": T.TimestampType(),
     "BOOLEAN": T.BooleanType(),
+    "BINARY": T.BinaryType(),
     "ARRAY<MAP<STRING,STRING>>": T.ArrayType(T.MapType(T.StringType(), T.StringType())),
 }
 
@@ -62,10 +63,11 @@ RAW = {
     ),
     "search_request": _schema("request_id BIGINT, key STRING, page INT, requested_at TIMESTAMP"),
     "hotel_search": _schema("search_id BIGINT, visitor_id BIGINT, text STRING, searched_at TIMESTAMP"),
+    "shown_hotel": _schema("search_id BIGINT, pos INT, hotel_id BIGINT, price DOUBLE, opened_at TIMESTAMP"),
 }
 
 # What visitors do is logged here; a refresh reads none of it.
-LOGS = ["search_request", "hotel_search"]
+LOGS = ["search_request", "hotel_search", "shown_hotel"]
 
 LISTING_KEY = ["domain_id", "domain_hotel_id"]
 
@@ -108,6 +110,7 @@ PAGES = _schema(
     "price STRING, rank DOUBLE, review BIGINT"
 )
 WORD_WEIGHTS = _schema("word STRING, id STRING, weight DOUBLE, highest DOUBLE, level INT")
+DEMAND = _schema("place INT, hour BIGINT, portion INT, searches BIGINT, visitors BINARY")
 VALIDATION = _schema("source STRING, check STRING, bad_rows BIGINT, total_rows BIGINT")
 
 STORED = {

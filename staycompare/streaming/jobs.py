@@ -17,7 +17,7 @@ asks for and then stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycompare.functions.text import normalize_search_key
@@ -26,7 +26,7 @@ from staycompare.operators.listings import LISTING_COLUMNS, finish_listings, id_
 from staycompare.plans.workspace import Workspace
 from staycompare.schemas import LISTING_KEY, LISTINGS, RAW
 from staycompare.sources.raw import conform
-from staycompare.sources.store import ChangeLog
+from staycompare.sources.store import ChangeLog, checkpoint
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -115,6 +115,53 @@ def price_drops_stream(job: StreamJob) -> DataFrame:
     return price_drops(_keyed_stream(job, quotes.groupBy(*keys).agg(F.min("final_amount_min").alias("price")), keys))
 
 
+def silences(seen: DataFrame, days: int) -> DataFrame:
+    """(listing key, last_seen, back_at): where a listing's signs of life lie more than ``days`` apart.
+
+    ``seen`` has the first and last sign of each stretch of time that is no longer than ``days``. A
+    listing that did not come back counts once the latest sign of any listing is that much later.
+    """
+    following = F.lead("first").over(Window.partitionBy(*LISTING_KEY).orderBy("first"))
+    gaps = seen.select(*LISTING_KEY, F.col("last").alias("last_seen"), following.alias("back_at"))
+    latest = seen.agg(F.max("last").alias("latest"))
+    silent = F.unix_micros(F.coalesce("back_at", "latest")) - F.unix_micros("last_seen") > days * 86_400_000_000
+    return gaps.join(F.broadcast(latest), F.lit(True)).filter(silent).drop("latest")
+
+
+def silent_listings_stream(job: StreamJob, days: int = 60) -> DataFrame:
+    """Report listings without quotes for more than ``days``, and take a report back when a late quote ends it.
+
+    The state is the first and last quote of each listing in fixed stretches of ``days``, a few rows a
+    year. After each batch the silences that follow from it are compared with those reported, and only
+    new, changed and withdrawn ones are written. A silence can begin without a row of its listing, just
+    because others went on, so all listings are looked at.
+    """
+    stretch = F.floor(F.unix_micros("crawled_at") / (days * 86_400_000_000))
+    quotes = job.read("hotel_price_daily").groupBy(*LISTING_KEY, stretch.alias("stretch"))
+    agg = quotes.agg(F.min("crawled_at").alias("first"), F.max("crawled_at").alias("last"))
+    seen = ChangeLog(job.store, job.name + "_seen", [*LISTING_KEY, "stretch"], agg.schema)
+    key = [*LISTING_KEY, "last_seen"]
+    row = job.spark.createDataFrame([], "domain_id int, domain_hotel_id long, last_seen timestamp, back_at timestamp")
+    reports = ChangeLog(job.store, job.name, key, row.schema)
+
+    def on_quotes(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        seen.append(batch, "rows", batch_id)
+        found, reported = checkpoint(silences(seen.read(), days)), reports.read()
+        same = lambda a, b, columns: [a[c].eqNullSafe(b[c]) for c in columns]
+        new = found.join(reported, same(found, reported, row.columns), "left_anti")
+        withdrawn = reported.join(found, same(reported, found, key), "left_anti").select(*key)
+        if not (new.isEmpty() and withdrawn.isEmpty()):
+            reports.append(new, "rows", batch_id, deleted_keys=withdrawn)
+        for log in (seen, reports):
+            if log.pending() > job.compact_every:
+                log.compact("rows", batch_id)
+
+    run_stream(agg, job.checkpoint(), on_quotes)
+    return reports.read()
+
+
 def review_counts_stream(job: StreamJob) -> DataFrame:
     reviews = job.read("hotel_review").select("review_id", *LISTING_KEY)
     agg = reviews.groupBy(*LISTING_KEY).agg(F.count("review_id").alias("review"))
@@ -226,6 +273,11 @@ def stream_price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_drops_stream(StreamJob(spark, source_dir, "stream_price_drops"))
 
 
+def stream_silent_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings whose provider has stopped quoting prices, while quotes arrive."""
+    return silent_listings_stream(StreamJob(spark, source_dir, "stream_silent_listings"))
+
+
 def stream_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_counts_stream(StreamJob(spark, source_dir, "stream_review_counts"))
 

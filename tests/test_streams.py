@@ -3,7 +3,9 @@ exactly after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -57,7 +59,6 @@ def test_review_counts_stream(spark, odd, scratch):
 def test_search_counts_stream(spark, odd, scratch):
     got = run_in_two_rounds(spark, odd, scratch, ["search_request"], streams.search_counts_hourly_stream, "t3")
     req = spark.read.parquet(os.path.join(odd, "search_request.parquet")).collect()
-    from collections import Counter
     import unicodedata
 
     def key(k):
@@ -77,3 +78,31 @@ def test_listing_refresh_stream(spark, odd, scratch):
     sources = ["hotel_mapping", "hotel_url", "hotel_price_daily", "province", "provider", "hotel_review"]
     got = run_in_two_rounds(spark, odd, scratch, sources, streams.listing_refresh_stream, "t4", compact_every=2)
     assert spark_rows(got) == spark_rows(jobs.prepare_listings(spark, odd).select(*got.columns))
+
+
+def test_silent_listings_stream(spark, odd, scratch):
+    def expected(rows):
+        times = {}
+        for r in rows:
+            times.setdefault((r.domain_id, r.domain_hotel_id), set()).add(r.crawled_at)
+        latest, long = max(t for x in times.values() for t in x), dt.timedelta(days=60)
+        found = Counter()
+        for key, seen in times.items():
+            seen = sorted(seen)
+            for last, back in zip(seen, [*seen[1:], None]):
+                if (back or latest) - last > long:
+                    found[*key, last, back] += 1
+        return found
+
+    job = lambda: streams.silent_listings_stream(streams.StreamJob(spark, odd, "t5", stream_dir=scratch, files_per_batch=1, compact_every=2))
+    staged = split_source(odd, scratch, "hotel_price_daily", 4)
+    arrive(staged[:2])
+    half = spark_rows(job())
+    assert half == expected(spark.read.parquet(f"{scratch}/hotel_price_daily-*.parquet").collect())
+    arrive(staged[2:])
+    whole = expected(spark.read.parquet(f"{odd}/hotel_price_daily.parquet").collect())
+    assert spark_rows(job()) == whole and half - whole  # late quotes took reports back
+    log = streams.StreamJob(spark, odd, "t5", stream_dir=scratch).store
+    written = lambda: sorted(os.listdir(log.table_dir("t5").removeprefix("file:") + "/_changes"))
+    before = written()
+    assert spark_rows(job()) == whole and written() == before
