@@ -150,11 +150,15 @@ def document_scores(field: Field, lines: Lines) -> np.ndarray:
 
 
 def fit_labelled(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Field:
-    """Fit on at most `sample_docs` documents with a 0 or 1 in `labels.quality`, picked by a hash of doc_id."""
+    """Fit on at most `sample_docs` documents with a 0 or 1 in `labels.quality`, picked by a hash of doc_id.
+
+    Without any such document nothing is learned, and every text scores 0.5.
+    """
     picked = labels.filter("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "quality").toArrow()
     if sample.num_rows == 0:
-        raise ValueError("no labelled documents to learn from")
+        (nothing,) = text_groups(pa.array([""]))
+        return fit(line_features(nothing), np.zeros(1), steps=0)
     parts = [line_features(group) for group in text_groups(sample["text"].combine_chunks())]
     return fit(Lines(*map(np.concatenate, zip(*parts))), sample["quality"].to_numpy())
 

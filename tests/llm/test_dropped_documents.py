@@ -37,3 +37,16 @@ def test_unique_words_around_a_common_passage_stay(spark):
     # Each document has words of its own around a passage that is too short to be a repeat.
     docs = spark.range(60_000).selectExpr("id doc_id", f"concat_ws(' ', transform(sequence(1, 14), x -> concat('a', id, x)), '{' '.join(LEAK.split()[:8])}', transform(sequence(1, 14), x -> concat('b', id, x))) text")
     assert substring_dedup.remove_repeats(docs).filter("n_removed > 0").count() == 0
+
+
+def test_without_labels_every_document_stays(spark, scratch):
+    spark.createDataFrame([(9, 1), (1, None)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(1, LEAK), (2, None), (3, ""), (None, CLEAN)], SCHEMA)
+    assert corpus_pipeline.keep_good_documents(spark, docs, scratch).count() == 4
+    assert corpus_pipeline.keep_good_documents(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_pipeline_over_empty_tables(spark, scratch):
+    for name, schema in [("documents", f"{SCHEMA}, lang string, source string, n_chars long"), ("labels", "doc_id long, quality int"), ("benchmark", "item_id long, text string")]:
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
