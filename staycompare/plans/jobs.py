@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staycompare.functions.scoring import offer_map, price_key, price_score, price_text
 from staycompare.functions.text import fold_text, normalize_hotel_name, normalize_search_key, strip_html
-from staycompare.operators import approx, catalog as cat, deals, demand, known_prices, linkage, listings as lst, price_history, recovery, reports, search, text_search, variety
+from staycompare.operators import approx, catalog as cat, comments, deals, demand, known_prices, linkage, listings as lst, price_history, recovery, reports, search, text_search, variety, visitors
 from staycompare.operators.masters import score_listing_rows
 from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels, with_norm_name
 from staycompare.plans.move import move_tables
@@ -29,6 +29,7 @@ from staycompare.sources.store import TableStore
 SEARCH_KEY, SEARCH_PAGE = "Hà Nội", 0
 TOP_K = 10
 FUZZY_K = 1
+RECOMMENDED = 5
 CASCADE_MAX = 2
 # Listings crawled from this instant (UTC) on form the "new" build of the incremental jobs.
 SPLIT_AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -514,6 +515,29 @@ def demand_by_period(spark, source_dir):
     return demand.demand_by_period(summary)
 
 
+def recommend_hotels(spark, source_dir, k: int = RECOMMENDED):
+    """For each opened hotel the others that the same visitors opened, best first."""
+    searches = _src(spark, source_dir, "hotel_search", ["search_id", "visitor_id"])
+    shown = _src(spark, source_dir, "shown_hotel", ["search_id", "hotel_id", "opened_at"])
+    opened = visitors.opened_hotels(searches, shown, _src(spark, source_dir, "hotel_master", ["id"]))
+    return visitors.recommend_hotels(opened, k)
+
+
+def learn_hotel_appeal(spark, source_dir):
+    """How likely visitors open each hotel, freed from the advantage of a high place on the page."""
+    return visitors.learn_hotel_appeal(_src(spark, source_dir, "shown_hotel"))
+
+
+def telling_phrases(spark, source_dir):
+    """The phrases that set each hotel apart in its guests' comments."""
+    return comments.telling_phrases(_src(spark, source_dir, "guest_comment"), _ws(spark, source_dir).pairs())
+
+
+def estimate_guest_ratings(spark, source_dir, since: dt.datetime = SPLIT_AT):
+    """The rating that the text of each comment from an instant on stands for, learned from earlier ones."""
+    return comments.estimate_ratings(_src(spark, source_dir, "guest_comment"), since)
+
+
 def top_hotels_per_province(spark, source_dir, k: int = TOP_K):
     """The best-value searchable hotels of every province."""
     return search.top_hotels(_ws(spark, source_dir).catalog(), k)

@@ -527,6 +527,20 @@ SELECT search_id, CAST(row_number() OVER (PARTITION BY search_id ORDER BY score
 FROM scores WHERE score > 0 QUALIFY pos <= 10"""
 
 
+RECOMMEND_HOTELS_SQL = """WITH opened AS (
+  SELECT DISTINCT visitor_id, hotel_id FROM shown_hotel JOIN hotel_search USING (search_id)
+  WHERE opened_at IS NOT NULL AND visitor_id IS NOT NULL AND hotel_id IN (SELECT id FROM hotel_master)),
+sizes AS (SELECT hotel_id, count(*) AS n FROM opened GROUP BY hotel_id),
+pairs AS (
+  SELECT a.hotel_id, b.hotel_id AS other_id, count(*) AS common FROM opened a JOIN opened b USING (visitor_id)
+  WHERE a.hotel_id <> b.hotel_id GROUP BY ALL HAVING count(*) >= 2),
+scored AS (
+  SELECT p.*, common / (x.n + y.n - common) AS score
+  FROM pairs p JOIN sizes x ON x.hotel_id = p.hotel_id JOIN sizes y ON y.hotel_id = other_id)
+SELECT hotel_id, CAST(row_number() OVER (PARTITION BY hotel_id ORDER BY score DESC, common DESC, other_id) AS INTEGER) AS pos, other_id, common, score
+FROM scored QUALIFY pos <= 5"""
+
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedup_listings": DEDUP_LISTINGS_SQL,
@@ -584,4 +598,5 @@ BY_JOB = {
     "search_hotels_by_text": SEARCH_HOTELS_BY_TEXT_SQL,
     "review_rating_summary": REVIEW_RATING_SUMMARY_SQL,
     "cheapest_hotels_by_date": CHEAPEST_HOTELS_BY_DATE_SQL,
+    "recommend_hotels": RECOMMEND_HOTELS_SQL,
 }

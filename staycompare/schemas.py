@@ -64,10 +64,14 @@ RAW = {
     "search_request": _schema("request_id BIGINT, key STRING, page INT, requested_at TIMESTAMP"),
     "hotel_search": _schema("search_id BIGINT, visitor_id BIGINT, text STRING, searched_at TIMESTAMP"),
     "shown_hotel": _schema("search_id BIGINT, pos INT, hotel_id BIGINT, price DOUBLE, opened_at TIMESTAMP"),
+    "guest_comment": _schema(
+        "comment_id BIGINT, domain_id INT, domain_hotel_id BIGINT, language STRING, rating DOUBLE, "
+        "written_at TIMESTAMP, text STRING"
+    ),
 }
 
-# What visitors do is logged here; a refresh reads none of it.
-LOGS = ["search_request", "hotel_search", "shown_hotel"]
+# What visitors do and guests write is logged here; a refresh reads none of it.
+LOGS = ["search_request", "hotel_search", "shown_hotel", "guest_comment"]
 
 LISTING_KEY = ["domain_id", "domain_hotel_id"]
 

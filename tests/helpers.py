@@ -12,7 +12,7 @@ import duckdb
 
 SOURCES = [
     "province", "provider", "hotel_master", "hotel_mapping", "hotel_url", "hotel_price_daily",
-    "hotel_service", "hotel_quality", "hotel_review", "search_request", "hotel_search",
+    "hotel_service", "hotel_quality", "hotel_review", "search_request", "hotel_search", "shown_hotel",
 ]
 
 
