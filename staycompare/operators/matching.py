@@ -7,7 +7,7 @@ a province. Candidates come from equi-joins on signatures that any two names
 within distance ``k`` are guaranteed to share, and each candidate is then
 verified with Spark's bounded ``levenshtein``:
 
-* Names of at most ``SHORT_NAME`` characters (on the master side) use their
+* Names of at most ``SHORT_NAME[k]`` characters (on the master side) use their
   deletion neighbourhood: every string obtained by deleting up to ``k``
   characters. Two names within distance ``k`` always share one, and a shared
   one implies distance at most ``2k``, so candidates are few even for generic
@@ -30,8 +30,9 @@ from staycompare.operators.masters import FIRST_PROVINCE, LAST_PROVINCE
 from staycompare.schemas import LISTING_KEY
 from staycompare.sources.store import ensure_checkpoint_dir
 
-# Longest master name matched by deletion neighbourhood, for distances 1 and 2.
-SHORT_NAME = 40
+# Longest master name matched by deletion neighbourhood, by distance. A name of 40 characters has
+# 41 variants at distance 1, but 821 at distance 2, where one of 12 has 79.
+SHORT_NAME = {1: 40, 2: 12}
 
 
 def matchable(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -134,7 +135,7 @@ def similar_names(left: DataFrame, right: DataFrame, group: list[str], k: int) -
     is found, so only true pairs are shuffled to drop repeats.
     """
     llen, rlen = F.length("left_name"), F.length("right_name")
-    short = SHORT_NAME if k <= 2 else 0
+    short = SHORT_NAME.get(k, 0)
     out = [*group, "left_name", "right_name"]
 
     # Short names: shared deletion variant.
