@@ -3,11 +3,12 @@
 1. Targets: the sources, in code point order with NULL last, share the total size
    by repeating weights. A source is repeated at most `most` times; what it cannot
    supply is shared among the others by weight.
-2. Rates: of all ways to weight the documents of a source, take the one closest to
-   leaving them as they are (least relative entropy) that gives the target number of
-   words and keeps the mean length of a document. Its rates are exp(a + b * length),
-   and a and b solve a convex dual problem by Newton iterations. Lengths are counted
-   first, so an iteration reads a row per source and length, not per document.
+2. Rates: of all ways to repeat or thin out the documents of a source, take the one that
+   gives the target number of words, repeats none more than `most` times and is closest to
+   leaving every document as it is (least relative entropy). Its rates are exp(tilt * length), at
+   most `most`: long documents, which bring a source to its target by few changes, change
+   more than short ones. The tilts solve a convex dual problem by Newton iterations. Lengths
+   are counted first, so an iteration reads a row per source and length, not per document.
 3. Copies: rates become whole copies, long documents first. What rounding leaves over
    in one length class is made up in the next shorter one, so that a source ends
    within about one short document of its target. Which documents of a class get the
@@ -19,11 +20,12 @@ repeat a doc_id get the same number of copies each. Other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycompare.sources.store import checkpoint
@@ -31,7 +33,7 @@ from staycompare.sources.store import checkpoint
 WEIGHTS = (5, 2, 1)
 MOST = 3
 BUCKETS = 1024
-STEPS = 40
+STEPS = 60
 TOLERANCE = 1e-6
 
 
@@ -61,40 +63,47 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return sources.select("source", "source_size", F.least(most * F.col("source_size"), F.col("weight") * first_open).cast("double").alias("target"))
 
 
-def balance(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source a, b and its mean length: the rate of a document is exp(a + b * size / mean)."""
+def document_rate(length: Column, most: int) -> Column:
+    """How often a document is taken on average; `length` is its size over the mean of its source."""
+    return F.least(F.lit(float(most)), F.exp(F.col("tilt") * length))
+
+
+def balance(sized: DataFrame, targets: DataFrame, most: int = MOST) -> DataFrame:
+    """For each source with words its mean length and its tilt.
+
+    The words taken grow with the tilt. Newton steps on their logarithm are kept between the
+    nearest tilts known to give too few (low) and too many words (high).
+    """
     lengths = sized.filter("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
-    means = lengths.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
-    wanted = targets.select("source", F.try_divide("target", "source_size").alias("ratio"))
+    means = lengths.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"), F.min("size").alias("least"))
     same = lambda right: F.col("l.source").eqNullSafe(F.col(f"{right}.source"))
-    lengths = checkpoint(
-        lengths.alias("l").join(means.alias("m"), same("m")).join(wanted.alias("w"), same("w")).select("l.source", "n", "mean", "ratio", (F.col("size") / F.col("mean")).alias("z"))
+    lengths = checkpoint(lengths.alias("l").join(means.alias("m"), same("m")).select("l.source", "n", (F.col("size") / F.col("mean")).alias("z")))
+    full = F.col("target") >= most * F.col("source_size") * (1 - TOLERANCE)
+    high = math.log(most) * F.col("mean") / F.col("least")  # here every document is taken `most` times
+    dual = means.alias("l").join(targets.alias("t"), same("t")).select(
+        "l.source", "mean", (F.col("target") / F.col("mean")).alias("wanted"),
+        F.when(full, high).otherwise(0.0).alias("tilt"), F.lit(None).cast("double").alias("low"), high.alias("high"),
     )
-    dual = checkpoint(lengths.groupBy("source").agg(F.first("mean").alias("mean"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b")))
+    dual = checkpoint(dual)
+    z, rate = F.col("z"), document_rate(F.col("z"), most)
+    total, slope, miss, newton = (F.col(c) for c in ("total", "slope", "miss", "newton"))
     for _ in range(STEPS):
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * F.col("z"))
-        sums = (
-            lengths.alias("l").join(dual.alias("d"), same("d"))
-            .groupBy("l.source")
-            .agg(
-                F.first("d.mean").alias("mean"), F.first("a").alias("a"), F.first("b").alias("b"), F.sum("n").alias("n"),
-                F.sum(rate).alias("h0"), F.sum(rate * F.col("z")).alias("h1"), F.sum(rate * F.col("z") * F.col("z")).alias("h2"),
-                F.sum(rate - F.col("n") * F.col("ratio")).alias("g0"), F.sum((rate - F.col("n") * F.col("ratio")) * F.col("z")).alias("g1"),
-            )
+        sums = lengths.alias("l").join(dual.alias("d"), same("d")).groupBy("l.source").agg(
+            *[F.first(f"d.{c}").alias(c) for c in ("mean", "wanted", "tilt", "low", "high")],
+            F.sum(F.col("n") * z * rate).alias("total"), F.sum(F.when(rate < most, F.col("n") * z * z * rate)).alias("slope"),
         )
-        det = F.col("h0") * F.col("h2") - F.col("h1") * F.col("h1")
-        flat = det <= 1e-9 * F.col("h0") * F.col("h2")  # all documents of one length: b has no effect
-        dual = checkpoint(
-            sums.select(
-                "source", "mean",
-                (F.col("a") - F.when(flat, F.col("g0") / F.col("h0")).otherwise((F.col("h2") * F.col("g0") - F.col("h1") * F.col("g1")) / det)).alias("a"),
-                (F.col("b") - F.when(flat, 0.0).otherwise((F.col("h0") * F.col("g1") - F.col("h1") * F.col("g0")) / det)).alias("b"),
-                (F.greatest(F.abs("g0"), F.abs("g1")) / F.col("n")).alias("miss"),
-            )
+        moved = (
+            sums.withColumn("miss", F.ln(total / F.col("wanted")))
+            .withColumn("low", F.when(miss <= 0, F.col("tilt")).otherwise(F.col("low")))
+            .withColumn("high", F.when(miss >= 0, F.col("tilt")).otherwise(F.col("high")))
+            .withColumn("newton", F.col("tilt") - F.try_divide(miss * total, slope))
         )
+        between = (newton < F.col("high")) & F.coalesce(newton > F.col("low"), F.lit(True))
+        step = F.when(between, newton).otherwise((F.coalesce("low", F.col("high") - 1) + F.col("high")) / 2)
+        dual = checkpoint(moved.select("source", "mean", "wanted", F.when(F.abs(miss) < TOLERANCE, F.col("tilt")).otherwise(step).alias("tilt"), "low", "high", F.abs(miss).alias("miss")))
         if (dual.agg(F.max("miss")).first()[0] or 0.0) < TOLERANCE:
             break
-    return dual.select("source", "mean", "a", "b")
+    return dual.select("source", "mean", "tilt")
 
 
 def round_copies(classes: pd.DataFrame, most: int) -> pd.DataFrame:
@@ -119,10 +128,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     )
     targets = checkpoint(source_targets(sized, weights, most))
     same = lambda left, right: F.col(f"{left}.source").eqNullSafe(F.col(f"{right}.source"))
-    rate = F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean"))
+    rate = document_rate(F.col("size") / F.col("mean"), most)
     classes = (
         sized.groupBy("source", "length", "bucket", "size").agg(F.count("*").alias("n")).alias("s")
-        .join(balance(sized, targets).alias("r"), same("s", "r"), "left")
+        .join(balance(sized, targets, most).alias("r"), same("s", "r"), "left")
         .groupBy("s.source", "length", "bucket")
         .agg(F.sum(F.col("n") * F.col("size")).alias("words"), F.sum(F.coalesce(F.col("n") * F.col("size") * rate, F.lit(0.0))).alias("wanted"))
     )
