@@ -8,7 +8,8 @@ every place.
 
 The benchmark is indexed in parts of bounded size. Each part is broadcast, and
 all documents pass through all parts, so no row of either table is left out and
-documents are neither shuffled nor paired.
+documents are neither shuffled nor paired. Between two parts the documents are
+stored, so a task holds one part at a time.
 
 Words are runs of letters and digits, A-Z read as a-z, all characters beyond
 ASCII counting as letters. Defined results: a NULL text has no words and an item
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycompare.llm.arrays import Words, anchored_runs, hash_words, rolling, text_groups
+from staycompare.sources.store import checkpoint
 
 PHRASE = 13
 GRAM = 5
@@ -172,6 +174,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, phrase: int = PHRASE,
     for i in range(parts):
         part = spark.sparkContext.broadcast(Part(entries.filter(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == i).toArrow()))
         found = found.mapInArrow(lambda batches, part=part, last=i == parts - 1: find_part(batches, part, phrase, gram, last), FOUND)
+        if i < parts - 1:
+            found = checkpoint(found)
+            part.unpersist()
     return found.select("doc_id", "n_words", "n_hit", "items")
 
 

@@ -8,7 +8,8 @@ writer stores the records, so archives can lie in any store that Spark reaches.
 Reading: archives are read as whole files, plain or as gzip members. Each record is
 checked: its headers, length, end marker and payload digest. After a failed check the
 reader searches for the next version line or gzip member that passes the checks,
-goes on from there, and returns the bytes in between as one row of type `gap`.
+goes on from there, and returns the bytes in between as one row of type `gap`. Of a
+damaged gzip member the sound records before the damage are returned too.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 END = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+#: Bytes of a gzip member that are unpacked at a time.
+PIECE = 1 << 16
 #: Pages in one archive file, which one task reads whole.
 FILE_RECORDS = 2_000
 
@@ -143,16 +146,32 @@ def salvage_records(data: bytes) -> Iterator[dict]:
         at = end
 
 
-def read_member(data: bytes, at: int) -> tuple[int, bytes]:
-    """The content of the gzip member at a place and where it ends."""
-    member = zlib.decompressobj(31)
-    try:
-        content = member.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError(f"damaged gzip member: {error}") from error
-    if not member.eof:
-        raise ValueError("gzip member does not end")
-    return len(data) - len(member.unused_data), content
+def read_member(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """Where the gzip member at a place ends, its content and what is wrong with it.
+
+    Of a damaged member the content before the damage is returned; where it ends is then unknown (-1).
+    """
+    member, content = zlib.decompressobj(31), []
+    for begin in range(at, len(data), PIECE):
+        piece, before = data[begin : begin + PIECE], member.copy()
+        try:
+            content.append(member.decompress(piece))
+        except zlib.error as error:
+            try:
+                for byte in piece:
+                    content.append(before.decompress(bytes([byte])))
+            except zlib.error:
+                return -1, b"".join(content), f"damaged gzip member: {error}"
+        if member.eof:
+            return begin + len(piece) - len(member.unused_data), b"".join(content), None
+    return -1, b"".join(content), "gzip member does not end"
+
+
+def next_member(data: bytes, at: int) -> int:
+    """Where the next sound gzip member begins."""
+    while (at := data.find(MEMBER, at)) >= 0 and read_member(data, at)[2]:
+        at += 1
+    return len(data) if at < 0 else at
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -162,19 +181,13 @@ def salvage(data: bytes) -> Iterator[dict]:
         return
     at = 0
     while at < len(data):
-        try:
-            end, content = read_member(data, at)
-            for record in salvage_records(content):
+        end, content, problem = read_member(data, at)
+        if problem:
+            end = next_member(data, at + 1)
+        for record in salvage_records(content):
+            if not problem or record["record_type"] != "gap":
                 yield record | {"offset": at, "n_bytes": end - at}
-        except ValueError as error:
-            end, problem = data.find(MEMBER, at + 1), str(error)
-            while end >= 0:
-                try:
-                    read_member(data, end)
-                    break
-                except ValueError:
-                    end = data.find(MEMBER, end + 1)
-            end = len(data) if end < 0 else end
+        if problem:
             yield {"offset": at, "n_bytes": end - at, "record_type": "gap", "problem": problem}
         at = end
 

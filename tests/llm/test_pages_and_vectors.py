@@ -67,6 +67,19 @@ def test_salvage(zipped):
     assert gaps == [damaged, b"garbage", parts[4][:-30]]
 
 
+def test_records_before_the_damage_of_a_gzip_member():
+    """Deliberately cut and overwritten files of one gzip member with many records."""
+    rnd = random.Random(3)
+    parts = [record(f"r{i}", rnd.randbytes(900)) for i in range(300)]
+    data = gzip.compress(b"".join(parts))
+    half = len(data) // 2
+    for damaged in (data[:-20], data[:half], data[:half] + b"?" * 40 + data[half + 40 :]):
+        found = list(warc.salvage(damaged))
+        sound = [r["record_id"] for r in found if r["record_type"] != "gap"]
+        assert sound == [f"<r{i}>" for i in range(len(sound))] and len(sound) >= (295 if damaged == data[:-20] else 140)
+        assert [(r["offset"], r["n_bytes"]) for r in found if r["record_type"] == "gap"] == [(0, len(damaged))]
+
+
 def test_nearest_vectors(spark):
     rnd = np.random.default_rng(3)
     vectors = [(i, (rnd.standard_normal(12) * (1 + i % 3)).tolist()) for i in range(600)]
