@@ -136,6 +136,17 @@ def test_repeated_lines(spark, steps, longest):
     assert near and {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_long_lines_may_differ_by_more_edits(spark):
+    rnd = random.Random(3)
+    lines = {n: "".join(rnd.choices("abcdefgh", k=n)) for n in (60, 120, 300)}
+    # No two copies have an edit in common.
+    changed = lambda text, edits: "".join("?" + c if i in range(edits, 11 * edits, 10) else c for i, c in enumerate(text))
+    copies = [changed(line, edits) for line in lines.values() for edits in (1, 2, 3, 4)]
+    docs = spark.createDataFrame([(1, "\n".join(lines.values())), (2, "\n".join(copies))], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}[2].split("\n")
+    assert [(len(x) - x.count("?"), x.count("?")) for x in kept] == [(60, 2), (60, 3), (60, 4), (120, 3), (120, 4), (300, 4)]
+
+
 def test_benchmark_passages(spark, docs, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     fold = lambda text: [w.translate({c: c + 32 for c in range(65, 91)}) for w in word.findall(text or "")]
