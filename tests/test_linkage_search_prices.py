@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,11 @@ def test_search_reads_only_a_part_of_common_words(spark):
         best = sorted((-s, h) for h, s in scores.items() if s > 0)[:5]
         got = sorted((r.pos, r.id, r.score) for r in found if r.search_id == i)
         assert [(h, -s) for s, h in best] == [(h, pytest.approx(s, abs=2e-6)) for _, h, s in got]
+    # The same answers come from many small parts, and no part passes on more than its best.
+    searches = spark.createDataFrame(list(enumerate(texts)), "search_id int, text string")
+    assert sorted(text_search.search_hotels(weights, words, searches, 5, 9000, 2).collect()) == sorted(found)
+    asked = pa.table({"query": ["khach san"], "words": [["khach", "san"]], "floor": [0.0]})
+    assert len(text_search.best_hotels(asked, weights.select("word", "id", "weight").toArrow(), 5)) == 5
 
 
 def test_prices_of_a_listing_spread_over_many_tasks(spark):
