@@ -32,6 +32,8 @@ from staycompare.llm.arrays import BASE, mix, powers
 from staycompare.llm.storage import PLACE, shared_folder, with_place
 
 STEPS = (20, 100, 250)  # lines of 20 characters may differ by one edit, those of 100 by two, those of 250 by three
+MARKS = 1 << 25  # bits that hashes of wanted lines are spread over: 4 MB
+PART = 1 << 15  # bits in one of Spark's bitmaps
 
 
 class Lines:
@@ -86,13 +88,35 @@ def line_groups(batch: pa.RecordBatch, least_chars: int, limit: int = 1 << 20) -
         yield np.array(ids), Lines(texts, least_chars)
 
 
-def list_lines(batches: Iterator[pa.RecordBatch], least_chars: int, with_text: bool) -> Iterator[pa.RecordBatch]:
+def list_lines(batches: Iterator[pa.RecordBatch], least_chars: int, marks: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every line; with `marks` only of marked lines, and with their texts."""
     for batch in batches:
         for ids, lines in line_groups(batch, least_chars):
-            place = {"doc_id": pa.array(ids[lines.row]), "number": pa.array(lines.number.astype(np.int32))}
-            if with_text:
-                place = {"text": pa.array([lines.joined[b : b + n] for b, n in zip(lines.begin.tolist(), lines.length.tolist())], pa.string())}
-            yield pa.RecordBatch.from_pydict({"line": pa.array(lines.hash.view(np.int64))} | place)
+            chosen = slice(None)
+            if marks is not None:
+                bit = lines.hash & np.uint64(MARKS - 1)
+                chosen = np.flatnonzero(marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            found = {
+                "line": pa.array(lines.hash[chosen].view(np.int64)), "doc_id": pa.array(ids[lines.row[chosen]]),
+                "number": pa.array(lines.number[chosen].astype(np.int32)),
+            }
+            if marks is not None:
+                spans = zip(lines.begin[chosen].tolist(), lines.length[chosen].tolist())
+                found["text"] = pa.array([lines.joined[b : b + n] for b, n in spans], pa.string())
+            yield pa.RecordBatch.from_pydict(found)
+
+
+def mark(lines: DataFrame) -> np.ndarray:
+    """Bits that are set for the hashes in `lines` and, the more there are, for some others.
+
+    They have the same size for any number of lines, so every task can have them and leave most other lines where they are.
+    """
+    bit = F.col("line").bitwiseAND(F.lit(MARKS - 1)) + 1
+    parts = lines.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    marks = np.zeros((MARKS // PART, PART // 8), np.uint8)
+    for row in parts.collect():
+        marks[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return marks.ravel()
 
 
 def key_lists(rows: int, line: list[np.ndarray], keys: list[np.ndarray]) -> pa.ListArray:
@@ -159,11 +183,11 @@ def verify(batches: Iterator[pa.RecordBatch], steps: tuple[int, ...]) -> Iterato
     for batch in batches:
         texts = zip(batch["a_text"].to_pylist(), batch["b_text"].to_pylist())
         near = [within(a, b, bisect_right(steps, min(len(a), len(b)))) for a, b in texts]
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        yield batch.select(["line"]).filter(pa.array(near, pa.bool_()))
 
 
-def find_similar(docs: DataFrame, steps: tuple[int, ...] = STEPS) -> DataFrame:
-    """All pairs (a, b) of hashes of different lines that are near copies."""
+def find_near_repeats(docs: DataFrame, steps: tuple[int, ...] = STEPS) -> DataFrame:
+    """The hashes of all lines of which a near copy first occurs before they do."""
     spark = docs.sparkSession
     schema = "line long, sketch long, edits int, keys array<long>"
     keyed = docs.mapInArrow(lambda batches: segment_keys(batches, steps), schema).dropDuplicates(["line"])
@@ -171,16 +195,18 @@ def find_similar(docs: DataFrame, steps: tuple[int, ...] = STEPS) -> DataFrame:
     b = keyed.select("line", "sketch", F.explode(F.slice("keys", F.col("edits") + 2, F.size("keys"))).alias("key")).alias("b")
     alike = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= 2 * F.col("a.edits")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line") != F.col("b.line")) & alike)
-    stored = shared_folder(spark, "line-candidates")  # its size is then known, and a short list need not move the lines
+    stored = shared_folder(spark, "line-candidates")
     pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct().write.parquet(stored)
     pairs = spark.read.parquet(stored)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = (
-        docs.mapInArrow(lambda batches: list_lines(batches, steps[0], True), "line long, text string")
-        .join(wanted, "line").groupBy("line").agg(F.max("text").alias("text"))
-    )
-    named = lambda side: texts.select(F.col("line").alias(side), F.col("text").alias(f"{side}_text"))
-    return pairs.join(named("a"), "a").join(named("b"), "b").mapInArrow(lambda batches: verify(batches, steps), "a long, b long")
+    marks = mark(pairs.select(F.explode(F.array("a", "b")).alias("line")))
+    texts = docs.mapInArrow(lambda batches: list_lines(batches, steps[0], marks), "line long, doc_id long, number int, text string")
+    stored = shared_folder(spark, "line-texts")  # their size is then known, and few texts need not be shuffled again
+    texts.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.max("text").alias("text")).write.parquet(stored)
+    texts = spark.read.parquet(stored)
+    named = lambda side: texts.select(F.col("line").alias(side), F.col("text").alias(f"{side}_text"), F.col("first").alias(f"{side}_first"))
+    later = F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line")
+    known = pairs.join(named("a"), "a").join(named("b"), "b").select(later, "a_text", "b_text")
+    return known.mapInArrow(lambda batches: verify(batches, steps), "line long").distinct()
 
 
 def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,14 +233,11 @@ def remove_repeated_lines(docs: DataFrame, steps: tuple[int, ...] = STEPS) -> Da
     columns = [c for c in docs.columns if c != "removed_lines"]
     docs = with_place(docs.select(*columns))
     keyed = docs.select(F.col(PLACE).alias("doc_id"), "text")
-    lines = keyed.mapInArrow(lambda batches: list_lines(batches, 1, False), "line long, doc_id long, number int")
+    lines = keyed.mapInArrow(lambda batches: list_lines(batches, 1), "line long, doc_id long, number int")
     place = F.struct("doc_id", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    pair = lambda line, other: F.struct(F.col(line).alias("line"), F.col(other).alias("other"))
-    similar = find_similar(keyed, steps).select(F.inline(F.array(pair("a", "b"), pair("b", "a"))))
-    others = firsts.select(F.col("line").alias("other"), F.col("first").alias("other_first"))
-    earlier = similar.join(others, "other").groupBy("line").agg(F.min("other_first").alias("other_first"))
-    judged = firsts.join(earlier, "line", "left").withColumn("near", F.coalesce(F.col("other_first") < F.col("first"), F.lit(False)))
+    repeats = find_near_repeats(keyed, steps).withColumn("near", F.lit(True))
+    judged = firsts.join(repeats, "line", "left").withColumn("near", F.coalesce("near", F.lit(False)))
     removed = (
         lines.join(judged.filter("near or first != last"), "line")
         .filter(F.col("near") | (place != F.col("first")))

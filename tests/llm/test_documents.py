@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -147,6 +148,15 @@ def test_long_lines_may_differ_by_more_edits(spark):
     assert [(len(x) - x.count("?"), x.count("?")) for x in kept] == [(60, 2), (60, 3), (60, 4), (120, 3), (120, 4), (300, 4)]
 
 
+def test_only_marked_lines_are_listed_with_text(spark):
+    """So that texts of lines without a likely near copy are not shuffled."""
+    texts = [f"an invented line with the number {i}" for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": texts})
+    hashes = next(line_dedup.list_lines(iter([batch]), 1))["line"].to_pylist()
+    marks = line_dedup.mark(spark.createDataFrame([(h,) for h in hashes[:500:5]], "line long"))
+    assert next(line_dedup.list_lines(iter([batch]), 1, marks))["text"].to_pylist() == texts[:500:5]
+
+
 def test_benchmark_passages(spark, docs, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     fold = lambda text: [w.translate({c: c + 32 for c in range(65, 91)}) for w in word.findall(text or "")]
