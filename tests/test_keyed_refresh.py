@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql.types import StructType
 
+from staycompare.operators.masters import service_rows
 from staycompare.operators.search import search_province
 from staycompare.plans import jobs
 from staycompare.plans.refresh import PREPARED, TABLE_KEYS, refresh_keyed
@@ -45,3 +46,10 @@ def test_no_process_holds_a_whole_stored_table(scratch):
     assert sorted((r for part in read for r in part), key=lambda r: r[0] or 0) == rows
     assert len(read) > 2 and max(map(len, read)) < ROWS
     assert sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith("commit-")) < 2000
+
+
+def test_quality_rows_are_joined_without_a_broadcast(spark, small):
+    """Their files are small for their number of rows, which would all be collected by one process."""
+    sources = Sources(spark, small)
+    joined = service_rows(sources.table("hotel_service"), sources.table("hotel_quality"))
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
