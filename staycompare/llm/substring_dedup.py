@@ -15,7 +15,7 @@ document is factored against every block that can hold a match:
 3. The factors of a document come back to its text and their words are removed.
 
 Only hashes are shuffled, and each text moves once. Phrases are compared by 64
-bits of their anchor and 64 bits of their own.
+bits of their anchor and 56 bits of their own.
 
 Defined results: a NULL text has no words. A NULL doc_id comes after all others.
 Rows that repeat a doc_id are documents of their own, in an order that depends on
@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,10 @@ from staycompare.llm.storage import PLACE, with_place
 PHRASE = 20
 GRAM = 8
 
-RUNS = "block long, doc_id long, start int, size int, shift int, phrases binary, from_doc long, from_start int"
+HASH_BYTES = 7  # of each phrase; in a block of ten million different phrases, two are then taken for equal once in a thousand times
+
+# `place` packs start, size and shift into a small number, which compresses well. `phrases` has the hashes, or for a run without any (size 0) its source and size.
+RUNS = "block long, doc_id long, place long, phrases binary"
 FACTORS = "doc_id long, start int, n_words int, from_doc long, from_start int"
 
 
@@ -68,29 +72,27 @@ def cut_runs(batches: Iterator[pa.RecordBatch], phrase: int, gram: int) -> Itera
         first = firsts(mix(anchor + whole * np.uint64(31)) + shift.astype(np.uint64), doc, start)
         known = (doc != doc[first]) | (start != start[first])
         block = np.where(known, mix(doc.astype(np.uint64) + start.astype(np.uint64)), anchor).view(np.int64)
-        kept = np.repeat(~known, size)
-        ends = np.concatenate([[0], np.cumsum(np.where(known, 0, size))]) * 8
-        phrases = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(hashes[kept])])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(block), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
-                pa.array(shift.astype(np.int32)), phrases,
-                pa.array(doc[first], mask=~known), pa.array(start[first].astype(np.int32), mask=~known),
-            ],
-            names=["block", "doc_id", "start", "size", "shift", "phrases", "from_doc", "from_start"],
-        )
+        short = np.ascontiguousarray(hashes[np.repeat(~known, size)].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).ravel()
+        source = np.stack([doc[first], start[first], size], axis=1)[known].astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(np.where(known, 0, size * HASH_BYTES))])
+        data = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(short)])
+        if known.any():
+            data = pc.replace_with_mask(data, pa.array(known), pa.array([x.tobytes() for x in source], pa.binary()))
+        place = (start.astype(np.int64) * (phrase + 1) + np.where(known, 0, size)) * (phrase + 1) + shift
+        yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(doc), pa.array(place), data], names=["block", "doc_id", "place", "phrases"])
 
 
 def match_block(runs: pa.Table, phrase: int) -> pa.RecordBatch:
     """Match every phrase of the given whole blocks with its earliest occurrence."""
-    column = lambda name: runs[name].to_numpy()
-    block, doc, start, size, shift = map(column, ("block", "doc_id", "start", "size", "shift"))
-    known = runs["from_doc"].is_valid().to_numpy()
+    block, doc, place = (runs[name].to_numpy() for name in ("block", "doc_id", "place"))
+    start, size, shift = place // (phrase + 1) ** 2, place // (phrase + 1) % (phrase + 1), place % (phrase + 1)
+    known = size == 0
     same = np.zeros(len(block), bool)
     same[1:] = block[1:] == block[:-1]
     same[:-1] |= same[1:].copy()
     kept = np.flatnonzero(same & ~known)
-    hashes = np.frombuffer(b"".join(runs["phrases"].take(pa.array(kept)).to_pylist()), np.uint64)
+    data = lambda rows: np.frombuffer(b"".join(runs["phrases"].take(pa.array(rows)).to_pylist()), np.uint8)
+    hashes = np.pad(data(kept).reshape(-1, HASH_BYTES), ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel()
     n = size[kept].astype(np.int64)
     of = np.repeat(kept, n)
     step = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
@@ -104,15 +106,16 @@ def match_block(runs: pa.Table, phrase: int) -> pa.RecordBatch:
     new[1:] = (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1) | (from_doc[1:] != from_doc[:-1]) | (from_start[1:] != from_start[:-1] + 1)
     begin = np.flatnonzero(new)
     length = np.diff(np.append(begin, len(hit))) + phrase - 1
-    ready = runs.filter(pa.array(known))
-    join = lambda a, b: pa.array(np.concatenate([a, b.to_numpy()]))
+    ready = np.flatnonzero(known)
+    source, source_start, ready_size = data(ready).view(np.int64).reshape(-1, 3).T
+    join = lambda a, b, kind=np.int64: pa.array(np.concatenate([a, b]).astype(kind))
     return pa.RecordBatch.from_arrays(
         [
-            join(doc[of[begin]], ready["doc_id"]),
-            join(at[begin].astype(np.int32), ready["start"]),
-            pa.array(np.concatenate([length, ready["size"].to_numpy() + phrase - 1]).astype(np.int32)),
-            join(from_doc[begin], ready["from_doc"]),
-            join(from_start[begin].astype(np.int32), ready["from_start"]),
+            join(doc[of[begin]], doc[ready]),
+            join(at[begin], start[ready], np.int32),
+            join(length, ready_size + phrase - 1, np.int32),
+            join(from_doc[begin], source),
+            join(from_start[begin], source_start, np.int32),
         ],
         names=["doc_id", "start", "n_words", "from_doc", "from_start"],
     )
@@ -155,7 +158,7 @@ def remove_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text.as_py() or "").encode().split()
             total.append(len(words))
             end, parts = 0, []
-            for span in sorted((x["start"], x["start"] + x["n_words"]) for x in spans.as_py() or ()):
+            for span in sorted((x >> 32, (x >> 32) + (x & 0xFFFFFFFF)) for x in spans.as_py() or ()):
                 if span[0] > end:
                     parts += words[end : span[0]]
                 end = max(end, span[1])
@@ -175,6 +178,7 @@ def remove_repeats(docs: DataFrame, phrase: int = PHRASE) -> DataFrame:
     """
     docs = with_place(docs.select("doc_id", "text"))
     keyed = docs.select(F.col(PLACE).alias("doc_id"), "text")
-    factors = find_factors(keyed, phrase).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("factors"))
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("n_words")  # one number takes less room than a struct
+    factors = find_factors(keyed, phrase).groupBy("doc_id").agg(F.collect_list(span).alias("factors"))
     joined = docs.join(factors.withColumnRenamed("doc_id", PLACE), PLACE, "left").select("doc_id", "text", "factors")
     return joined.mapInArrow(remove_words, "doc_id long, n_words long, n_removed long, kept_text string")

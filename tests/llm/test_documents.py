@@ -59,6 +59,15 @@ def test_repeated_passages(docs, rows):
     assert sorted(found) == sorted(expected)
 
 
+def test_runs_of_phrases_stay_small():
+    """All of them are shuffled, so they need more room on disk than anything else."""
+    rnd = random.Random(3)
+    texts = [" ".join(str(rnd.random()) for _ in range(200)) for _ in range(50)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(50)), "text": texts})
+    runs = list(substring_dedup.cut_runs(iter([batch]), 20, 8))
+    assert sum(r.nbytes for r in runs) < 12 * 50 * (200 - 20 + 1)
+
+
 def test_fingerprints_and_groups(docs, rows):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
