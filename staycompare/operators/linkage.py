@@ -57,24 +57,38 @@ def by_master_name(listings: DataFrame, near: DataFrame) -> DataFrame:
     return listings.withColumnRenamed("name", "listing_name").join(near, ["province_id", "listing_name"])
 
 
+def totals(rows: DataFrame, n: str, selections: list[tuple[str, ...]]) -> DataFrame:
+    """The sum of ``n`` by province and values of each selection of traits, named in ``alike``.
+
+    Rows that lack a selected trait agree with nothing; traits that are not selected are empty or 0.
+    """
+    selected = {t: F.grouping(t) == 0 for t in OUTCOMES}
+    known = reduce(lambda a, b: a & b, [~chosen | F.col(t).isNotNull() for t, chosen in selected.items()])
+    alike = F.concat_ws(",", *[F.when(chosen, t) for t, chosen in selected.items()])
+    sums = rows.groupingSets([["province_id", *s] for s in selections], "province_id", *OUTCOMES).agg(
+        F.sum(n).alias(n), alike.alias("alike"), known.alias("known")
+    )
+    return sums.filter("known").drop("known").fillna("", ["name", "street"]).fillna(0, ["stars"])
+
+
 def count_patterns(masters: DataFrame, listings: DataFrame, near: DataFrame) -> dict[tuple, int]:
     """The number of pairs that show each pattern."""
-    groups = ["province_id", "name", "street", "stars"]
-    m = checkpoint(masters.groupBy(*groups).agg(F.count("*").alias("m")))
-    ls = listings.groupBy(*groups).agg(F.count("*").alias("n"))
-    sides = {EQUAL: checkpoint(ls)}
-    sides[NEAR] = checkpoint(by_master_name(sides[EQUAL], near).groupBy(*groups).agg(F.sum("n").alias("n")))
-
-    def agreeing(name: str | None, alike: tuple[str, ...]) -> DataFrame:
-        """Pairs that agree in the traits `alike` at least, with the given outcome of the name (None: any)."""
-        keys = ["province_id", *(["name"] if name else []), *alike]
-        total = lambda rows, n: rows.groupBy(*keys).agg(F.sum(n).alias(n))
-        pairs = total(m, "m").join(total(sides[name or EQUAL], "n"), keys)
-        return pairs.agg(F.lit(name).alias("name"), F.lit(",".join(alike)).alias("alike"), F.sum(F.col("m").cast("decimal(38,0)") * F.col("n")).alias("pairs"))
-
+    groups = ["province_id", *OUTCOMES]
     subsets = [(), ("street",), ("stars",), ("street", "stars")]
-    rows = reduce(DataFrame.unionByName, [agreeing(name, alike) for name in (EQUAL, NEAR, None) for alike in subsets]).collect()
-    least = {(r.name, tuple(r.alike.split(",")) if r.alike else ()): int(r.pairs or 0) for r in rows}
+    named = [("name", *s) for s in subsets]
+    m = masters.groupBy(*groups).agg(F.count("*").alias("m"))
+    equal = checkpoint(listings.groupBy(*groups).agg(F.count("*").alias("n")))
+    sides = totals(equal, "n", subsets + named).withColumn("outcome", F.lit(EQUAL)).unionByName(
+        totals(by_master_name(equal, near), "n", named).withColumn("outcome", F.lit(NEAR))
+    )
+    agreeing = totals(m, "m", subsets + named).join(sides, ["alike", *groups]).groupBy("outcome", "alike").agg(
+        F.sum(F.col("m").cast("decimal(38,0)") * F.col("n")).alias("pairs")
+    )
+    # Pairs that agree in some traits at least, with the given outcome of the name (None: any).
+    least = dict.fromkeys(product((EQUAL, NEAR, None), subsets), 0)
+    for r in agreeing.collect():
+        alike = tuple(r.alike.split(",")) if r.alike else ()
+        least[(r.outcome, alike[1:]) if "name" in alike else (None, alike)] = int(r.pairs)
     for alike in subsets:
         least[OTHER, alike] = least[None, alike] - least[EQUAL, alike] - least[NEAR, alike]
     found = {}

@@ -14,10 +14,10 @@ verified with Spark's bounded ``levenshtein``:
   names; a name has O(length^k) variants, hence the length limit.
 * Longer master names are cut into ``k + 1`` segments by position; if two names
   are within distance ``k``, one segment appears unchanged in the listing name
-  at most ``k`` positions away (the pigeonhole filter of PassJoin). A listing
-  emits the hashes of its substrings at those positions for each possible
-  master length, so every name yields a bounded number of signatures whatever
-  its length.
+  near its own position, with few edits on either side (the pigeonhole filter of
+  PassJoin). A listing emits the hashes of its substrings at those positions for
+  each possible master length, so every name yields a bounded number of
+  signatures whatever its length.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ from staycompare.operators.masters import FIRST_PROVINCE, LAST_PROVINCE
 from staycompare.schemas import LISTING_KEY
 from staycompare.sources.store import ensure_checkpoint_dir
 
-# Longest master name matched by deletion neighbourhood, by distance. A name of 40 characters has
-# 41 variants at distance 1, but 821 at distance 2, where one of 12 has 79.
-SHORT_NAME = {1: 40, 2: 12}
+# Longest master name matched by deletion neighbourhood, by distance. At distance 2 a name of 24
+# characters has 301 variants and one of 40 has 821. Segments need fewer rows, but where most names
+# begin with the same generic words, the names that share one grow with the square of a province.
+SHORT_NAME = {1: 40, 2: 24}
 
 
 def matchable(df: DataFrame, compat: bool = False) -> DataFrame:
@@ -87,7 +88,7 @@ def with_deletion_variants(df: DataFrame, name: str, k: int) -> DataFrame:
     return out.withColumn("v", F.xxhash64("v"))
 
 
-def _segment_bounds(length: Column, k: int, i: int) -> tuple[Column, Column]:
+def _segment_bounds(length: Column, k: int, i: int | Column) -> tuple[Column, Column]:
     """0-based start and length of segment ``i`` of ``k + 1`` for a name of ``length``."""
     m = k + 1
     base = F.floor(length / F.lit(m)).cast("int")
@@ -107,33 +108,31 @@ def _segments(name: Column, length: Column, k: int) -> Column:
     return F.array(*sigs)
 
 
-def _probes(name: Column, length: Column, k: int, min_master_len: int) -> Column:
-    """Signatures (master length, segment number, substring hash) a listing name emits
-    for every master length within ``k`` of its own and above ``min_master_len``."""
-    sigs = []
-    for dl in range(-k, k + 1):
-        mlen = length + F.lit(dl)
-        for i in range(k + 1):
-            start, seg_len = _segment_bounds(mlen, k, i)
-            for shift in range(-k, k + 1):
-                q = start + F.lit(shift)
-                ok = (mlen > F.lit(min_master_len)) & (q >= 0) & (q + seg_len <= length)
-                sig = F.struct(
-                    mlen.alias("len"),
-                    F.lit(i).alias("seg"),
-                    F.xxhash64(F.substring(name, q + 1, seg_len)).alias("h"),
-                )
-                sigs.append(F.when(ok, sig))
-    return F.filter(F.array(*sigs), lambda s: s.isNotNull())
-
-
-def similar_names(left: DataFrame, right: DataFrame, group: list[str], k: int) -> DataFrame:
-    """Pairs of names in the same group within edit distance ``k`` of each other.
+def with_probes(df: DataFrame, name: str, k: int, min_master_len: int) -> DataFrame:
+    """One row per signature (master length ``len``, segment number ``seg``, substring hash ``h``)
+    that a listing name shares with some master name within ``k``, for masters above ``min_master_len``.
 
-    ``left`` holds the columns of ``group`` and ``left_name``, ``right`` those and
-    ``right_name``, each name once per group. The distance is checked where a candidate
-    is found, so only true pairs are shuffled to drop repeats.
+    The first unchanged segment ``i`` with at most ``i`` edits before it has exactly ``i`` there and
+    at most ``k - i`` behind it, which leaves few positions: 19 signatures at distance 2.
     """
+    places = [
+        (longer, i, shift)
+        for longer in range(-k, k + 1)  # by how many characters the listing name is longer
+        for i in range(k + 1)
+        for shift in range(max(-i, longer - (k - i)), min(i, longer + (k - i)) + 1)
+    ]
+    place = F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(("__longer", "seg", "__shift"), p)]) for p in places])
+    length = F.length(name)
+    out = df.select("*", F.inline(place)).withColumn("len", length - F.col("__longer")).filter(F.col("len") > min_master_len)
+    start, seg_len = _segment_bounds(F.col("len"), k, F.col("seg"))
+    out = out.withColumn("__start", start + F.col("__shift")).withColumn("__n", seg_len)
+    out = out.filter((F.col("__start") >= 0) & (F.col("__start") + F.col("__n") <= length))
+    h = F.xxhash64(F.substring(name, F.col("__start") + 1, F.col("__n")))
+    return out.withColumn("h", h).drop("__longer", "__shift", "__start", "__n")
+
+
+def candidates(left: DataFrame, right: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Pairs of names that share a signature, some of them repeatedly; no pair within ``k`` is missing."""
     llen, rlen = F.length("left_name"), F.length("right_name")
     short = SHORT_NAME.get(k, 0)
     out = [*group, "left_name", "right_name"]
@@ -145,10 +144,19 @@ def similar_names(left: DataFrame, right: DataFrame, group: list[str], k: int) -
 
     # Long names: a shared segment near its own position.
     l_long = left.filter(llen > short).select("*", llen.alias("len"), F.inline(_segments(F.col("left_name"), llen, k)))
-    r_long = right.filter(rlen > short - k).select("*", F.inline(_probes(F.col("right_name"), rlen, k, short)))
+    r_long = with_probes(right.filter(rlen > short - k), "right_name", k, short)
     by_segment = l_long.join(r_long, [*group, "len", "seg", "h"]).select(*out)
+    return by_variant.unionByName(by_segment)
 
-    found = by_variant.unionByName(by_segment).withColumn("distance", F.levenshtein("left_name", "right_name", k))
+
+def similar_names(left: DataFrame, right: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Pairs of names in the same group within edit distance ``k`` of each other.
+
+    ``left`` holds the columns of ``group`` and ``left_name``, ``right`` those and
+    ``right_name``, each name once per group. The distance is checked where a candidate
+    is found, so only true pairs are shuffled to drop repeats.
+    """
+    found = candidates(left, right, group, k).withColumn("distance", F.levenshtein("left_name", "right_name", k))
     return found.filter("distance >= 0").distinct()
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from staycompare.operators.matching import cascade_match_hotels, fuzzy_match_hotels, matchable
+from staycompare.operators.matching import candidates, cascade_match_hotels, fuzzy_match_hotels, matchable, similar_names, with_probes
 from staycompare.plans.workspace import Workspace
 from tests.helpers import spark_rows
 
@@ -68,3 +70,36 @@ def test_cascade_keeps_smallest_distance(spark):
         spark.createDataFrame([(p.domain_hotel_id, p.id, p.distance) for p in pairs if p.distance == best[p.domain_hotel_id]],
                               "domain_hotel_id bigint, id string, distance int"))
     assert got == want
+
+
+@pytest.mark.parametrize("k", [1, 2])
+def test_long_names_equal_brute_force(spark, k):
+    # Made-up names of few letters, so that edits often meet the borders of segments.
+    rnd = random.Random(k)
+    base = ["".join(rnd.choices("ab", k=n)) for n in (13, 14, 15, 41, 42, 43)]
+
+    def changed(name):
+        for _ in range(rnd.randint(0, 3)):
+            at = rnd.randrange(len(name) + 1)
+            name = name[:at] + rnd.choice(("", "a", "b")) + name[at + rnd.randint(0, 1) :]
+        return name
+
+    left, right = ({changed(x) for x in base for _ in range(40)} for _ in range(2))
+    frame = lambda found, side: spark.createDataFrame([(1, x) for x in sorted(found)], f"province_id int, {side} string")
+    left, right = frame(left, "left_name"), frame(right, "right_name")
+    wanted = left.join(right, "province_id").withColumn("distance", F.levenshtein("left_name", "right_name")).filter(F.col("distance") <= k)
+    assert wanted.count() and spark_rows(similar_names(left, right, ["province_id"], k)) == spark_rows(wanted)
+
+
+def test_names_have_few_signatures(spark):
+    """So that the work for a name is small: only places where a segment can still be found are looked at."""
+    name = spark.createDataFrame([("a made-up name of some forty characters",)], "name string")
+    assert [with_probes(name, "name", k, 12).count() for k in (1, 2)] == [6, 19]
+
+
+def test_generic_words_make_no_candidates(spark):
+    """So that the work does not grow with the square of the names that begin alike."""
+    rnd = random.Random(5)
+    made_up = [(1, "khach san " + "".join(rnd.choices("abcdefghijklmnop", k=12))) for _ in range(200)]
+    left, right = (spark.createDataFrame(made_up, f"province_id int, {side} string") for side in ("left_name", "right_name"))
+    assert candidates(left, right, ["province_id"], 2).filter("left_name != right_name").count() == 0
